@@ -29,7 +29,7 @@ def parse_compact_date(c: str | Column, lenient: bool = False) -> Column:
     c = _col(c)
     if not lenient:
         return F.to_date(c, "yyyyMMdd")
-    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def is_compact_date(c: str | Column) -> Column:

@@ -18,8 +18,10 @@ large share of all rows, so no step may gather a whole group in one task:
    the value whose cumulative count first reaches the target rank.
 
 Spark documents the sketch's rank error as at most ``n / accuracy``; the
-margin ``m`` is three times that, so the target rank always falls among the
-candidates and the pick is exact.  The pick is checked at run time: a pick
+margin ``m`` is three times that, and only groups of at least ``2 x
+accuracy`` values are narrowed, so the margin always spans the few ranks by
+which a requested rank may differ from ``p * n`` and the target rank always
+falls among the candidates: the pick is exact.  The pick is checked at run time: a pick
 outside the candidates fails the job rather than return a wrong value.
 """
 
@@ -110,8 +112,15 @@ def order_statistics(
 
     s = _prefixed(stats, keys, "_s_")
     joined = hist.join(s, _null_safe_join_cond(hist, s, keys, "_s_"))
+    # Only groups large enough for the margin to span several ranks are
+    # narrowed; a smaller group keeps all its (at most 2 x accuracy) values.
+    narrow = F.col("_n") >= F.lit(2 * accuracy)
     lo, hi = F.col("_b").getItem(0), F.col("_b").getItem(1)
-    side = F.when(F.col("_v") < lo, F.lit(-1)).when(F.col("_v") > hi, F.lit(1)).otherwise(F.lit(0))
+    side = (
+        F.when(narrow & (F.col("_v") < lo), F.lit(-1))
+        .when(narrow & (F.col("_v") > hi), F.lit(1))
+        .otherwise(F.lit(0))
+    )
     narrowed = (
         joined.withColumn("_side", side)
         .withColumn("_bv", F.when(F.col("_side") == 0, F.col("_v")))

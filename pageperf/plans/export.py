@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageperf.functions.scalars import scale_round
+from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import keep_highest, rank_by_value
 from pageperf.operators.trim import trim_upper_tail
 from pageperf.plans.flatten import filter_date_range, filter_event_name, flatten_events
@@ -107,6 +108,20 @@ def export_facts(
     """
     specs = list(specs)
     rows = metric_rows(events, specs, date_range)
+    return facts_from_rows(rows, specs, top_only=top_only, method=method, p=p, scale=scale)
+
+
+def facts_from_rows(
+    rows: DataFrame,
+    specs: Sequence[MetricSpec] = METRICS,
+    *,
+    top_only: bool | None = None,
+    method: str = "nearest",
+    p: float = 0.9,
+    scale: bool = True,
+) -> DataFrame:
+    """Rank, trim and scale flat metric rows (as ``metric_rows`` returns them)."""
+    specs = list(specs)
     ties = combined_tie_order(specs)
     top = [s.name for s in specs if (top_only if top_only is not None else not s.keep_all_ranks)]
     ids = ["event_name", "metric_id"]
@@ -178,3 +193,13 @@ def write_export_facts(spark: SparkSession, events: DataFrame, targets: dict[str
     for w in written[1:]:
         out = out.unionByName(w, allowMissingColumns=True)
     return as_all_metrics(out)
+
+
+def page_day_thresholds(events: DataFrame, method: str = "nearest", p: float = 0.9) -> DataFrame:
+    """The export route's threshold table over every report of every metric:
+    percentile ``p`` of ``metric_value`` per (day, metric, page), raw units.
+    Groups need a date, a page and at least one value."""
+    rows = metric_rows(events, METRICS)
+    rows = rows.where(F.col("event_date").isNotNull() & F.col("page_location_clean").isNotNull())
+    out = group_percentile(rows, list(THRESHOLD_KEYS), "metric_value", p, method)
+    return out.select(*THRESHOLD_KEYS, "n", "p90")

@@ -42,15 +42,11 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, from ``spark.checkpoint.dir``.
 
-    The setting must name storage that every executor reaches; a job that
-    needs it fails early instead of writing to a machine-local folder.
+    When the session names none, a ``_checkpoints`` folder under the session's
+    warehouse is used, which every executor reaches just as it reaches the
+    tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running this job"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{table_root(spark)}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,3 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_root(spark: SparkSession) -> str:
     """Default folder for fact and dashboard tables: the session's warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a job writes table ``name`` when the caller names no location."""
+    return f"{table_root(spark)}/pageperf/{name}"
