@@ -229,7 +229,7 @@ def stage_profile_report_lcp(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dashboard ------------------------------------------------------------
 
 def _all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.export_facts(events_of(spark, data_dir), METRICS)
+    return ex.as_all_metrics(ex.export_facts(events_of(spark, data_dir), METRICS))
 
 
 def _dashboard_facts(spark: SparkSession, data_dir: str) -> DataFrame:

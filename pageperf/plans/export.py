@@ -153,12 +153,14 @@ def select_top_only_columns(facts: DataFrame, spec: MetricSpec) -> DataFrame:
     return select_export_columns(facts, spec)
 
 
-def as_all_metrics(facts: DataFrame) -> DataFrame:
-    """Fact rows in the combined column order; CLS rows carry no rank."""
+def as_all_metrics(facts: DataFrame, specs: Sequence[MetricSpec] = METRICS) -> DataFrame:
+    """Fact rows in the combined column order; rows of a metric whose fact
+    table has no rank column (CLS) carry a NULL rank."""
+    ranked = [s.name for s in specs if RANK in s.export_columns]
     cols = []
     for c in ALL_FACT_COLUMNS:
         if c == RANK:
-            cols.append(F.when(F.col("event_name") != F.lit("CLS"), F.col(RANK)).cast("bigint").alias(RANK))
+            cols.append(F.when(F.col("event_name").isin(ranked), F.col(RANK)).cast("bigint").alias(RANK))
         elif c in facts.columns:
             cols.append(F.col(c))
         else:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageperf.plans.export import export_facts, facts_from_rows, metric_rows, select_export_columns
+from pageperf.session import checkpoint_root
 from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions, replace_table
 from pageperf.sources.events import scan_event_shards
 from pageperf.specs import CLS, LCP, MetricSpec, export_fact_schema
@@ -120,12 +121,16 @@ def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: da
     log = spark.read.parquet(log_path).where(F.col("run_id") <= F.lit(run_id)).drop("run_id")
     new = spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
     touched = _null_safe_semi(log, new, "metric_id")
+    # The affected days and the run's facts each feed several steps, so they
+    # are computed once and kept in the session's checkpoint folder.
+    checkpoint_root(spark)
     affected = touched.select("event_date").union(new.select("event_date")).where(
         F.col("event_date").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     ids_on_affected = log.join(affected, "event_date", "left_semi").select("metric_id")
     deciding = _null_safe_semi(log, ids_on_affected, "metric_id")
     facts = select_export_columns(facts_from_rows(deciding, [spec]), spec).join(affected, "event_date", "left_semi")
+    facts = facts.checkpoint(eager=True)
 
     create_if_missing(spark, facts_path, export_fact_schema(spec), partition_by=["event_date"])
     load_fact_days(facts, facts_path)
@@ -141,13 +146,11 @@ def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: da
 
 
 def finished_runs(spark: SparkSession, root: str) -> set[str]:
-    """Ids of the runs already applied under ``root``."""
-    try:
-        return {r["run_id"] for r in spark.read.parquet(f"{root}/runs").distinct().collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
+    """Ids of the runs already applied under ``root`` (one row per run, so
+    the list is as long as the number of runs)."""
+    runs_path = f"{root}/runs"
+    spark.createDataFrame([], "run_id string").write.mode("ignore").parquet(runs_path)
+    return {r["run_id"] for r in spark.read.parquet(runs_path).distinct().collect()}
 
 
 def incremental_cls_refresh(spark: SparkSession, events_path: str, root: str) -> DataFrame:

@@ -1,27 +1,30 @@
-"""Activity sessions of INP reports per browser, on the stream.
+"""Activity sessions of INP reports per browser.
 
 The stream is cleaned as the batch jobs clean the log -- intraday copies of
 days that have a daily shard are dropped (a stream-static anti join against
 the days with a daily shard) and exact repeats are removed within a
-watermark -- then INP reports are grouped per browser into session windows
-that close after 30 idle minutes.  In update mode each micro-batch emits the
-sessions it changed; when a late report bridges two sessions, Spark emits
-the merged session, and the current table drops any recorded session that a
-later one of the same browser covers.
+watermark -- and its valid INP reports are appended, exactly once, to a
+staged table partitioned by day.  Sessions are then assembled from the
+staged reports with ``session_window``: per browser, reports ordered by time
+form one session until a gap of more than 30 minutes.
+
+Streaming session windows emit a session only once the watermark has passed
+its end, so sessions still open when the input stops would be missing; the
+staged table plus a batch assembly gives the complete set at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageperf.plans.flatten import flatten_events
-from pageperf.sinks.tables import replace_partitions
-from pageperf.sources.events import intraday_day
+from pageperf.sources.events import intraday_day, scan_event_shards
 from pageperf.streaming.ingest import deduplicated
-from pageperf.streaming.source import read_event_stream, run_batches, state_root
+from pageperf.streaming.source import read_event_stream, state_root
 
 RESULT_COLUMNS = ("user_pseudo_id", "session_start", "last_event", "reports", "worst_inp", "ids")
+STAGED_COLUMNS = ("event_date", "event_timestamp", "user_pseudo_id", "metric_id", "metric_value")
 
 
 def days_with_daily_shard(events: DataFrame) -> DataFrame:
@@ -32,60 +35,44 @@ def days_with_daily_shard(events: DataFrame) -> DataFrame:
     )
 
 
-def sessions(stream: DataFrame, daily_days: DataFrame, gap: str = "30 minutes",
-             repeat_window: str = "1 hour", allowed_lateness: str = "11 days") -> DataFrame:
-    """Running per-browser INP sessions of a cleaned event stream."""
+def clean_inp_reports(stream: DataFrame, daily_days: DataFrame, repeat_window: str = "1 hour") -> DataFrame:
+    """Valid INP reports of browsers with an id, from a resolved, de-duplicated stream."""
     resolved = stream.join(F.broadcast(daily_days), intraday_day() == F.col("_daily_day"), "left_anti")
-    clean = deduplicated(resolved, repeat_window)
-    inp = flatten_events(
-        clean.where(F.col("event_name") == "INP"),
-        ("event_timestamp", "user_pseudo_id", "metric_id", "metric_value"),
-    ).where(F.col("metric_id").isNotNull() & F.col("metric_value").isNotNull() & F.col("user_pseudo_id").isNotNull())
+    clean = deduplicated(resolved.drop("_daily_day"), repeat_window)
+    inp = flatten_events(clean.where(F.col("event_name") == "INP"), STAGED_COLUMNS)
+    return inp.where(
+        F.col("metric_id").isNotNull() & F.col("metric_value").isNotNull() & F.col("user_pseudo_id").isNotNull()
+    )
+
+
+def assemble_sessions(reports: DataFrame, gap: str = "30 minutes", divisor: int = 1000) -> DataFrame:
+    """Per-browser sessions: reports separated by at most ``gap`` of idle time."""
     return (
-        inp.withWatermark("event_timestamp", allowed_lateness)
-        .groupBy("user_pseudo_id", F.session_window("event_timestamp", gap).alias("session"))
+        reports.groupBy("user_pseudo_id", F.session_window("event_timestamp", gap).alias("session"))
         .agg(
             F.min("event_timestamp").alias("session_start"),
             F.max("event_timestamp").alias("last_event"),
             F.count(F.lit(1)).alias("reports"),
-            (F.max("metric_value") / F.lit(1000.0)).alias("worst_inp"),
-            F.size(F.collect_set("metric_id")).cast("bigint").alias("ids"),
+            (F.max("metric_value") / F.lit(float(divisor))).alias("worst_inp"),
+            F.count_distinct("metric_id").alias("ids"),
         )
         .select(*RESULT_COLUMNS)
     )
 
 
-def current_sessions(changes: DataFrame) -> DataFrame:
-    """Latest version of each session, without sessions merged into later ones."""
-    per_key = Window.partitionBy("user_pseudo_id", "session_start").orderBy(F.desc("batch_id"))
-    latest = changes.withColumn("_r", F.row_number().over(per_key)).where(F.col("_r") == 1).drop("_r")
-    # A session is superseded when a session of the same browser recorded in
-    # the same or a later batch starts no later and ends no earlier.
-    later = latest.select(
-        F.col("user_pseudo_id").alias("_u"), F.col("session_start").alias("_s"),
-        F.col("last_event").alias("_e"), F.col("batch_id").alias("_b"),
-    )
-    covered = latest.join(
-        later,
-        (F.col("user_pseudo_id") == F.col("_u")) & (F.col("_s") <= F.col("session_start"))
-        & (F.col("_e") >= F.col("last_event")) & (F.col("_b") >= F.col("batch_id"))
-        & ~((F.col("_s") == F.col("session_start")) & (F.col("_e") == F.col("last_event"))),
-        "left_anti",
-    )
-    return covered.select(*RESULT_COLUMNS)
-
-
 def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:
-    """Fold every newly arrived event into the sessions; return the table."""
-    from pageperf.sources.events import scan_event_shards
-
+    """Stage every newly arrived INP report; return the sessions of all staged reports."""
     base = state_root(root, events_path)
-    changes_path = f"{base}/changes"
+    staged = f"{base}/inp_reports"
     daily_days = days_with_daily_shard(scan_event_shards(spark, events_path))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), changes_path, ["batch_id"])
-
-    stream = sessions(read_event_stream(spark, events_path), daily_days)
-    run_batches(stream, f"{base}/_checkpoint", handle, output_mode="update")
-    return current_sessions(spark.read.parquet(changes_path))
+    query = (
+        clean_inp_reports(read_event_stream(spark, events_path), daily_days)
+        .writeStream.format("parquet")
+        .option("path", staged)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .partitionBy("event_date")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return assemble_sessions(spark.read.parquet(staged))
