@@ -18,7 +18,7 @@ from pageperf.plans import measurements as ms
 from pageperf.plans import quality as qa
 from pageperf.plans import refresh as rf
 from pageperf.plans import report as rp
-from pageperf.plans.flatten import FLAT_COLUMNS, flatten_metric_events, write_flat_metric_events
+from pageperf.plans import flatten as fl
 from pageperf.session import output_path
 from pageperf.sinks.tables import read_table, replace_table
 from pageperf.sources.events import resolve_intraday_shards as resolve_shards
@@ -65,12 +65,12 @@ def resolve_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_shards(events_of(spark, data_dir))
 
 
-def flatten_metric_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid flat metric events partitioned by day, and the quarantine."""
     target = output_path(spark, "flat_metric_events")
-    write_flat_metric_events(flatten_metric_events(events_of(spark, data_dir)), target,
-                             output_path(spark, "flat_metric_events_quarantine"))
-    return read_table(spark, target).select(*FLAT_COLUMNS)
+    fl.write_flat_metric_events(fl.flatten_metric_events(events_of(spark, data_dir)), target,
+                                output_path(spark, "flat_metric_events_quarantine"))
+    return read_table(spark, target).select(*fl.FLAT_COLUMNS)
 
 
 # --- export route ----------------------------------------------------------

@@ -19,9 +19,17 @@ from pageperf.specs import EVENT_SCHEMA
 
 
 def source_pattern(path: str) -> str:
-    """A file-source pattern matching ``path``: a folder of arriving Parquet
-    files, or a single Parquet file."""
-    return path.rstrip("/") + "*"
+    """A file-source pattern that matches exactly ``path``, whether it is a
+    folder of arriving Parquet files or a single Parquet file.
+
+    The file source wants a folder or a glob; bracketing the last character
+    makes a glob that matches no other name.
+    """
+    path = path.rstrip("/")
+    last = path[-1]
+    if last in "[]{}*?\\":
+        raise ValueError(f"path must not end in a glob character: {path!r}")
+    return f"{path[:-1]}[{last}]"
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
