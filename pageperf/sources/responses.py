@@ -80,15 +80,16 @@ def report_flatten(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(dims_ok, F.lit(False)).alias("_dims_ok"),
         F.coalesce(mets_ok, F.lit(False)).alias("_mets_ok"),
     )
-    good = checked.where(F.col("_dims_ok") & F.col("_mets_ok"))
-    lines = good.select(
-        "report_name",
-        "line_number",
-        F.map_from_arrays(
-            _concat_fields(F.col("dimensionHeaders"), F.col("metricHeaders"), "name"),
-            F.concat(line.getField("dimensionValues").getField("value"), line.getField("metricValues").getField("value")),
-        ).alias("fields"),
-    )
+    ok = F.col("_dims_ok") & F.col("_mets_ok")
+    good = checked.where(ok)
+    # The map is built under the same check the filter applies: the optimizer
+    # may merge later filters that read the map with this one, and conjuncts
+    # are not evaluated in a fixed order.
+    fields = F.when(ok, F.map_from_arrays(
+        _concat_fields(F.col("dimensionHeaders"), F.col("metricHeaders"), "name"),
+        F.concat(line.getField("dimensionValues").getField("value"), line.getField("metricValues").getField("value")),
+    ))
+    lines = good.select("report_name", "line_number", fields.alias("fields"))
     reason = F.when(~F.col("_dims_ok"), F.lit("dimension value count differs from header count")).otherwise(
         F.lit("measure value count differs from header count")
     )
