@@ -51,6 +51,21 @@ def is_decimal_number(c: str | Column) -> Column:
     return F.coalesce(parse_decimal_number(c).isNotNull(), F.lit(False))
 
 
+def cast_measures(df, measures, lenient: bool = False):
+    """Cast text measures to double.  Strict mode raises on bad text (ANSI
+    casting); lenient mode gives NULL for anything but a finite decimal number."""
+    return df.select(*[
+        (parse_decimal_number(c) if lenient else F.col(c).cast("double")).alias(c) if c in measures else F.col(c)
+        for c in df.columns
+    ])
+
+
+def cast_value_string(c: str | Column) -> Column:
+    """A number as text, for grouping on a value's printed form only.  Spark
+    prints 1e7 as ``1.0E7``; compare numbers as numbers wherever possible."""
+    return _col(c).cast("string")
+
+
 def scale_round(c: str | Column, divisor: int = 1000, digits: int = 3) -> Column:
     """Divide by a power of ten and round half away from zero.
 

@@ -171,6 +171,17 @@ def report_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def report_route_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report route run on reports computed from the event log itself:
+    the service's aggregation, then the same typing, highest line and trim."""
+    events = events_of(spark, data_dir)
+    parts = [rp.as_all_report_metrics(rp.report_facts(rp.report_query(events, s), s)) for s in METRICS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def page_day_p90_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report route's linear 90th percentile per day, metric and page."""
     return rp.page_day_p90_linear(reports_of(spark, data_dir))

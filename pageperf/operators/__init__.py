@@ -1,5 +1,6 @@
 """DataFrame operators: ranking, group percentiles and the percentile trim."""
 
+from pageperf.operators.aggregates import group_sum, select_columns
 from pageperf.operators.percentiles import (
     group_percentile,
     named_group_aggregate,
@@ -17,6 +18,8 @@ from pageperf.operators.ranking import (
 from pageperf.operators.trim import filter_within_threshold, join_threshold, trim_upper_tail
 
 __all__ = [
+    "group_sum",
+    "select_columns",
     "duplicate_ordinal",
     "filter_within_threshold",
     "group_percentile",

@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageperf.functions.params import param_number, param_string
 from pageperf.functions.scalars import is_compact_date, is_decimal_number, parse_compact_date, parse_decimal_number
+from pageperf.operators.aggregates import group_sum
 from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import keep_highest
 from pageperf.operators.trim import trim_upper_tail
@@ -44,6 +46,51 @@ ALL_REPORT_COLUMNS = (
 )
 
 
+NOT_SET = "(not set)"
+"""How the report service shows a missing dimension value."""
+
+
+def report_query(events: DataFrame, spec: MetricSpec, start: str | None = "20240805",
+                 end: str | None = None) -> DataFrame:
+    """A metric's flat report computed from the nested event log, as the
+    report service would return it for the metric's request.
+
+    Keeps events named exactly like the metric with stored days in
+    ``[start, end]`` (``YYYYMMDD``; ``end`` defaults to today), then totals
+    each measure per distinct dimension tuple.  A missing dimension reads
+    ``(not set)`` and a missing measure counts as 0, so repeated reports with
+    equal dimensions are added together.  The acquisition medium stands in
+    for the first-user channel group.  Every column is text, totals printed
+    from exact decimal sums.
+    """
+    rows = events.where(F.col("event_name") == F.lit(spec.name))
+    if start is not None:
+        rows = rows.where(F.col("event_date") >= F.lit(start))
+    last = F.date_format(F.current_date(), "yyyyMMdd") if end is None else F.lit(end)
+    rows = rows.where(F.col("event_date") <= last)
+    context = {
+        "device_category": F.col("device.category"),
+        "first_user_default_channel_group": F.col("traffic_source.medium"),
+        "browser": F.col("device.web_info.browser"),
+    }
+    dims = []
+    for c in spec.report_dimensions:
+        if c in ("event_name", "event_date"):
+            expr = F.col(c)
+        elif c in context:
+            expr = context[c]
+        else:
+            expr = param_string("event_params", c)
+        dims.append(F.coalesce(expr, F.lit(NOT_SET)).alias(c))
+    measures = [F.coalesce(param_number("event_params", m), F.lit(0.0)).alias(m) for m in spec.measures]
+    totals = group_sum(rows.select(*dims, *measures), list(spec.report_dimensions), list(spec.measures))
+    as_text = [
+        F.regexp_replace(F.col(m).cast("decimal(38,9)").cast("string"), r"\.?0+$", "").alias(m)
+        for m in spec.measures
+    ]
+    return totals.select(*spec.report_dimensions, *as_text)
+
+
 def report_tie_order(spec: MetricSpec) -> list[str]:
     """Tie columns of the highest-line choice, in flat-report names."""
     return [_FACT_TO_REPORT.get(c, c) for c in spec.report_tie_order]

@@ -51,7 +51,7 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     return responses.withColumn("_fetch", F.row_number().over(w)).where(F.col("_fetch") <= 1).drop("_fetch")
 
 
-def _concat_fields(a, b, field: str):
+def concat_fields(a, b, field: str):
     """One field from each of two record lists, concatenated."""
     return F.concat(a.getField(field), b.getField(field))
 
@@ -86,7 +86,7 @@ def report_flatten(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     # may merge later filters that read the map with this one, and conjuncts
     # are not evaluated in a fixed order.
     fields = F.when(ok, F.map_from_arrays(
-        _concat_fields(F.col("dimensionHeaders"), F.col("metricHeaders"), "name"),
+        concat_fields(F.col("dimensionHeaders"), F.col("metricHeaders"), "name"),
         F.concat(line.getField("dimensionValues").getField("value"), line.getField("metricValues").getField("value")),
     ))
     lines = good.select("report_name", "line_number", fields.alias("fields"))
