@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pageperf.functions.scalars import threshold_excess
 from pageperf.operators.percentiles import DEFAULT_ACCURACY, group_percentile
+from pageperf.session import stage
 
 
 def join_threshold(df: DataFrame, thresholds: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,18 +37,27 @@ def trim_upper_tail(
     threshold_col: str = "p90",
     keep_helpers: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
+    materialize: bool = True,
 ) -> DataFrame:
     """Drop rows whose value lies above their group's percentile ``p``.
 
     Rows with a NULL key or a NULL value are dropped too.  ``method`` is
     ``nearest`` (exact nearest rank), ``linear`` (exact, interpolated) or
     ``approx`` (bounded rank error).  With ``keep_helpers`` the result also
-    carries the threshold and ``sub_value = value - threshold``.
+    carries the threshold and ``sub_value = value - threshold``.  With
+    ``materialize`` (the default) the candidate rows are computed once into a
+    table in the session's checkpoint folder.
     """
     keys = list(keys)
     candidates = df.where(F.col(value).isNotNull())
     for k in keys:
         candidates = candidates.where(F.col(k).isNotNull())
+    if materialize:
+        # The candidates feed the percentile twice (counts and histogram) and
+        # the final join once; each consumer prunes other columns, so their
+        # plans differ and would each rerun the upstream scan and shuffles.
+        # Writing them once to the checkpoint folder reads the input once.
+        candidates = stage(candidates, "trim-candidates")
     thresholds = group_percentile(candidates, keys, value, p, method, out=threshold_col, accuracy=accuracy)
     kept = filter_within_threshold(
         join_threshold(candidates, thresholds.drop("n"), keys), value, threshold_col

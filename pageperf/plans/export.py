@@ -97,6 +97,7 @@ def export_facts(
     p: float = 0.9,
     date_range: tuple[str | None, str | None] | None = None,
     scale: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Fact rows of one or more metrics, with the columns of every metric.
 
@@ -104,11 +105,14 @@ def export_facts(
     measurement's highest report before the percentile; by default each
     metric follows its spec.  ``method`` is the percentile method of
     ``trim_upper_tail``.  ``date_range`` = (start, end), ``YYYYMMDD`` text,
-    both inclusive, applied before ranking.
+    both inclusive, applied before ranking.  ``materialize`` writes the
+    trim's candidate rows once to the checkpoint folder (see
+    ``trim_upper_tail``); turn it off to inspect the whole plan at once.
     """
     specs = list(specs)
     rows = metric_rows(events, specs, date_range)
-    return facts_from_rows(rows, specs, top_only=top_only, method=method, p=p, scale=scale)
+    return facts_from_rows(rows, specs, top_only=top_only, method=method, p=p, scale=scale,
+                           materialize=materialize)
 
 
 def facts_from_rows(
@@ -119,6 +123,7 @@ def facts_from_rows(
     method: str = "nearest",
     p: float = 0.9,
     scale: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Rank, trim and scale flat metric rows (as ``metric_rows`` returns them)."""
     specs = list(specs)
@@ -131,7 +136,7 @@ def facts_from_rows(
         ranked = rank_by_value(rows, ids, "metric_value", ties, rank_col=RANK)
         if top:
             ranked = ranked.where((F.col(RANK) == 1) | ~F.col("event_name").isin(top))
-    kept = trim_upper_tail(ranked, THRESHOLD_KEYS, "metric_value", p, method)
+    kept = trim_upper_tail(ranked, THRESHOLD_KEYS, "metric_value", p, method, materialize=materialize)
     measures = _ordered_union([s.measures for s in specs])
     if scale:
         divisor = specs[0].divisor

@@ -8,7 +8,9 @@ lineage cuts and streaming progress.  On a cluster both name shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job expects; they are set at session build time.
 RECOMMENDED_CONF = {
@@ -60,3 +62,17 @@ def table_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Where a job writes table ``name`` when the caller names no location."""
     return f"{table_root(spark)}/pageperf/{name}"
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder
+    and return a DataFrame reading it.
+
+    Use it for an intermediate that several branches of a plan consume: each
+    branch then reads only the columns it needs from the written table
+    instead of recomputing the upstream scan and shuffles.  The table has no
+    lineage to recompute, so a lost executor costs nothing but a re-read.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

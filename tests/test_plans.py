@@ -14,15 +14,21 @@ def _plan(df) -> str:
 
 
 def test_metric_filter_is_pushed_to_the_scan(spark, small):
-    plan = _plan(export_metric_facts(jobs.events_of(spark, small), LCP))
+    plan = _plan(export_metric_facts(jobs.events_of(spark, small), LCP, materialize=False))
     assert "PushedFilters: [IsNotNull(event_name), EqualTo(event_name,LCP)]" in plan
 
 
 def test_top_one_is_limited_before_the_shuffle(spark, small):
-    plan = _plan(export_metric_facts(jobs.events_of(spark, small), CLS))
+    plan = _plan(export_metric_facts(jobs.events_of(spark, small), CLS, materialize=False))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_trim_candidates_are_read_once(spark, small):
+    facts = export_metric_facts(jobs.events_of(spark, small), LCP)
+    plan = _plan(facts)
+    assert "vitals_events" not in plan and "trim-candidates" in plan
+
+
 def test_no_python_evaluation_in_fact_pipelines(spark, small):
     for job in (jobs.export_all_facts, jobs.report_lcp_facts, jobs.final_measurements, jobs.page_day_p75):
         plan = _plan(job(spark, small))
@@ -30,5 +36,6 @@ def test_no_python_evaluation_in_fact_pipelines(spark, small):
 
 
 def test_date_range_reaches_the_scan(spark, small):
-    plan = _plan(jobs.export_cls_facts_date_range(spark, small))
+    events = jobs.events_of(spark, small)
+    plan = _plan(export_metric_facts(events, CLS, date_range=("20240805", "20240915"), materialize=False))
     assert "GreaterThanOrEqual(event_date,20240805)" in plan and "LessThanOrEqual(event_date,20240915)" in plan
