@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageperf.session import checkpoint_root
+from pageperf.session import stage
 
 
 def value_order(value: str, tie_order: Sequence[str]) -> list[Column]:
@@ -100,13 +100,12 @@ def rank_large_groups(df: DataFrame, id_cols: Sequence[str], order: Sequence[Col
     # of a partition consecutively in the order the sort emits them.  Both
     # the slice sizes and the rows must see the same placement, so it is
     # written once to the session's checkpoint folder.
-    checkpoint_root(df.sparkSession)
-    placed = (
+    placed = stage(
         df.repartitionByRange(*sort).sortWithinPartitions(*sort)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mono"), 33))
-        .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))),
+        "large-group-placement",
     )
     slices = placed.groupBy("_part", *ids).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")

@@ -25,7 +25,7 @@ from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import keep_highest, rank_by_value
 from pageperf.operators.trim import trim_upper_tail
 from pageperf.plans.flatten import filter_date_range, filter_event_name, flatten_events
-from pageperf.session import checkpoint_root
+from pageperf.session import stage
 from pageperf.sinks.tables import read_table, replace_table
 from pageperf.specs import METRICS, MetricSpec, export_fact_schema
 
@@ -183,15 +183,14 @@ def write_export_facts(spark: SparkSession, events: DataFrame, targets: dict[str
     """Build the fact tables of ``specs`` in one pass and replace each in full.
 
     ``targets`` maps metric name to table path.  The combined result is
-    checkpointed to the session's checkpoint folder, so the log is read once
+    written once to the session's checkpoint folder, so the log is read once
     however many tables are written.  Returns the written rows, read back, in
     the combined column order.
     """
     specs = list(specs)
     facts = export_facts(events, specs, **options)
     if len(specs) > 1:
-        checkpoint_root(spark)
-        facts = facts.checkpoint(eager=True)
+        facts = stage(facts, "export-facts")
     written = []
     for spec in specs:
         replace_table(select_export_columns(facts, spec), targets[spec.name])

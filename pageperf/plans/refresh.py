@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageperf.plans.export import export_facts, facts_from_rows, metric_rows, select_export_columns
-from pageperf.session import checkpoint_root
+from pageperf.session import stage
 from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions, replace_table
 from pageperf.sources.events import scan_event_shards
 from pageperf.specs import CLS, LCP, MetricSpec, export_fact_schema
@@ -122,15 +122,18 @@ def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: da
     new = spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
     touched = _null_safe_semi(log, new, "metric_id")
     # The affected days and the run's facts each feed several steps, so they
-    # are computed once and kept in the session's checkpoint folder.
-    checkpoint_root(spark)
-    affected = touched.select("event_date").union(new.select("event_date")).where(
+    # are computed once into tables in the session's checkpoint folder.
+    affected = stage(touched.select("event_date").union(new.select("event_date")).where(
         F.col("event_date").isNotNull()
-    ).distinct().checkpoint(eager=True)
+    ).distinct(), "affected-days")
     ids_on_affected = log.join(affected, "event_date", "left_semi").select("metric_id")
     deciding = _null_safe_semi(log, ids_on_affected, "metric_id")
-    facts = select_export_columns(facts_from_rows(deciding, [spec]), spec).join(affected, "event_date", "left_semi")
-    facts = facts.checkpoint(eager=True)
+    # ``deciding`` reads the flat log table, which is cheap to read again, so
+    # the trim need not write its candidates out first.
+    facts = select_export_columns(facts_from_rows(deciding, [spec], materialize=False), spec).join(
+        affected, "event_date", "left_semi"
+    )
+    facts = stage(facts, "run-facts")
 
     create_if_missing(spark, facts_path, export_fact_schema(spec), partition_by=["event_date"])
     load_fact_days(facts, facts_path)
