@@ -19,7 +19,7 @@ from pageperf.plans import quality as qa
 from pageperf.plans import refresh as rf
 from pageperf.plans import report as rp
 from pageperf.plans import flatten as fl
-from pageperf.session import output_path
+from pageperf.session import output_path, stage
 from pageperf.sinks.tables import read_table, replace_table
 from pageperf.sources.events import resolve_intraday_shards as resolve_shards
 from pageperf.sources.events import scan_event_shards as scan_shards
@@ -332,7 +332,10 @@ def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- final measurements and field assessments ------------------------------
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ms.final_measurements(events_of(spark, data_dir))
+    # Assessments read the measurements several times (percentile counts,
+    # histogram, means); one measurement row stands for several reports, so
+    # staging them is far cheaper than reading the log again.
+    return stage(ms.final_measurements(events_of(spark, data_dir)), "final-measurements")
 
 
 def final_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

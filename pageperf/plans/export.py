@@ -105,14 +105,19 @@ def export_facts(
     measurement's highest report before the percentile; by default each
     metric follows its spec.  ``method`` is the percentile method of
     ``trim_upper_tail``.  ``date_range`` = (start, end), ``YYYYMMDD`` text,
-    both inclusive, applied before ranking.  ``materialize`` writes the
-    trim's candidate rows once to the checkpoint folder (see
-    ``trim_upper_tail``); turn it off to inspect the whole plan at once.
+    both inclusive, applied before ranking.  ``materialize`` writes the flat
+    metric rows once to the checkpoint folder, so the nested log is read
+    once however many steps read the rows; turn it off to inspect the whole
+    plan at once.
     """
     specs = list(specs)
     rows = metric_rows(events, specs, date_range)
+    if materialize:
+        # The flat rows are read by the hot-group sample, the ranking and the
+        # trim's three consumers; staging them reads the nested log once.
+        rows = stage(rows, "flat-metric-rows")
     return facts_from_rows(rows, specs, top_only=top_only, method=method, p=p, scale=scale,
-                           materialize=materialize)
+                           materialize=False)
 
 
 def facts_from_rows(
@@ -205,7 +210,9 @@ def page_day_thresholds(events: DataFrame, method: str = "nearest", p: float = 0
     """The export route's threshold table over every report of every metric:
     percentile ``p`` of ``metric_value`` per (day, metric, page), raw units.
     Groups need a date, a page and at least one value."""
-    rows = metric_rows(events, METRICS)
+    rows = metric_rows(events, METRICS).select(*THRESHOLD_KEYS, "metric_value")
     rows = rows.where(F.col("event_date").isNotNull() & F.col("page_location_clean").isNotNull())
+    # The percentile reads its input twice (counts and histogram).
+    rows = stage(rows, "threshold-rows")
     out = group_percentile(rows, list(THRESHOLD_KEYS), "metric_value", p, method)
     return out.select(*THRESHOLD_KEYS, "n", "p90")

@@ -23,10 +23,10 @@ def test_top_one_is_limited_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_trim_candidates_are_read_once(spark, small):
+def test_nested_log_is_read_once_per_fact_job(spark, small):
     facts = export_metric_facts(jobs.events_of(spark, small), LCP)
     plan = _plan(facts)
-    assert "vitals_events" not in plan and "trim-candidates" in plan
+    assert "vitals_events" not in plan and "flat-metric-rows" in plan
 
 
 def test_no_python_evaluation_in_fact_pipelines(spark, small):
