@@ -9,6 +9,8 @@ what they wrote, read back; the others return their result lazily.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ from pageperf.streaming import ingest as stream_ingest
 from pageperf.streaming import sessions as stream_sessions
 
 
+def fresh_state(spark: SparkSession, name: str) -> str:
+    """A new state folder for one invocation of a stateful job.
+
+    The library's stateful jobs resume from the folder they are given; a
+    job started here replays its whole input into a folder of its own, so
+    its result never mixes with state left by another input or version.
+    """
+    return output_path(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of input table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -491,34 +503,34 @@ def facts_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def cls_facts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh CLS facts run by run from newly arrived events only."""
     return rf.incremental_cls_refresh(spark, table_path(data_dir, "vitals_events"),
-                                      output_path(spark, "cls_facts_incremental"))
+                                      fresh_state(spark, "cls_facts_incremental"))
 
 
 # --- streaming -------------------------------------------------------------
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a raw table, exact repeats stored once."""
-    return stream_ingest.run(spark, table_path(data_dir, "vitals_events"), output_path(spark, "raw_events"))
+    return stream_ingest.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "raw_events"))
 
 
 def stream_daily_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-day report and measurement counts on the stream."""
-    return stream_counts.run(spark, table_path(data_dir, "vitals_events"), output_path(spark, "stream_daily_counts"))
+    return stream_counts.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_daily_counts"))
 
 
 def stream_highest_per_metric_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's highest report, upserted as reports stream in."""
-    return stream_highest.run(spark, table_path(data_dir, "vitals_events"), output_path(spark, "stream_highest"))
+    return stream_highest.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_highest"))
 
 
 def stream_hourly_page_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-page counts and means per metric on the stream."""
-    return stream_hourly.run(spark, table_path(data_dir, "vitals_events"), output_path(spark, "stream_hourly"))
+    return stream_hourly.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_hourly"))
 
 
 def stream_session_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """INP reports grouped into 30-minute activity sessions per browser."""
-    return stream_sessions.run(spark, table_path(data_dir, "vitals_events"), output_path(spark, "stream_sessions"))
+    return stream_sessions.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_sessions"))
 
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:

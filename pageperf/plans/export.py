@@ -157,12 +157,6 @@ def select_export_columns(facts: DataFrame, spec: MetricSpec) -> DataFrame:
     return facts.where(F.col("event_name") == F.lit(spec.name)).select(*spec.export_columns)
 
 
-def select_top_only_columns(facts: DataFrame, spec: MetricSpec) -> DataFrame:
-    """One metric's top-only fact rows; the rank column (always 1) is kept
-    for metrics whose spec carries it."""
-    return select_export_columns(facts, spec)
-
-
 def as_all_metrics(facts: DataFrame, specs: Sequence[MetricSpec] = METRICS) -> DataFrame:
     """Fact rows in the combined column order; rows of a metric whose fact
     table has no rank column (CLS) carry a NULL rank."""

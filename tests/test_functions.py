@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,4 +105,3 @@ def test_rating_bounds_are_inclusive(spark):
     df = spark.createDataFrame([(2.5,), (2.5001,), (4.0,), (4.01,), (None,)], "v double")
     got = [r[0] for r in df.select(rate("v", F.lit(2.5), F.lit(4.0))).collect()]
     assert got == ["GOOD", "NEEDS IMPROVEMENT", "NEEDS IMPROVEMENT", "POOR", None]
-    assert not math.isnan(2.5)
