@@ -483,6 +483,11 @@ def page_url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.page_url_variants(events_of(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric events set aside for lacking an id or a value, per day, metric and reason."""
+    return qa.quarantine_summary(events_of(spark, data_dir))
+
+
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct browsers per day and metric."""
     return qa.approx_daily_users(events_of(spark, data_dir))

@@ -16,7 +16,7 @@ from pageperf.functions.scalars import parse_compact_date
 from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import rank_by_value
 from pageperf.plans.export import THRESHOLD_KEYS, combined_tie_order, metric_rows
-from pageperf.plans.flatten import METRIC_NAMES, filter_event_name, flatten_metric_events
+from pageperf.plans.flatten import METRIC_NAMES, filter_event_name, flatten_metric_events, split_quarantine
 from pageperf.specs import EVENT_SCHEMA, METRICS
 
 EXPORT_LIMIT = 1_000_000
@@ -277,3 +277,11 @@ def route_reconciliation(export_facts: DataFrame, report_facts: DataFrame) -> Da
         "export_avg", "report_avg",
         (F.col("report_avg") - F.col("export_avg")).alias("avg_gap"),
     )
+
+
+def quarantine_summary(events: DataFrame) -> DataFrame:
+    """Metric events the flatten step sets aside, per day, metric and reason,
+    so that rows dropped for lacking an id or a value stay visible."""
+    flat = flatten_metric_events(events, columns=("event_date", "event_name", "metric_id", "metric_value"))
+    _, quarantine = split_quarantine(flat)
+    return quarantine.groupBy("event_date", "event_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
