@@ -17,6 +17,7 @@ from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import rank_by_value
 from pageperf.plans.export import THRESHOLD_KEYS, combined_tie_order, metric_rows
 from pageperf.plans.flatten import METRIC_NAMES, filter_event_name, flatten_metric_events, split_quarantine
+from pageperf.session import stage
 from pageperf.specs import EVENT_SCHEMA, METRICS
 
 EXPORT_LIMIT = 1_000_000
@@ -223,7 +224,7 @@ def page_url_variants(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("page_location").contains("?"), F.lit(1))).alias("with_query"),
     )
     page = F.col("page_location_clean")
-    stripped = F.when((page != F.lit("/")) & page.endswith("/"), F.expr("substring(page_location_clean, 1, length(page_location_clean) - 1)")).otherwise(page)
+    stripped = F.when(page != F.lit("/"), F.regexp_replace(page, "/$", "")).otherwise(page)
     grouped = pages.withColumn("variant_group", F.lower(stripped))
     return grouped.withColumn(
         "variants", F.count(F.lit(1)).over(Window.partitionBy("variant_group"))
@@ -241,7 +242,8 @@ def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def trim_rate_by_page_day(events: DataFrame, p: float = 0.9) -> DataFrame:
     """Per page-day, how many reports the export route's percentile trim removes."""
-    rows = metric_rows(events, METRICS)
+    # The flat rows feed the ranking, its sample and the trim's consumers.
+    rows = stage(metric_rows(events, METRICS), "flat-metric-rows")
     ranked = rank_by_value(rows, ["event_name", "metric_id"], "metric_value", combined_tie_order(METRICS))
     top = [s.name for s in METRICS if not s.keep_all_ranks]
     candidates = ranked.where((F.col("is_last_received_value") == 1) | ~F.col("event_name").isin(top))
