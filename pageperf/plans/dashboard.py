@@ -169,14 +169,15 @@ def weekly_rating_distribution(rated: DataFrame) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, all_facts: DataFrame, bounds: DataFrame, root: str) -> DataFrame:
     """Rebuild every dashboard table under ``root`` in one run.
 
-    The fact table is written first and every widget table is computed from
-    the written copy, so the upstream jobs run once.  Returns one row per
-    table written with its path and row count.
+    The metric fact rows are written first and every other table is computed
+    from the written copy, so the upstream jobs run once.  Returns one row
+    per table written with its path and row count.
     """
+    metric_facts_path = f"{root}/metric_facts"
+    replace_table(all_facts, metric_facts_path)
+    metric_facts = read_table(spark, metric_facts_path)
     facts_path = f"{root}/facts"
-    replace_table(dashboard_facts_from_export(all_facts), facts_path)
-    elements_path = f"{root}/page_element_source"
-    replace_table(all_facts, elements_path)
+    replace_table(dashboard_facts_from_export(metric_facts), facts_path)
     facts = read_table(spark, facts_path)
     rated = rate_facts(facts, bounds)
     tables = {
@@ -187,9 +188,9 @@ def refresh_dashboard(spark: SparkSession, all_facts: DataFrame, bounds: DataFra
         "rating_statistics": rating_statistics(rated),
         "device_average": device_average(facts),
         "daily_event_count": daily_event_count(facts),
-        "page_element_table": page_element_table(read_table(spark, elements_path), bounds),
+        "page_element_table": page_element_table(metric_facts, bounds),
     }
-    written = [("facts", facts_path)]
+    written = [("metric_facts", metric_facts_path), ("facts", facts_path)]
     for name, df in tables.items():
         replace_table(df, f"{root}/{name}")
         written.append((name, f"{root}/{name}"))
