@@ -87,13 +87,17 @@ def order_statistics(
     ranks: dict[str, Column],
     p: float,
     accuracy: int = DEFAULT_ACCURACY,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Exact order statistics per group.
 
     ``ranks`` maps an output column to a rank expression over ``_n`` (the
     group's non-null count); all requested ranks must lie near ``p * n``.
     Returns ``keys``, ``_n``, the rank columns and one value column per rank.
-    NULL keys form groups of their own.
+    NULL keys form groups of their own.  A caller whose keys are never NULL
+    passes ``null_keys=False``: the join to the group statistics is then a
+    plain equi-join, whose output stays partitioned on the keys, so the
+    steps after it need no further shuffle.
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -110,8 +114,11 @@ def order_statistics(
     )
     hist = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
-    s = _prefixed(stats, keys, "_s_")
-    joined = hist.join(s, _null_safe_join_cond(hist, s, keys, "_s_"))
+    if null_keys:
+        s = _prefixed(stats, keys, "_s_")
+        joined = hist.join(s, _null_safe_join_cond(hist, s, keys, "_s_"))
+    else:
+        joined = hist.join(stats, keys)
     # Only groups large enough for the margin to span several ranks are
     # narrowed; a smaller group keeps all its (at most 2 x accuracy) values.
     narrow = F.col("_n") >= F.lit(2 * accuracy)
@@ -147,6 +154,7 @@ def group_percentile(
     out: str = "p90",
     count_col: str = "n",
     accuracy: int = DEFAULT_ACCURACY,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Percentile ``p`` of ``value`` per group of ``keys`` over non-null values.
 
@@ -159,7 +167,8 @@ def group_percentile(
       accuracy``; exact for small groups.
 
     Returns ``keys``, ``count_col`` (non-null values, repeats counted) and
-    ``out``.  Groups without a non-null value are absent.
+    ``out``.  Groups without a non-null value are absent.  NULL keys form
+    groups unless ``null_keys`` is False, which promises there are none.
     """
     keys = list(keys)
     if not 0.0 <= p <= 1.0:
@@ -171,12 +180,12 @@ def group_percentile(
         )
     n = F.col("_n")
     if method == "nearest":
-        stats = order_statistics(df, keys, value, {"_at": nearest_rank(p, n)}, p, accuracy)
+        stats = order_statistics(df, keys, value, {"_at": nearest_rank(p, n)}, p, accuracy, null_keys)
         return stats.select(*keys, F.col("_n").alias(count_col), F.col("_at").alias(out))
     if method == "linear":
         h = linear_position(p, n)
         ranks = {"_lo": (F.floor(h) + 1).cast("bigint"), "_hi": (F.ceil(h) + 1).cast("bigint")}
-        stats = order_statistics(df, keys, value, ranks, p, accuracy)
+        stats = order_statistics(df, keys, value, ranks, p, accuracy, null_keys)
         h = linear_position(p, F.col("_n"))
         frac = (h - F.floor(h)).cast("double")
         interpolated = F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))

@@ -58,7 +58,8 @@ def trim_upper_tail(
         # plans differ and would each rerun the upstream scan and shuffles.
         # Writing them once to the checkpoint folder reads the input once.
         candidates = stage(candidates, "trim-candidates")
-    thresholds = group_percentile(candidates, keys, value, p, method, out=threshold_col, accuracy=accuracy)
+    thresholds = group_percentile(candidates, keys, value, p, method, out=threshold_col, accuracy=accuracy,
+                                  null_keys=False)
     kept = filter_within_threshold(
         join_threshold(candidates, thresholds.drop("n"), keys), value, threshold_col
     )

@@ -208,5 +208,5 @@ def page_day_thresholds(events: DataFrame, method: str = "nearest", p: float = 0
     rows = rows.where(F.col("event_date").isNotNull() & F.col("page_location_clean").isNotNull())
     # The percentile reads its input twice (counts and histogram).
     rows = stage(rows, "threshold-rows")
-    out = group_percentile(rows, list(THRESHOLD_KEYS), "metric_value", p, method)
+    out = group_percentile(rows, list(THRESHOLD_KEYS), "metric_value", p, method, null_keys=False)
     return out.select(*THRESHOLD_KEYS, "n", "p90")
