@@ -21,8 +21,9 @@ Spark documents the sketch's rank error as at most ``n / accuracy``; the
 margin ``m`` is three times that, and only groups of at least ``2 x
 accuracy`` values are narrowed, so the margin always spans the few ranks by
 which a requested rank may differ from ``p * n`` and the target rank always
-falls among the candidates: the pick is exact.  The pick is checked at run time: a pick
-outside the candidates fails the job rather than return a wrong value.
+falls among the candidates: the pick is exact.  The pick is checked at run
+time: a pick outside the candidates fails the job rather than return a wrong
+value.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ DEFAULT_ACCURACY = 10000
 """Sketch accuracy: relative rank error 1/10000."""
 
 
-
 def _exact(p: float) -> Column:
     """``p`` as an exact decimal literal, so ``p * n`` carries no binary error."""
     return F.lit(Decimal(repr(float(p))))

@@ -93,7 +93,8 @@ def clear_days(spark: SparkSession, path: str, spec: MetricSpec, days: list[date
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != "event_date"
     )
     for day in days:
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (event_date = DATE'{day.isoformat()}') SELECT {nothing} WHERE false")
+        partition = f"PARTITION (event_date = DATE'{day.isoformat()}')"
+        spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nothing} WHERE false")
 
 
 def _null_safe_semi(left: DataFrame, right: DataFrame, col: str) -> DataFrame:

@@ -172,7 +172,8 @@ def as_all_report_metrics(facts: DataFrame) -> DataFrame:
         if c in facts.columns:
             cols.append(F.col(c))
         else:
-            cols.append(F.lit(None).cast("double" if c in ("element_render_delay", "element_time_to_first_byte", "largest_shift_time") else "string").alias(c))
+            numeric = c in ("element_render_delay", "element_time_to_first_byte", "largest_shift_time")
+            cols.append(F.lit(None).cast("double" if numeric else "string").alias(c))
     return facts.select(*cols)
 
 
