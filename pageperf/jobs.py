@@ -341,6 +341,13 @@ def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.route_reconciliation(export, report)
 
 
+def route_gap_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and average value per metric and page on both routes."""
+    export = dash.dashboard_facts_from_export(_all_facts(spark, data_dir))
+    report = dash.dashboard_facts_from_report(rp.all_report_facts(reports_of(spark, data_dir)))
+    return qa.route_gap_by_page(export, report)
+
+
 # --- final measurements and field assessments ------------------------------
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,6 +417,11 @@ def lcp_subpart_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.lcp_subpart_breakdown(_measurements(spark, data_dir))
 
 
+def lcp_element_device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LCP, render delay and time to first byte per element and device."""
+    return ms.lcp_element_device_breakdown(_measurements(spark, data_dir))
+
+
 def approx_page_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 75th percentile per page and metric."""
     return ms.approx_page_p75(_measurements(spark, data_dir))

@@ -217,6 +217,18 @@ def lcp_subpart_breakdown(measurements: DataFrame) -> DataFrame:
                       share.alias("ttfb_share"))
 
 
+def lcp_element_device_breakdown(measurements: DataFrame) -> DataFrame:
+    """LCP and its two subparts per page element and device category, from
+    final measurements (NULL element or device a group of its own)."""
+    lcp = measurements.where(F.col("event_name") == "LCP")
+    return lcp.groupBy("element", "device").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        exact_mean("value").alias("avg_lcp"),
+        exact_mean("render_delay").alias("avg_render_delay"),
+        exact_mean("ttfb").alias("avg_ttfb"),
+    )
+
+
 def approx_page_p75(measurements: DataFrame) -> DataFrame:
     """Each page's 75th percentile per metric, approximate with bounded rank error."""
     keys = ["event_name", "page_location_clean"]

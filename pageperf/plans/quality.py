@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageperf.functions.params import param_count, param_entry
-from pageperf.functions.scalars import parse_compact_date
+from pageperf.functions.scalars import exact_mean, parse_compact_date
 from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import rank_by_value
 from pageperf.plans.export import THRESHOLD_KEYS, combined_tie_order, metric_rows
@@ -262,7 +262,6 @@ def trim_rate_by_page_day(events: DataFrame, p: float = 0.9) -> DataFrame:
 def route_reconciliation(export_facts: DataFrame, report_facts: DataFrame) -> DataFrame:
     """Facts and mean value per day and metric on the export and report routes
     (both in dashboard shape and units), side by side."""
-    from pageperf.functions.scalars import exact_mean
 
     keys = ["event_date", "event_name"]
     export = export_facts.groupBy(*keys).agg(
@@ -287,3 +286,29 @@ def quarantine_summary(events: DataFrame) -> DataFrame:
     flat = flatten_metric_events(events, columns=("event_date", "event_name", "metric_id", "metric_value"))
     _, quarantine = split_quarantine(flat)
     return quarantine.groupBy("event_date", "event_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def route_gap_by_page(export_facts: DataFrame, report_facts: DataFrame) -> DataFrame:
+    """Facts and mean value per metric and page on the export and report
+    routes side by side, to find pages where the two routes disagree."""
+    from pageperf.functions.scalars import exact_mean
+
+    keys = ["event_name", "page_location_clean"]
+    export = export_facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("export_rows"), exact_mean("metric_value").alias("export_avg")
+    )
+    report = report_facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("report_rows"), exact_mean("metric_value").alias("report_avg")
+    )
+    cond = (export["event_name"] == report["event_name"]) & export["page_location_clean"].eqNullSafe(
+        report["page_location_clean"]
+    )
+    both = export.join(report, cond, "full_outer")
+    return both.select(
+        F.coalesce(export["event_name"], report["event_name"]).alias("event_name"),
+        F.coalesce(export["page_location_clean"], report["page_location_clean"]).alias("page_location_clean"),
+        F.coalesce("export_rows", F.lit(0).cast("bigint")).alias("export_rows"),
+        F.coalesce("report_rows", F.lit(0).cast("bigint")).alias("report_rows"),
+        "export_avg", "report_avg",
+        (F.col("report_avg") - F.col("export_avg")).alias("avg_gap"),
+    )
