@@ -20,6 +20,7 @@ from pageperf.plans import measurements as ms
 from pageperf.plans import quality as qa
 from pageperf.plans import refresh as rf
 from pageperf.plans import report as rp
+from pageperf.plans import sessions as ss
 from pageperf.plans import flatten as fl
 from pageperf.session import output_path, stage
 from pageperf.sinks.tables import read_table, replace_table
@@ -495,6 +496,11 @@ def page_url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.page_url_variants(events_of(spark, data_dir))
 
 
+def inp_session_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of activity sessions per day and device by their worst INP rating."""
+    return ss.inp_session_rating_distribution(events_of(spark, data_dir), bounds_of(spark, data_dir))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metric events set aside for lacking an id or a value, per day, metric and reason."""
     return qa.quarantine_summary(events_of(spark, data_dir))
