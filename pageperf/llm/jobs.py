@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, line_runs, repeated_units, toxicity
+from pageperf.llm import bpe, line_runs, mixing, repeated_units, toxicity
+
+# Texts are long, so a batch sent to a Python task holds fewer rows than by default.
+ROWS_PER_BATCH = "1000"
 
 _shipped: set[str] = set()
 
@@ -39,6 +42,7 @@ def ship_package(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Input table ``name`` of ``data_dir``."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -80,3 +84,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document, next to
+    its size, its source's size and the words wanted from that source."""
+    listed, pieces = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    taken = pieces.groupBy("doc_id", "version", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    same = listed["doc_id"].eqNullSafe(taken["doc_id"]) & (listed["version"] == taken["version"]) & (listed["copy"] == taken["copy"])
+    return listed.join(taken, same, "left").select(
+        listed["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

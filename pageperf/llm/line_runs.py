@@ -12,83 +12,59 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageperf.llm.spans import VERSION, line_spans, normalised, remove_spans, same_row, versioned
-from pageperf.llm.text import mix, slices
+from pageperf.llm.text import slices
 from pageperf.session import stage
 
 
-def line_hashes(documents: DataFrame, id_column: str) -> DataFrame:
-    """The lines of each text: hashes, numbers of words and offsets, in order."""
+def hashed_lines(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
+    """The lines of each text in order (hashes and offsets), and its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            columns: list[list] = [[], [], [], []]
+            columns: list[list] = [[], [], [], [], []]
             for text in part.column("text").to_pylist():
                 spans = list(line_spans(text or ""))
                 units = [normalised(text[start:end]) for start, end in spans]
-                columns[0].append([xxhash.xxh3_64_intdigest(unit) - 2**63 for unit in units])
-                columns[1].append([unit.count(" ") + 1 for unit in units])
-                columns[2].append([start for start, _ in spans])
-                columns[3].append([end for _, end in spans])
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                digests = [xxhash.xxh3_64_digest(unit) for unit in units]
+                windows = fingerprints(digests, [unit.count(" ") + 1 for unit in units], min_words)
+                columns[0].append([int.from_bytes(digest, signed=True) for digest in digests])
+                columns[1].append([start for start, _ in spans])
+                columns[2].append([end for _, end in spans])
+                columns[3].append([digest for digest, _ in windows])
+                columns[4].append([position for _, position in windows])
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
                 [part.column(id_column), part.column(VERSION), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))],
-                [id_column, VERSION, "hashes", "words", "starts", "ends"])
+                [id_column, VERSION, "hashes", "starts", "ends", "digests", "positions"])
 
     kind = documents.schema[id_column].dataType.simpleString()
     return documents.select(id_column, VERSION, "text").mapInArrow(
-        run, f"{id_column} {kind}, {VERSION} long, hashes array<long>, words array<int>, starts array<int>, ends array<int>")
+        run, f"{id_column} {kind}, {VERSION} long, hashes array<long>, starts array<int>, ends array<int>, digests array<long>, positions array<int>")
 
 
-def fingerprints(hashes: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+def fingerprints(lines: list[bytes], words: list[int], min_words: int) -> list[tuple[int, int]]:
     """Digest of every window, and the line in it with the smallest hash."""
-    lines = mix(np.array(hashes, np.int64).view(np.uint64))
-    total = np.concatenate([[0], np.cumsum(words)])
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * _odd_powers(len(lines)))])
-    inverse = _odd_powers(len(lines), inverse=True)
     out = []
+    packed = b"".join(lines)
+    end = held = 0
     for start in range(len(lines)):
-        end = int(np.searchsorted(total, total[start] + min_words))
-        if end > len(lines):
+        while held < min_words and end < len(lines):
+            held += words[end]
+            end += 1
+        if held < min_words:
             break
-        smallest = start + int(np.argmin(lines[start:end]))
-        digest = int(mix((sums[end:end + 1] - sums[start:start + 1]) * inverse[start:start + 1])[0] >> np.uint64(1))
-        out.append((digest, smallest))
+        smallest = min(range(start, end), key=lines.__getitem__)
+        out.append((xxhash.xxh3_64_intdigest(packed[8 * start:8 * end]) - 2**63, smallest))
+        held -= words[start]
     return out
 
 
-def _odd_powers(n: int, inverse: bool = False) -> np.ndarray:
-    base = 0xD6E8FEB86659FD93
-    out = np.full(n, pow(base, -1, 2**64) if inverse else base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def window_positions(lines: DataFrame, id_column: str, min_words: int) -> DataFrame:
-    """One row for each window of each text: its digest and where its fingerprint lies."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, digests, positions = [], [], []
-            for i, (hashes, words) in enumerate(zip(batch.column("hashes").to_pylist(), batch.column("words").to_pylist())):
-                for digest, position in fingerprints(hashes, words, min_words):
-                    row.append(i)
-                    digests.append(digest)
-                    positions.append(position)
-            taken = batch.take(pa.array(row, pa.int32()))
-            yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(digests, pa.int64()), pa.array(positions, pa.int32())],
-                                             [id_column, VERSION, "digest", "position"])
-
-    kind = lines.schema[id_column].dataType.simpleString()
-    return lines.select(id_column, VERSION, "hashes", "words").mapInArrow(run, f"{id_column} {kind}, {VERSION} long, digest long, position int")
-
-
 def extended(lines: list[int], other: list[int], position: int, source: int) -> tuple[int, int]:
     """First and last line of the longest equal run around two equal lines."""
     before = after = 0
@@ -110,8 +86,9 @@ def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_word
     that repeat a whole row keep what it keeps.
     """
     documents = versioned(documents, id_column)
-    lines = stage(line_hashes(documents, id_column), "lines")
-    windows = window_positions(lines, id_column, min_words)
+    lines = stage(hashed_lines(documents, id_column, min_words), "lines")
+    windows = lines.select(id_column, VERSION, F.explode(F.arrays_zip("digests", "positions")).alias("window")).select(
+        id_column, VERSION, F.col("window.digests").alias("digest"), F.col("window.positions").alias("position"))
     place = F.struct(id_column, VERSION, "position")
     first = windows.groupBy("digest").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
     matches = (windows.join(first, "digest").where(place > F.col("source"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,16 +64,17 @@ def remove_spans(documents: DataFrame, spans: DataFrame, id_column: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            texts, removed = part.column("text").to_pylist(), []
-            for i, found in enumerate(part.column("removed").to_pylist()):
-                removed.append(merged([(s["start"], s["end"]) for s in found or ()]))
-                if found:
-                    edges = [0, *(edge for span in removed[-1] for edge in span), len(texts[i])]
-                    texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
+            found = part.column("removed").to_pylist()
+            removed = [merged([(s["start"], s["end"]) for s in spans or ()]) for spans in found]
+            touched = pa.array([bool(spans) for spans in removed])
+            texts = part.column("text").filter(touched).to_pylist()
+            for i, spans in enumerate(filter(None, removed)):
+                edges = [0, *(edge for span in spans for edge in span), len(texts[i])]
+                texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
             columns = list(part.columns[:-1])
-            columns[place] = pa.array(texts, part.schema.types[place])
+            columns[place] = pc.replace_with_mask(columns[place], touched, pa.array(texts, part.schema.types[place]))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            columns.append(pa.array([[{"start": a, "end": b} for a, b in found] for found in removed], kind))
+            columns.append(pa.array([[{"start": a, "end": b} for a, b in spans] for spans in removed], kind))
             yield pa.RecordBatch.from_arrays(columns, part.schema.names)
 
     schema = with_fields(documents.schema, "removed array<struct<start: int, end: int>>")
