@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, line_runs, mixing, repeated_units, toxicity
+from pageperf.llm import bpe, line_runs, mixing, repeated_units, similar, toxicity
 
 # Texts are long, so a batch sent to a Python task holds fewer rows than by default.
 ROWS_PER_BATCH = "1000"
@@ -94,3 +94,9 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     same = listed["doc_id"].eqNullSafe(taken["doc_id"]) & (listed["version"] == taken["version"]) & (listed["copy"] == taken["copy"])
     return listed.join(taken, same, "left").select(
         listed["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many documents
+    are similar to it: 0.8 or more of their five-word sequences in common."""
+    return similar.join_similar(read_table(spark, data_dir, "documents"))
