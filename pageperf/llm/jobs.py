@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, line_runs, mixing, repeated_units, similar, toxicity
+from pageperf.llm import bpe, class_model, line_runs, mixing, repeated_units, similar, toxicity
 
 # Texts are long, so a batch sent to a Python task holds fewer rows than by default.
 ROWS_PER_BATCH = "1000"
@@ -100,3 +100,13 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many documents
     are similar to it: 0.8 or more of their five-word sequences in common."""
     return similar.join_similar(read_table(spark, data_dir, "documents"))
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model and under
+    word counts alone, both learned from nine tenths of the documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    documents = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    model, rest = class_model.fit(documents.where("not held_out"))
+    scored = class_model.score(documents, model, rest)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -20,13 +20,9 @@ from pyspark.sql import functions as F
 
 from pageperf.llm.components import connected_components
 from pageperf.llm.spans import VERSION, same_row, versioned
-from pageperf.llm.text import SpanHasher, mix, slices, utf8_view
+from pageperf.llm.text import mix, slices, words
 from pageperf.session import stage
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
 
 def banding(threshold: float, recall: float, max_bands: int = 20) -> tuple[int, int]:
     """Bands and rows of the most selective banding that finds a pair at the threshold with at least ``recall``."""
@@ -42,25 +38,16 @@ def banding(threshold: float, recall: float, max_bands: int = 20) -> tuple[int,
 def ngram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     """Ascending hashes of the distinct ``n``-word sequences of each text.
     Words end at ASCII white space; A-Z count as a-z.  A shorter text is one sequence."""
-    data, offsets = utf8_view(column)
-    if not len(data):
-        return [np.zeros(0, np.uint64)] * len(column)
-    space = _SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(~space & (np.concatenate([[True], space[:-1]]) | edge[:-1]))
-    ends = np.flatnonzero(~space & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
-    words = SpanHasher(_LOWER[data])(starts, ends)
-    bounds = np.searchsorted(starts, offsets)
-    grams = np.zeros(len(words), np.uint64)
-    for k in range(n):
-        grams[:len(words) - k] += mix(words[k:] + np.uint64(k))
+    hashes, bounds = words(column)
+    grams = np.zeros(len(hashes), np.uint64)
+    for k in range(min(n, len(hashes))):
+        grams[:len(hashes) - k] += mix(hashes[k:] + np.uint64(k))
     out = []
     for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if last - first >= n:
             out.append(np.unique(grams[first:last - n + 1]))
         elif last > first:
-            out.append(np.array([mix(words[first:last] + np.arange(last - first, dtype=np.uint64)).sum(dtype=np.uint64)]))
+            out.append(np.array([mix(hashes[first:last] + np.arange(last - first, dtype=np.uint64)).sum(dtype=np.uint64)]))
         else:
             out.append(np.zeros(0, np.uint64))
     return out

@@ -20,6 +20,10 @@ SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240805).integers(1, 2**63, 256, dtype=np.uint64)
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 
 def with_fields(schema: StructType, more: str) -> StructType:
     """``schema`` followed by the fields that ``more`` declares (``name type, ...``)."""
@@ -79,6 +83,20 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
+def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a string column, and where each text's words
+    begin.  Words end at ASCII white space; A-Z count as a-z."""
+    data, offsets = utf8_view(column)
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    space = _SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(~space & (np.concatenate([[True], space[:-1]]) | edge[:-1]))
+    ends = np.flatnonzero(~space & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
+    return SpanHasher(_LOWER[data])(starts, ends), np.searchsorted(starts, offsets)
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes that start at each position (``len(data) - size + 1`` values)."""
     count = len(data) - size + 1
