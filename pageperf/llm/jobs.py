@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, class_model, line_runs, mixing, repeated_units, similar, toxicity
+from pageperf.llm import bpe, class_model, line_runs, mixing, nearest, repeated_units, similar, toxicity
 
 # Texts are long, so a batch sent to a Python task holds fewer rows than by default.
 ROWS_PER_BATCH = "1000"
@@ -110,3 +110,9 @@ def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rest = class_model.fit(documents.where("not held_out"))
     scored = class_model.score(documents, model, rest)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
