@@ -25,7 +25,7 @@ SMOOTHING = 0.1
 
 @dataclass
 class ClassModel:
-    """Frequent tokens (ascending hashes) with counts and classes, and the statistics of the rest."""
+    """Frequent tokens (ascending hashes) with counts and classes, and how classes follow each other."""
 
     tokens: np.ndarray
     counts: np.ndarray
@@ -34,8 +34,6 @@ class ClassModel:
     in_class: np.ndarray
     n_tokens: int
     n_distinct: int
-    rest: int
-    rest_distinct: int
 
     def base(self) -> float:
         """What a token's smoothed count is divided by without classes."""
@@ -180,7 +178,7 @@ def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, m
     rest_distinct = n_distinct - len(tokens)
     # Words outside the clusters share the smoothing with words never seen.
     in_class[n_classes] += SMOOTHING * (rest_distinct + int((classes == n_classes).sum()) + 1)
-    model = ClassModel(tokens, n, classes, steps, in_class, n_tokens, n_distinct, rest, rest_distinct)
+    model = ClassModel(tokens, n, classes, steps, in_class, n_tokens, n_distinct)
     return model, counts.where(F.col("n") < max(1, min_share * n_tokens))
 
 

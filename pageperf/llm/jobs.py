@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, class_model, line_runs, mixing, nearest, repeated_units, similar, toxicity
+from pageperf.llm import bpe, class_model, line_runs, mixing, nearest, repeated_units, similar, suffixes, toxicity
 
 # Texts are long, so a batch sent to a Python task holds fewer rows than by default.
 ROWS_PER_BATCH = "1000"
@@ -39,10 +39,15 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(shutil.make_archive(f"{folder}/pageperf", "zip", os.path.dirname(root), os.path.basename(root)))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Input table ``name`` of ``data_dir``."""
+def prepare(spark: SparkSession) -> None:
+    """Set up a session for the text operators."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Input table ``name`` of ``data_dir``."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -116,3 +121,11 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes when strings of 50 bytes that an earlier
+    document has are removed, and a digest of what stays."""
+    result = suffixes.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return result.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

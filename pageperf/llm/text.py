@@ -102,14 +102,14 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     count = len(data) - size + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    block, width, power = _BYTE_CODES[data], 1, np.uint64(_BASE)
+    block, width, power = _BYTE_CODES[data], 1, _BASE
     out, done, rest = np.zeros(count, np.uint64), 0, size
     while rest:
         if rest & 1:
-            out = out * power + block[done: done + count]
+            out = out * np.uint64(power) + block[done: done + count]
             done += width
         rest >>= 1
         if rest:
-            block = block[:-width] * power + block[width:]
-            width, power = width * 2, power * power
+            block = block[:-width] * np.uint64(power) + block[width:]
+            width, power = width * 2, power * power % 2**64
     return mix(out)
