@@ -3,7 +3,7 @@
 Input tables are Parquet files or folders named ``<table>.parquet`` inside
 ``data_dir`` (``vitals_events``, ``lcp_report``, ``inp_report``,
 ``cls_report``, ``report_responses``, ``rating_bounds``).  Jobs that produce
-tables write them under the session's warehouse (``output_path``) and return
+tables write them under the session's warehouse (``new_version``) and return
 what they wrote, read back; the others return their result lazily.
 """
 
@@ -35,12 +35,11 @@ from pageperf.streaming import ingest as stream_ingest
 from pageperf.streaming import sessions as stream_sessions
 
 
-def fresh_state(spark: SparkSession, name: str) -> str:
-    """A new state folder for one invocation of a stateful job.
+def new_version(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's version of table (or state) ``name``.
 
-    The library's stateful jobs resume from the folder they are given; a
-    job started here replays its whole input into a folder of its own, so
-    its result never mixes with state left by another input or version.
+    A run never writes where another has written, so what a job returned stays
+    readable whatever runs next, and stateful jobs start from nothing.
     """
     return output_path(spark, f"{name}/{uuid.uuid4().hex}")
 
@@ -80,16 +79,16 @@ def resolve_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid flat metric events partitioned by day, and the quarantine."""
-    target = output_path(spark, "flat_metric_events")
+    target = new_version(spark, "flat_metric_events")
     fl.write_flat_metric_events(fl.flatten_metric_events(events_of(spark, data_dir)), target,
-                                output_path(spark, "flat_metric_events_quarantine"))
+                                new_version(spark, "flat_metric_events_quarantine"))
     return read_table(spark, target).select(*fl.FLAT_COLUMNS)
 
 
 # --- export route ----------------------------------------------------------
 
 def _export_one(spark: SparkSession, data_dir: str, spec: MetricSpec) -> DataFrame:
-    target = output_path(spark, f"export_{spec.name.lower()}_facts")
+    target = new_version(spark, f"export_{spec.name.lower()}_facts")
     replace_table(ex.export_metric_facts(events_of(spark, data_dir), spec), target)
     return read_table(spark, target, export_fact_schema(spec))
 
@@ -111,10 +110,16 @@ def export_cls_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three export fact tables from one read of the log."""
-    targets = {s.name: output_path(spark, f"export_{s.name.lower()}_facts") for s in METRICS}
+    targets = {s.name: new_version(spark, f"export_{s.name.lower()}_facts") for s in METRICS}
     return ex.write_export_facts(spark, events_of(spark, data_dir), targets)
 
 
+def export_facts_p75(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three export fact tables, trimmed at the daily page 75th percentile."""
+    targets = {s.name: new_version(spark, f"export_{s.name.lower()}_facts_p75") for s in METRICS}
+    return ex.write_export_facts(spark, events_of(spark, data_dir), targets, p=0.75)
+
+
 def export_lcp_facts_top_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """LCP facts from each measurement's highest report only."""
     return ex.export_metric_facts(events_of(spark, data_dir), LCP, top_only=True)
@@ -153,11 +158,11 @@ def trim_rate_by_page_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- report route ----------------------------------------------------------
 
-def _report_one(spark: SparkSession, data_dir: str, spec: MetricSpec) -> DataFrame:
+def _report_one(spark: SparkSession, data_dir: str, spec: MetricSpec, **options) -> DataFrame:
     report = read_report(spark, table_path(data_dir, f"{spec.report_name}_report"), spec)
     name = f"report_{spec.report_name}_facts"
-    return rp.write_report_facts(spark, report, spec, output_path(spark, name),
-                                 output_path(spark, f"{name}_quarantine"))
+    return rp.write_report_facts(spark, report, spec, new_version(spark, name),
+                                 new_version(spark, f"{name}_quarantine"), **options)
 
 
 def report_lcp_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +189,16 @@ def report_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def report_facts_date_range(spark: SparkSession, data_dir: str,
+                            start: str = "2024-09-01", end: str = "2024-09-15") -> DataFrame:
+    """The three report-route fact tables from the lines of a date range only."""
+    parts = [rp.as_all_report_metrics(_report_one(spark, data_dir, s, start=start, end=end)) for s in METRICS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def report_route_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report route run on reports computed from the event log itself:
     the service's aggregation, then the same typing, highest line and trim."""
@@ -202,8 +217,8 @@ def page_day_p90_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved response pages as report lines; one flat table per report."""
-    targets = {s.report_name: output_path(spark, f"response_lines_{s.report_name}") for s in METRICS}
-    rp.write_flat_reports(responses_of(spark, data_dir), targets, output_path(spark, "response_lines_quarantine"))
+    targets = {s.report_name: new_version(spark, f"response_lines_{s.report_name}") for s in METRICS}
+    rp.write_flat_reports(responses_of(spark, data_dir), targets, new_version(spark, "response_lines_quarantine"))
     out = None
     for path in targets.values():
         part = read_table(spark, path).select("report_name", "line_number", "fields")
@@ -222,7 +237,7 @@ def report_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses_one(spark: SparkSession, data_dir: str, spec: MetricSpec) -> DataFrame:
-    target = output_path(spark, f"responses_{spec.report_name}_facts")
+    target = new_version(spark, f"responses_{spec.report_name}_facts")
     replace_table(rp.responses_facts(responses_of(spark, data_dir), spec), target)
     return read_table(spark, target, report_fact_schema(spec))
 
@@ -245,7 +260,7 @@ def responses_to_cls_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_profile_report_lcp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the LCP report job at extract, trim and output, written as a table."""
     report = read_report(spark, table_path(data_dir, "lcp_report"), LCP)
-    target = output_path(spark, "report_lcp_facts_profile")
+    target = new_version(spark, "report_lcp_facts_profile")
     replace_table(rp.report_stage_profiles(report, LCP), target)
     return read_table(spark, target).select("stage", "column_name", "data_type", "rows", "non_null")
 
@@ -266,14 +281,14 @@ def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard fact table of all three metrics, replaced in full."""
-    target = output_path(spark, "dashboard_facts")
+    target = new_version(spark, "dashboard_facts")
     replace_table(_dashboard_facts(spark, data_dir), target)
     return read_table(spark, target).select(*dash.FACT_COLUMNS)
 
 
 def dashboard_facts_report_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard fact table built from the report route, in seconds."""
-    target = output_path(spark, "dashboard_facts_report_route")
+    target = new_version(spark, "dashboard_facts_report_route")
     facts = dash.dashboard_facts_from_report(rp.all_report_facts(reports_of(spark, data_dir)))
     replace_table(facts, target)
     return read_table(spark, target).select(*dash.FACT_COLUMNS)
@@ -332,7 +347,7 @@ def weekly_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every dashboard table in one run; returns the tables written."""
     return dash.refresh_dashboard(spark, _all_facts(spark, data_dir), bounds_of(spark, data_dir),
-                                  output_path(spark, "dashboard"))
+                                  new_version(spark, "dashboard"))
 
 
 def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +375,7 @@ def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final row per measurement (its highest report), all metrics."""
-    return _measurements(spark, data_dir)
+    return ms.final_measurements(events_of(spark, data_dir))
 
 
 def page_day_p75(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +405,7 @@ def worst_pages_lcp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poor_lcp_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the five elements most often behind a POOR LCP."""
-    return ms.poor_lcp_elements(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+    return ms.poor_lcp_elements(ms.final_measurements(events_of(spark, data_dir)), bounds_of(spark, data_dir))
 
 
 def inp_target_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +415,7 @@ def inp_target_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cls_shift_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout-shift sources by POOR stability."""
-    return ms.cls_shift_targets(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+    return ms.cls_shift_targets(ms.final_measurements(events_of(spark, data_dir)), bounds_of(spark, data_dir))
 
 
 def browser_device_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,22 +425,22 @@ def browser_device_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and GOOD share per metric, medium and source."""
-    return ms.channel_average(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+    return ms.channel_average(ms.final_measurements(events_of(spark, data_dir)), bounds_of(spark, data_dir))
 
 
 def lcp_subpart_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's LCP split into server response and render delay."""
-    return ms.lcp_subpart_breakdown(_measurements(spark, data_dir))
+    return ms.lcp_subpart_breakdown(ms.final_measurements(events_of(spark, data_dir)))
 
 
 def lcp_element_device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """LCP, render delay and time to first byte per element and device."""
-    return ms.lcp_element_device_breakdown(_measurements(spark, data_dir))
+    return ms.lcp_element_device_breakdown(ms.final_measurements(events_of(spark, data_dir)))
 
 
 def approx_page_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 75th percentile per page and metric."""
-    return ms.approx_page_p75(_measurements(spark, data_dir))
+    return ms.approx_page_p75(ms.final_measurements(events_of(spark, data_dir)))
 
 
 def page_day_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,45 +530,45 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_rerun_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the CLS fact table if missing and replace it in full per run."""
-    return rf.rerun_replace(spark, events_of(spark, data_dir), output_path(spark, "cls_facts_rerun"))
+    return rf.rerun_replace(spark, events_of(spark, data_dir), new_version(spark, "cls_facts_rerun"))
 
 
 def facts_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load LCP facts twice; the second load replaces only the days it covers."""
-    return rf.replace_days_demo(spark, events_of(spark, data_dir), output_path(spark, "lcp_facts_by_day"))
+    return rf.replace_days_demo(spark, events_of(spark, data_dir), new_version(spark, "lcp_facts_by_day"))
 
 
 def cls_facts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh CLS facts run by run from newly arrived events only."""
     return rf.incremental_cls_refresh(spark, table_path(data_dir, "vitals_events"),
-                                      fresh_state(spark, "cls_facts_incremental"))
+                                      new_version(spark, "cls_facts_incremental"))
 
 
 # --- streaming -------------------------------------------------------------
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a raw table, exact repeats stored once."""
-    return stream_ingest.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "raw_events"))
+    return stream_ingest.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "raw_events"))
 
 
 def stream_daily_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-day report and measurement counts on the stream."""
-    return stream_counts.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_daily_counts"))
+    return stream_counts.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "stream_daily_counts"))
 
 
 def stream_highest_per_metric_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's highest report, upserted as reports stream in."""
-    return stream_highest.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_highest"))
+    return stream_highest.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "stream_highest"))
 
 
 def stream_hourly_page_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-page counts and means per metric on the stream."""
-    return stream_hourly.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_hourly"))
+    return stream_hourly.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "stream_hourly"))
 
 
 def stream_session_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """INP reports grouped into 30-minute activity sessions per browser."""
-    return stream_sessions.run(spark, table_path(data_dir, "vitals_events"), fresh_state(spark, "stream_sessions"))
+    return stream_sessions.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "stream_sessions"))
 
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:

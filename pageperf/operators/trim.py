@@ -59,10 +59,12 @@ def trim_upper_tail(
         # Writing them once to the checkpoint folder reads the input once.
         candidates = stage(candidates, "trim-candidates")
     thresholds = group_percentile(candidates, keys, value, p, method, out=threshold_col, accuracy=accuracy,
-                                  null_keys=False)
-    kept = filter_within_threshold(
-        join_threshold(candidates, thresholds.drop("n"), keys), value, threshold_col
-    )
+                                  null_keys=False).drop("n")
+    if materialize:
+        # Read from a table, the thresholds need a shuffle of their own for the
+        # join, and only then can Spark split the partition of a large group.
+        thresholds = stage(thresholds, "thresholds")
+    kept = filter_within_threshold(join_threshold(candidates, thresholds, keys), value, threshold_col)
     if keep_helpers:
         return kept.withColumn("sub_value", threshold_excess(value, threshold_col))
     return kept.drop(threshold_col)

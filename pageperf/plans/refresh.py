@@ -26,6 +26,8 @@ from pageperf.sinks.tables import create_if_missing, read_table, replace_partiti
 from pageperf.sources.events import scan_event_shards
 from pageperf.specs import CLS, LCP, MetricSpec, export_fact_schema
 
+RUN_SCHEMA = "run_id string, n_events long"
+
 
 def load_fact_days(facts: DataFrame, target: str) -> None:
     """Upsert fact rows by day: overwrite the days present in ``facts`` only."""
@@ -51,7 +53,7 @@ def rerun_replace(spark: SparkSession, events: DataFrame, target: str,
 
 
 def replace_days_demo(spark: SparkSession, events: DataFrame, target: str,
-                      first_cutoff: str = "2024-09-15 00:00:00", second_from: str = "20240901") -> DataFrame:
+                      first_cutoff: str = "2024-09-15 00:00:00+00:00", second_from: str = "20240901") -> DataFrame:
     """Two loads of LCP facts into a day-partitioned table.
 
     The first load is computed over events received before ``first_cutoff``
@@ -103,12 +105,12 @@ def _null_safe_semi(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
 
 
 def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: datetime,
-                run_end: datetime, spec: MetricSpec = CLS) -> None:
+                run_end: datetime, spec: MetricSpec = CLS, n_events: int = 0) -> None:
     """Apply the events received in ``[run_start, run_end)`` to the fact table.
 
     State under ``root``: ``log`` holds the flat rows of the metric received
     so far, partitioned by run; ``facts`` is the day-partitioned fact table;
-    ``runs`` lists finished runs.  Rerunning a run rewrites its own log
+    ``runs`` lists finished runs with the ``n_events`` they covered.  Rerunning a run rewrites its own log
     partition and recomputes the same days, so a run stopped half-way can
     simply be repeated.
     """
@@ -119,7 +121,7 @@ def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: da
     new_rows = metric_rows(arriving, [spec]).withColumn("run_id", F.lit(run_id))
     replace_partitions(new_rows, log_path, ["run_id"])
 
-    log = spark.read.parquet(log_path).where(F.col("run_id") <= F.lit(run_id)).drop("run_id")
+    log = spark.read.parquet(log_path).drop("run_id")
     new = spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
     touched = _null_safe_semi(log, new, "metric_id")
     # The affected days and the run's facts each feed several steps, so they
@@ -146,30 +148,30 @@ def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: da
     stale = [r["event_date"] for r in emptied.collect()]
     if stale:
         clear_days(spark, facts_path, spec, stale)
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(runs_path)
+    spark.createDataFrame([(run_id, n_events)], RUN_SCHEMA).write.mode("append").parquet(runs_path)
 
 
-def finished_runs(spark: SparkSession, root: str) -> set[str]:
-    """Ids of the runs already applied under ``root`` (one row per run, so
-    the list is as long as the number of runs)."""
+def finished_runs(spark: SparkSession, root: str) -> dict[str, int]:
+    """Events covered by each run already applied under ``root`` (one row per
+    run, so the result is as long as the number of runs)."""
     runs_path = f"{root}/runs"
-    spark.createDataFrame([], "run_id string").write.mode("ignore").parquet(runs_path)
-    return {r["run_id"] for r in spark.read.parquet(runs_path).distinct().collect()}
+    spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(runs_path)
+    runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path).groupBy("run_id").agg(F.max("n_events").alias("n_events"))
+    return {r["run_id"]: r["n_events"] for r in runs.collect()}
 
 
 def incremental_cls_refresh(spark: SparkSession, events_path: str, root: str) -> DataFrame:
     """Deliver the log in daily runs (by UTC day of arrival) and apply each
-    pending run in order; finished runs are skipped, so a restart resumes
-    where the last run stopped.  Returns the fact table."""
+    pending run in order.  A run is skipped once it has covered all events of
+    its day, so a restart resumes where the last run stopped, and a day that
+    gains events after its run is applied again.  Returns the fact table."""
     events = scan_event_shards(spark, events_path)
-    days = [
-        r["d"] for r in events.select(F.to_date("server_received_at").alias("d")).distinct().orderBy("d").collect()
-        if r["d"] is not None
-    ]
+    received = events.groupBy(F.to_date("server_received_at").alias("d")).count().where("d is not null").orderBy("d")
+    days = [(r["d"], r["count"]) for r in received.collect()]
     done = finished_runs(spark, root)
-    for day in days:
+    for day, n_events in days:
         start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        if start.strftime("%Y%m%d%H%M%S") in done:
+        if done.get(start.strftime("%Y%m%d%H%M%S")) == n_events:
             continue
-        refresh_run(spark, events, root, start, start + timedelta(days=1))
+        refresh_run(spark, events, root, start, start + timedelta(days=1), n_events=n_events)
     return read_fact_days(spark, f"{root}/facts", CLS)

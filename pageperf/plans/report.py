@@ -56,7 +56,7 @@ def report_query(events: DataFrame, spec: MetricSpec, start: str | None = "20240
     report service would return it for the metric's request.
 
     Keeps events named exactly like the metric with stored days in
-    ``[start, end]`` (``YYYYMMDD``; ``end`` defaults to today), then totals
+    ``[start, end]`` (``YYYYMMDD``; no limit where ``None``), then totals
     each measure per distinct dimension tuple.  A missing dimension reads
     ``(not set)`` and a missing measure counts as 0, so repeated reports with
     equal dimensions are added together.  The acquisition medium stands in
@@ -66,8 +66,8 @@ def report_query(events: DataFrame, spec: MetricSpec, start: str | None = "20240
     rows = events.where(F.col("event_name") == F.lit(spec.name))
     if start is not None:
         rows = rows.where(F.col("event_date") >= F.lit(start))
-    last = F.date_format(F.current_date(), "yyyyMMdd") if end is None else F.lit(end)
-    rows = rows.where(F.col("event_date") <= last)
+    if end is not None:
+        rows = rows.where(F.col("event_date") <= F.lit(end))
     context = {
         "device_category": F.col("device.category"),
         "first_user_default_channel_group": F.col("traffic_source.medium"),
@@ -110,8 +110,9 @@ def type_report(
     """Parse a flat report; return ``(typed, quarantine)``.
 
     ``typed`` holds the metric's lines with ``event_date`` as a date and the
-    measures as doubles, restricted to ``[start, end]`` (``end`` defaults to
-    today).  Lines whose date is not a calendar date or whose measure is not
+    measures as doubles, restricted to ``[start, end]``.  Without ``end`` every
+    later day counts: days are in the property's time zone, which can be ahead
+    of the session's.  Lines whose date is not a calendar date or whose measure is not
     a finite decimal number go to ``quarantine`` with the failing columns.
     """
     lines = report.where(F.col("event_name") == F.lit(spec.name))
@@ -130,8 +131,8 @@ def type_report(
     ])
     if start is not None:
         parsed = parsed.where(F.col("event_date") >= F.lit(start).cast("date"))
-    last = F.current_date() if end is None else (end if isinstance(end, Column) else F.lit(end).cast("date"))
-    parsed = parsed.where(F.col("event_date") <= last)
+    if end is not None:
+        parsed = parsed.where(F.col("event_date") <= (end if isinstance(end, Column) else F.lit(end).cast("date")))
     return parsed, quarantine
 
 
@@ -188,12 +189,14 @@ def all_report_facts(reports: dict[str, DataFrame], p: float = 0.9) -> DataFrame
 
 
 def write_report_facts(spark: SparkSession, report: DataFrame, spec: MetricSpec, target: str,
-                       quarantine_target: str, p: float = 0.9) -> DataFrame:
-    """Create the target if missing, replace it in full, and keep the
-    quarantine beside it.  Returns the table as written."""
+                       quarantine_target: str, p: float = 0.9, start: str | None = REPORT_START,
+                       end: str | None = None) -> DataFrame:
+    """Create the target if missing, replace it in full with the facts of the
+    lines in ``[start, end]``, and keep the quarantine beside it.  Returns the
+    table as written."""
     schema = report_fact_schema(spec)
     create_if_missing(spark, target, schema)
-    typed, quarantine = type_report(report, spec)
+    typed, quarantine = type_report(report, spec, start, end)
     facts = conform_schema(rename_report_columns(trimmed_lines(typed, spec, p)), schema)
     replace_table(quarantine, quarantine_target)
     replace_table(facts, target)

@@ -1,39 +1,49 @@
 """Ingesting the event log into a raw table, exact repeats stored once.
 
-Repeats of a row arrive within minutes of each other, so deduplication keeps
-state only for a watermark window on ``server_received_at``: Spark drops the
-state of older rows, and memory stays bounded however long the job runs.
-The file sink and the checkpoint together write every batch exactly once,
-also across restarts.
+Repeats are equal in every column, so also in day and arrival time.  A batch
+is therefore compared with the stored rows of its days and arrival times
+alone, however late or out of order its files come; no row is dropped for
+being late.  Each batch has partitions of its own, which a replay after a
+failure writes again, so every row is stored once across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pageperf.sinks.tables import read_table
+from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions
 from pageperf.specs import EVENT_SCHEMA
-from pageperf.streaming.source import read_event_stream, state_root
+from pageperf.streaming.source import read_event_stream, run_batches, state_root
 
+BATCH = "ingest_batch"
+STORED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
 
-def deduplicated(stream: DataFrame, repeat_window: str = "1 hour") -> DataFrame:
-    """Drop exact repeats (equal in every column) that arrive within ``repeat_window``."""
-    return stream.withWatermark("server_received_at", repeat_window).dropDuplicatesWithinWatermark()
 
+def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``stored`` lacks."""
+    columns = batch.columns
+    same = F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256)
+    first, last = batch.agg(F.min("server_received_at"), F.max("server_received_at")).first()
+    if first is not None:
+        stored = stored.where(F.col("server_received_at").between(F.lit(first), F.lit(last)))
+    keys = ["event_date", "server_received_at", "_same"]
+    seen = stored.withColumn("_same", same).select(*keys)
+    return batch.withColumn("_same", same).dropDuplicates(keys).join(seen, keys, "left_anti").select(*columns)
 
-def run(spark: SparkSession, events_path: str, root: str, repeat_window: str = "1 hour") -> DataFrame:
+
+def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:
     """Append every newly arrived distinct event to a raw table partitioned by
     ``event_date``; returns the table."""
     base = state_root(root, events_path)
     table = f"{base}/events"
-    query = (
-        deduplicated(read_event_stream(spark, events_path), repeat_window)
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .partitionBy("event_date")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_table(spark, table, EVENT_SCHEMA)
+    create_if_missing(spark, table, STORED_SCHEMA, partition_by=["event_date", BATCH])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored = read_table(batch.sparkSession, table, STORED_SCHEMA).where(F.col(BATCH) < batch_id)
+        rows = new_rows(batch, stored.drop(BATCH)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        replace_partitions(rows, table, ["event_date", BATCH])
+
+    run_batches(read_event_stream(spark, events_path), f"{base}/_checkpoint", store)
+    return read_table(spark, table, STORED_SCHEMA).drop(BATCH)

@@ -1,16 +1,14 @@
 """Activity sessions of INP reports per browser.
 
-The stream is cleaned as the batch jobs clean the log -- intraday copies of
-days that have a daily shard are dropped (a stream-static anti join against
-the days with a daily shard) and exact repeats are removed within a
-watermark -- and its valid INP reports are appended, exactly once, to a
-staged table partitioned by day.  Sessions are then assembled from the
-staged reports with ``session_window``: per browser, reports ordered by time
-form one session until a gap of more than 30 minutes.
+Events are ingested into a raw table, exact repeats stored once however late
+they come.  Sessions are assembled from all stored events: copies in intraday
+shards count only for days whose daily shard hasn't arrived, so a daily shard
+that comes in a later run replaces them.  Per browser, reports ordered by
+time form one session until a gap of more than 30 minutes.
 
 Streaming session windows emit a session only once the watermark has passed
 its end, so sessions still open when the input stops would be missing; the
-staged table plus a batch assembly gives the complete set at any time.
+raw table plus a batch assembly gives the complete set at any time.
 """
 
 from __future__ import annotations
@@ -19,27 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageperf.plans.flatten import flatten_events
-from pageperf.sources.events import intraday_day, scan_event_shards
-from pageperf.streaming.ingest import deduplicated
-from pageperf.streaming.source import read_event_stream, state_root
+from pageperf.sources.events import resolve_intraday_shards
+from pageperf.streaming import ingest
 
 RESULT_COLUMNS = ("user_pseudo_id", "session_start", "last_event", "reports", "worst_inp", "ids")
-STAGED_COLUMNS = ("event_date", "event_timestamp", "user_pseudo_id", "metric_id", "metric_value")
+REPORT_COLUMNS = ("event_date", "event_timestamp", "user_pseudo_id", "metric_id", "metric_value")
 
 
-def days_with_daily_shard(events: DataFrame) -> DataFrame:
-    """The days for which a daily shard exists (one row per calendar day)."""
-    return (
-        events.where(F.col("table_suffix").rlike(r"^[0-9]{8}$"))
-        .select(F.col("table_suffix").alias("_daily_day")).distinct()
-    )
-
-
-def clean_inp_reports(stream: DataFrame, daily_days: DataFrame, repeat_window: str = "1 hour") -> DataFrame:
-    """Valid INP reports of browsers with an id, from a resolved, de-duplicated stream."""
-    resolved = stream.join(F.broadcast(daily_days), intraday_day() == F.col("_daily_day"), "left_anti")
-    clean = deduplicated(resolved.drop("_daily_day"), repeat_window)
-    inp = flatten_events(clean.where(F.col("event_name") == "INP"), STAGED_COLUMNS)
+def inp_reports(events: DataFrame) -> DataFrame:
+    """Valid INP reports of browsers with an id."""
+    inp = flatten_events(events.where(F.col("event_name") == "INP"), REPORT_COLUMNS)
     return inp.where(
         F.col("metric_id").isNotNull() & F.col("metric_value").isNotNull() & F.col("user_pseudo_id").isNotNull()
     )
@@ -61,18 +48,6 @@ def assemble_sessions(reports: DataFrame, gap: str = "30 minutes", divisor: int
 
 
 def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:
-    """Stage every newly arrived INP report; return the sessions of all staged reports."""
-    base = state_root(root, events_path)
-    staged = f"{base}/inp_reports"
-    daily_days = days_with_daily_shard(scan_event_shards(spark, events_path))
-    query = (
-        clean_inp_reports(read_event_stream(spark, events_path), daily_days)
-        .writeStream.format("parquet")
-        .option("path", staged)
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .partitionBy("event_date")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return assemble_sessions(spark.read.parquet(staged))
+    """Ingest every newly arrived event; return the sessions of all events so far."""
+    events = ingest.run(spark, events_path, root)
+    return assemble_sessions(inp_reports(resolve_intraday_shards(events)))
