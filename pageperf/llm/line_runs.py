@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -65,14 +66,14 @@ def fingerprints(lines: list[bytes], words: list[int], min_words: int) -> list[t
     return out
 
 
-def extended(lines: list[int], other: list[int], position: int, source: int) -> tuple[int, int]:
+def extended(lines: np.ndarray, other: np.ndarray, position: int, source: int) -> tuple[int, int]:
     """First and last line of the longest equal run around two equal lines."""
-    before = after = 0
-    while position > before and source > before and lines[position - before - 1] == other[source - before - 1]:
-        before += 1
-    while position + after + 1 < len(lines) and source + after + 1 < len(other) and lines[position + after + 1] == other[source + after + 1]:
-        after += 1
-    return position - before, position + after
+    after = min(len(lines) - position, len(other) - source)
+    differs = np.flatnonzero(lines[position:position + after] != other[source:source + after])
+    last = position + (int(differs[0]) if len(differs) else after) - 1
+    before = min(position, source)
+    differs = np.flatnonzero(lines[position - before:position] != other[source - before:source])
+    return position - before + (int(differs[-1]) + 1 if len(differs) else 0), last
 
 
 def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_words: int = 50) -> DataFrame:
@@ -103,17 +104,17 @@ def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_word
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, starts, ends = [], [], []
-            for i, match in enumerate(batch.select(["pairs", "other", "hashes", "starts", "ends"]).to_pylist()):
-                done = set()
-                for pair in sorted((p["position"], p["source"]) for p in match["pairs"]):
-                    if (pair[0] - pair[1], pair[0]) in done:
+            for i in range(batch.num_rows):
+                lines, other, begins, stops = (batch.column(c)[i].values.to_numpy() for c in ("hashes", "other", "starts", "ends"))
+                reached: dict[int, int] = {}  # last line of the runs found so far, by how far doc and source are apart
+                for position, source in sorted((p["position"], p["source"]) for p in batch.column("pairs")[i].as_py()):
+                    if position <= reached.get(position - source, -1):
                         continue
-                    begin, last = extended(match["hashes"], match["other"], *pair)
-                    done.update((pair[0] - pair[1], line) for line in range(begin, last + 1))
-                    for line in range(begin, last + 1):
-                        row.append(i)
-                        starts.append(match["starts"][line])
-                        ends.append(match["ends"][line])
+                    first, last = extended(lines, other, position, source)
+                    reached[position - source] = last
+                    row.append(i)
+                    starts.append(begins[first])
+                    ends.append(stops[last])
             taken = batch.take(pa.array(row, pa.int32()))
             spans = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["start", "end"])
             yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), spans], [id_column, VERSION, "span"])
