@@ -42,8 +42,9 @@ def fingerprints(texts: DataFrame, keys: list[str], known: DataFrame) -> DataFra
     lexicon is hashed by all its terms; NULL counts as empty.  Rows that agree
     in ``keys`` and text give one row.
     """
+    # There is always a term; the outer explode saves a filter that would split the text once more.
     listed = texts.select(*keys, terms(F.col("text")).alias("terms"))
-    listed = listed.withColumn("all", F.xxhash64(F.sort_array("terms"))).select(*keys, "all", F.explode("terms").alias("term"))
+    listed = listed.withColumn("all", F.xxhash64(F.sort_array("terms"))).select(*keys, "all", F.explode_outer("terms").alias("term"))
     empty = texts.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"))
     hashed = listed.withColumn("term", F.xxhash64("term")).join(F.broadcast(known.union(empty).distinct()), "term")
     member = F.when(F.col("term") != F.xxhash64(F.lit("")), F.col("term"))
