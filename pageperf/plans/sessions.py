@@ -45,7 +45,7 @@ def inp_sessions(reports: DataFrame, gap: str = "30 minutes", divisor: int = 100
 
 def inp_session_rating_distribution(events: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per day (of a session's first report) and device: sessions by the
-    rating of their worst interaction, and their share of the day's sessions."""
+    rating of their worst interaction, and their share of that day's sessions on that device."""
     sessions = inp_sessions(inp_session_reports(events)).withColumn("event_name", F.lit("INP"))
     rated = rate_against(sessions, bounds, "worst_inp")
     counts = rated.groupBy("event_date", "device", "rating").agg(F.count(F.lit(1)).alias("sessions"))

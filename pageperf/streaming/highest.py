@@ -60,5 +60,8 @@ def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(batch_winners(batch).withColumn("batch_id", F.lit(batch_id)), changes_path, ["batch_id"])
 
-    run_batches(read_event_stream(spark, events_path), f"{base}/_checkpoint", handle)
-    return merge_changes(spark.read.parquet(changes_path).drop("batch_id"))
+    events = read_event_stream(spark, events_path)
+    run_batches(events, f"{base}/_checkpoint", handle)
+    # Batches without metric events write no files that would tell the columns.
+    schema = batch_winners(spark.createDataFrame([], events.schema)).schema
+    return merge_changes(spark.read.schema(schema).parquet(changes_path))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pageperf.functions.scalars import EXACT_SCALE
 from pageperf.plans.flatten import flatten_metric_events
@@ -61,4 +62,6 @@ def run(spark: SparkSession, events_path: str, root: str, allowed_lateness: str
 
     totals = hourly_totals(read_event_stream(spark, events_path), allowed_lateness)
     run_batches(totals, f"{base}/_checkpoint", handle, output_mode="update")
-    return latest_totals(spark.read.parquet(changes_path))
+    # Batches without metric events write no files that would tell the columns.
+    schema = StructType([*totals.schema.fields, StructField("batch_id", LongType())])
+    return latest_totals(spark.read.schema(schema).parquet(changes_path))

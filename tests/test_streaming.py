@@ -73,3 +73,11 @@ def test_sessions_split_on_thirty_idle_minutes(spark):
     df = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp timestamp, metric_id string, metric_value double")
     got = sorted((r["user_pseudo_id"], r["reports"], r["ids"], r["worst_inp"]) for r in sessions.assemble_sessions(df).collect())
     assert got == [("u1", 1, 1, 0.07), ("u1", 3, 2, 0.3), ("u2", 1, 1, 0.01)]
+
+
+@pytest.mark.parametrize("job", [highest, hourly])
+def test_log_without_metric_events_gives_an_empty_table(spark, small, scratch, job):
+    folder = f"{scratch}/no_metrics_{job.__name__}"
+    log = scan_event_shards(spark, f"{small}/vitals_events.parquet")
+    log.where("event_name not in ('LCP', 'INP', 'CLS')").limit(20).write.parquet(folder)
+    assert job.run(spark, folder, f"{folder}_state").count() == 0
