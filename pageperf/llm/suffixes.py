@@ -1,9 +1,9 @@
 """Removal of byte strings that repeat across texts, by sorted suffixes.
 
 A sample of each text's byte sequences tells which stretches can repeat in
-another text.  Those stretches are brought together by what they share, their
-suffixes are sorted, and neighbours with a long enough common prefix are
-repeats.
+another text.  Those stretches are brought together where the text with the
+smallest id has them, neighbouring ones as one run.  The suffixes of the runs
+are sorted, and neighbours with a long enough common prefix are repeats.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageperf.llm.spans import VERSION, merged, same_row, versioned
-from pageperf.llm.text import gram_hashes, slices, utf8_view
+from pageperf.llm.spans import VERSION, merged, versioned
+from pageperf.llm.text import gram_hashes, mix, slices, utf8_view
 
-GRAM = 24
-STRETCH_BYTES = 4 << 20
+GRAM = 20
+BLOCK_BYTES = 4096
+RUN_BYTES = 4 << 20
 BETWEEN = b"\xff"  # not part of any UTF-8 text
 
 
@@ -98,65 +99,113 @@ def repeats(data: np.ndarray, owner: np.ndarray, inside: np.ndarray, length: int
     return out
 
 
-def stretches(documents: DataFrame, length: int) -> DataFrame:
-    """Every stretch of each text in which all strings of ``length`` bytes share their smallest sampled sequence (``anchor``)."""
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Stretches of texts in which all strings of ``length`` bytes share their smallest sampled sequence.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = length - GRAM + 1
+    Returns the text, the hash of that sequence (``anchor``), the place of the
+    first string and the number of strings of each stretch, in text order.
+    """
+    span = length - GRAM + 1
+    least, width = gram_hashes(data, GRAM), 1
+    n = len(data) - length + 1
+    if n <= 0:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
+    while 2 * width <= span:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = np.minimum(least[:n], least[span - width:span - width + n])
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    whole = row[:n] == row[length - 1:]
+    change = np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:n] != row[:n - 1]) | (whole[1:] != whole[:-1])])
+    begin = np.flatnonzero(change)
+    size = np.diff(np.append(begin, n))
+    begin, size = begin[whole[begin]], size[whole[begin]]
+    return row[begin], least[begin].view(np.int64), begin - offsets[row[begin]], size
+
+
+def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """Anchors that several texts have, listed by text (``wanted``).
+
+    ``place`` tells where an anchor stands first: a block of the text with the
+    smallest id.  It is the same in every text that has the anchor.
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            data, offsets = utf8_view(part.column("text"))
-            least, width = gram_hashes(data, GRAM), 1
-            n = len(data) - length + 1
-            if n <= 0:
+            row, anchor, begin, _ = stretches(*utf8_view(part.column("text")), length)
+            order = np.lexsort([begin, anchor, row])
+            again = (row[order][1:] == row[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
+            kept = np.sort(order[np.concatenate([[True], ~again])]) if len(order) else order
+            taken = part.select(["doc_id", VERSION]).take(pa.array(row[kept]))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[kept]), *taken.columns, pa.array(begin[kept] // BLOCK_BYTES)], ["anchor", "doc_id", VERSION, "block"])
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = np.zeros((4, 0), np.int64)  # the first row of the anchor that the last batch ended with
+        told = False
+        for batch in batches:
+            rows = np.concatenate([head, [column.to_numpy() for column in batch.columns]], axis=1)
+            if not rows.shape[1]:
                 continue
-            while 2 * width <= span:
-                least = np.minimum(least[:-width], least[width:])
-                width *= 2
-            least = np.minimum(least[:n], least[span - width:span - width + n])
-            row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            whole = row[:n] == row[length - 1:]
-            change = np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:n] != row[:n - 1]) | (whole[1:] != whole[:-1])])
-            begin = np.flatnonzero(change)
-            size = np.diff(np.append(begin, n))
-            begin, size = begin[whole[begin]], size[whole[begin]]
-            taken = part.select([0, 1]).take(pa.array(row[begin]))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(least[begin].view(np.int64)), pa.array((begin - offsets[row[begin]]).astype(np.int32)), pa.array(size.astype(np.int32))],
-                                             ["doc_id", VERSION, "anchor", "begin", "size"])
-
-    return documents.select("doc_id", VERSION, "text").mapInArrow(run, f"doc_id long, {VERSION} long, anchor long, begin int, size int")
-
-
-def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """Byte spans (``span``) of each text that a text with a smaller id has too."""
-    found = stretches(documents, length)
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    wanted = found.join(shared, "anchor").groupBy("doc_id", VERSION).agg(F.collect_set(F.struct("anchor", "begin", "size")).alias("wanted"))
-    texts = documents.select("doc_id", VERSION, "text")
-    rows = texts.join(wanted, same_row(texts, wanted)).select(texts["doc_id"], texts[VERSION], "text", "wanted")
+            anchor, doc_id, version, block = rows
+            starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            sizes = np.diff(np.append(starts, len(anchor)))
+            place = np.repeat(mix(mix(doc_id[starts].view(np.uint64)) + block[starts].view(np.uint64)).view(np.int64), sizes)
+            several = np.repeat(sizes > 1, sizes)
+            several[0] &= not (told and head.shape[1])
+            told = bool(sizes[-1] > 1 or (told and head.shape[1] and len(starts) == 1))
+            head = rows[:, starts[-1]:starts[-1] + 1]
+            yield pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (doc_id, version, anchor, place)], ["doc_id", VERSION, "anchor", "place"])
+
+    sampled = texts.where("doc_id is not null").mapInArrow(sample, f"anchor long, doc_id long, {VERSION} long, block long")
+    ordered = sampled.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "block")
+    return ordered.mapInArrow(share, f"doc_id long, {VERSION} long, anchor long, place long").groupBy("doc_id", VERSION).agg(
+        F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+
+
+def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Byte spans (``span``) of each text that a text with a smaller id has too.
+    ``texts`` are the ``documents``, partitioned by id and version."""
+    rows = texts.join(shared_anchors(documents, length), ["doc_id", VERSION], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", STRETCH_BYTES // 4):
+        """Neighbouring stretches with the same place go there as one run."""
+        for part in slices(batches, "text"):
+            part = part.filter(part.column("wanted").is_valid())
             data, offsets = utf8_view(part.column("text"))
             raw, lists = data.tobytes(), part.column("wanted")
-            row = np.repeat(np.arange(part.num_rows), np.diff(lists.offsets.to_numpy()))
-            anchor, begin, size = (x.to_numpy() for x in lists.flatten().flatten())
-            start = offsets[row] + begin
-            texts = [raw[a:b] for a, b in zip(start.tolist(), (start + size + length - 1).tolist())]
-            taken = part.select([0, 1]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(anchor), pa.array(begin), pa.array(texts, pa.binary())], ["doc_id", VERSION, "anchor", "begin", "bytes"])
-
-    together = rows.mapInArrow(cut, f"doc_id long, {VERSION} long, anchor long, begin int, bytes binary")
-    together = together.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+            row, anchor, begin, size = stretches(data, offsets, length)
+            if not len(row):
+                continue
+            wanted, place = (x.to_numpy() for x in lists.flatten().flatten())
+            names = np.unique(wanted)
+            code = np.repeat(np.arange(part.num_rows), np.diff(lists.offsets.to_numpy())) * len(names) + np.searchsorted(names, wanted)
+            order = np.argsort(code)
+            named = np.minimum(np.searchsorted(names, anchor), len(names) - 1)
+            at = order[np.minimum(np.searchsorted(code[order], row * len(names) + named), len(code) - 1)]
+            found = (names[named] == anchor) & (code[at] == row * len(names) + named)
+            row, begin, size, place = row[found], begin[found], size[found], place[at[found]]
+            joined = (row[1:] == row[:-1]) & (place[1:] == place[:-1]) & (begin[:-1] + size[:-1] == begin[1:])
+            first = np.flatnonzero(np.concatenate([[True], ~joined]))
+            last = np.append(first[1:], len(row)) - 1
+            start, end = offsets[row[first]] + begin[first], offsets[row[first]] + begin[last] + size[last] + length - 1
+            runs = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+            taken = part.select(["doc_id", VERSION]).take(pa.array(row[first]))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(place[first]), pa.array(begin[first].astype(np.int32)), pa.array(runs, pa.binary())],
+                                             ["doc_id", VERSION, "place", "begin", "bytes"])
+
+    together = rows.mapInArrow(cut, f"doc_id long, {VERSION} long, place long, begin int, bytes binary")
+    together = together.repartition("place").sortWithinPartitions("place", "doc_id")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []  # stretches that later ones of the same anchor may repeat
+        held: list[tuple] = []  # runs that later ones of the same place may repeat
         fresh: list[tuple] = []
         total = 0
         for batch in batches:
             for item in zip(*(column.to_pylist() for column in batch.columns)):
                 fresh.append(item)
                 total += len(item[4])
-                if total >= STRETCH_BYTES:
+                if total >= RUN_BYTES:
                     spans, new = _judged(held + fresh, len(held), length)
                     yield spans
                     held = [x for x in held + new if x[2] == item[2]]
@@ -168,7 +217,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
 
 
 def _judged(items: list[tuple], known: int, length: int) -> tuple[pa.RecordBatch, list[tuple]]:
-    """Spans of the items after the first ``known`` that repeat, and those items that hold anything new."""
+    """Spans of the items after the first ``known`` that repeat, and their parts that hold anything new."""
     data = np.frombuffer(BETWEEN.join(item[4] for item in items) + BETWEEN, np.uint8)
     sizes = np.array([len(item[4]) + 1 for item in items])
     item = np.repeat(np.arange(len(items)), sizes)
@@ -185,8 +234,13 @@ def _judged(items: list[tuple], known: int, length: int) -> tuple[pa.RecordBatch
     of = item[at[first]].tolist()
     spans = pa.StructArray.from_arrays([pa.array(span_start, pa.int32()), pa.array(span_end, pa.int32())], ["start", "end"])
     batch = pa.RecordBatch.from_arrays([pa.array([items[i][0] for i in of], pa.int64()), pa.array([items[i][1] for i in of], pa.int64()), spans], ["doc_id", VERSION, "span"])
-    new = np.unique(item[inside & ~again & (item >= known)])
-    return batch, [items[i] for i in new.tolist()]
+    at = np.flatnonzero(inside & ~again & (item >= known))
+    edge = np.flatnonzero((np.diff(at) > 1) | (np.diff(item[at]) > 0))
+    new = []
+    for first, last in zip(at[np.append(0, edge + 1)].tolist(), at[np.append(edge, -1)].tolist()) if len(at) else ():
+        doc_id, version, place_id, start, text = items[item[first]]
+        new.append((doc_id, version, place_id, start + int(place[first]), text[place[first]:place[last] + length]))
+    return batch, new
 
 
 def drop_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -195,12 +249,13 @@ def drop_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     Texts count as UTF-8 bytes, NULL as empty; matches never cross texts and
     are judged on the input.  Returns ``doc_id``, ``n_bytes``, ``kept`` (the
     remaining bytes) and ``removed`` (byte spans).  Rows that share an id
-    don't take from each other.  ``length`` is at least 31.
+    don't take from each other, and rows without one stay whole.  ``length``
+    is at least 27.
     """
     documents = versioned(documents.select("doc_id", "text"))
-    spans = repeated_spans(documents, length).groupBy("doc_id", VERSION).agg(F.collect_set("span").alias("removed"))
-    texts = documents.select("doc_id", VERSION, "text")
-    joined = texts.join(spans, same_row(texts, spans), "left").select(texts["doc_id"], "text", "removed")
+    texts = documents.repartition("doc_id", VERSION)  # shuffled once for both joins
+    spans = repeated_spans(documents, texts, length).groupBy("doc_id", VERSION).agg(F.collect_set("span").alias("removed"))
+    joined = texts.join(spans, ["doc_id", VERSION], "left").select("doc_id", "text", "removed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
