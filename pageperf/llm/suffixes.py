@@ -20,16 +20,15 @@ from pageperf.llm.text import gram_hashes, mix, slices, utf8_view
 
 GRAM = 20
 BLOCK_BYTES = 4096
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 BETWEEN = b"\xff"  # not part of any UTF-8 text
 
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number; 64 more zero bytes follow the end."""
-    padded = np.concatenate([data, np.zeros(72, np.uint8)]).astype(np.uint64)
-    out = np.zeros(len(data) + 64, np.uint64)
-    for k in range(8):
-        out = (out << np.uint64(8)) | padded[k:k + len(out)]
+    out = np.concatenate([data, np.zeros(71, np.uint8)]).astype(np.uint64)
+    for width in (1, 2, 4):
+        out = (out[:-width] << np.uint64(8 * width)) | out[width:]
     return out
 
 
@@ -47,17 +46,22 @@ def sorted_suffixes(data: np.ndarray, words: np.ndarray, depth: int) -> np.ndarr
     smaller = after[turn] > data[turn]
 
     order = np.flatnonzero(smaller)
-    order = order[np.argsort(words[order], kind="stable")]
+    order = order[np.argsort(words[order])]
     new = np.concatenate([[True], words[order[1:]] != words[order[:-1]]]) if len(order) else np.zeros(0, bool)
     for k in range(8, depth, 8):
         group = np.cumsum(new)
         tied = np.flatnonzero(~new | np.concatenate([~new[1:], [False]])) if len(new) else new
         if not len(tied):
             break
-        part = order[tied]
-        part = part[np.lexsort([words[part + k], group[tied]])]
-        order[tied] = part
-        new[1:] |= words[order[1:] + k] != words[order[:-1] + k]
+        part, group = order[tied], group[tied]
+        following = words[part + k]
+        differs = np.flatnonzero((group[1:] == group[:-1]) & (following[1:] != following[:-1]))
+        mixed = np.zeros(group[-1] + 1, bool)  # groups that go on alike keep their order
+        mixed[group[differs]] = True
+        at = np.flatnonzero(mixed[group])
+        sorted_at = at[np.lexsort([following[at], group[at]])]
+        order[tied[at]], following[at] = part[sorted_at], following[sorted_at]
+        new[tied[1:]] |= following[1:] != following[:-1]
 
     first = np.searchsorted(data[order], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -90,7 +94,8 @@ def repeats(data: np.ndarray, owner: np.ndarray, inside: np.ndarray, length: int
     order = order[inside[order]]
     same = np.ones(max(len(order) - 1, 0), bool)
     for k in [*range(0, length - 7, 8), length - 8]:  # common prefixes of neighbours
-        same &= words[order[1:] + k] == words[order[:-1] + k]
+        following = words[order + k]
+        same &= following[1:] == following[:-1]
     out = np.zeros(len(data), bool)
     if len(order):
         starts = np.flatnonzero(np.concatenate([[True], ~same]))
@@ -134,7 +139,7 @@ def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             row, anchor, begin, _ = stretches(*utf8_view(part.column("text")), length)
-            order = np.lexsort([begin, anchor, row])
+            order = np.lexsort([anchor, row])
             again = (row[order][1:] == row[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
             kept = np.sort(order[np.concatenate([[True], ~again])]) if len(order) else order
             taken = part.select(["doc_id", VERSION]).take(pa.array(row[kept]))
@@ -200,16 +205,16 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataF
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # runs that later ones of the same place may repeat
         fresh: list[tuple] = []
-        total = 0
+        total = known = 0
         for batch in batches:
             for item in zip(*(column.to_pylist() for column in batch.columns)):
                 fresh.append(item)
                 total += len(item[4])
-                if total >= RUN_BYTES:
+                if total >= max(RUN_BYTES, known):  # so that held runs are not sorted too often
                     spans, new = _judged(held + fresh, len(held), length)
                     yield spans
                     held = [x for x in held + new if x[2] == item[2]]
-                    fresh, total = [], 0
+                    fresh, total, known = [], 0, sum(len(x[4]) for x in held)
         if fresh:
             yield _judged(held + fresh, len(held), length)[0]
 
