@@ -21,6 +21,7 @@ from pageperf.llm.text import gram_hashes, mix, slices, utf8_view
 GRAM = 20
 BLOCK_BYTES = 4096
 RUN_BYTES = 1 << 20
+CACHE_BYTES = 1 << 18  # texts sampled at once, so that their hashes stay in the processor's cache
 BETWEEN = b"\xff"  # not part of any UTF-8 text
 
 
@@ -137,7 +138,7 @@ def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHE_BYTES):
             row, anchor, begin, _ = stretches(*utf8_view(part.column("text")), length)
             order = np.lexsort([anchor, row])
             again = (row[order][1:] == row[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
@@ -175,7 +176,7 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Neighbouring stretches with the same place go there as one run."""
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHE_BYTES):
             part = part.filter(part.column("wanted").is_valid())
             data, offsets = utf8_view(part.column("text"))
             raw, lists = data.tobytes(), part.column("wanted")
