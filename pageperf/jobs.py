@@ -120,6 +120,13 @@ def export_facts_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.write_export_facts(spark, events_of(spark, data_dir), targets, p=0.75)
 
 
+def export_facts_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three export fact tables from all reports but repeats of a value,
+    instead of each measurement's highest report."""
+    targets = {s.name: new_version(spark, f"export_{s.name.lower()}_facts_repeats_removed") for s in METRICS}
+    return ex.write_facts_without_repeats(spark, events_of(spark, data_dir), targets)
+
+
 def export_lcp_facts_top_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """LCP facts from each measurement's highest report only."""
     return ex.export_metric_facts(events_of(spark, data_dir), LCP, top_only=True)
@@ -350,6 +357,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                   new_version(spark, "dashboard"))
 
 
+def report_route_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard widget from the report route's facts, for sites too
+    large for the event export; one table per widget, returned together."""
+    root = new_version(spark, "report_route_dashboard")
+    facts = dash.report_facts_as_exported(rp.all_report_facts(reports_of(spark, data_dir)))
+    dash.refresh_dashboard(spark, facts, bounds_of(spark, data_dir), root)
+    return dash.read_widgets(spark, root)
+
+
 def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and average value per day and metric on both routes."""
     export = dash.dashboard_facts_from_export(_all_facts(spark, data_dir))

@@ -9,7 +9,7 @@ from pageperf.operators.percentiles import (
     quantile_offset,
 )
 from pageperf.operators.ranking import (
-    duplicate_ordinal,
+    first_of_repeats,
     highest_with_count,
     keep_highest,
     rank_by_value,
@@ -20,7 +20,7 @@ from pageperf.operators.trim import filter_within_threshold, join_threshold, tri
 __all__ = [
     "group_sum",
     "select_columns",
-    "duplicate_ordinal",
+    "first_of_repeats",
     "filter_within_threshold",
     "group_percentile",
     "highest_with_count",

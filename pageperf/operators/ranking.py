@@ -171,19 +171,13 @@ def highest_with_count(
     return agg.select(*id_cols, *[F.col("_w").getField(c).alias(c) for c in keep], count_col)
 
 
-def duplicate_ordinal(
-    df: DataFrame,
-    id_col: str,
-    value: str,
-    tie_order: Sequence[str] = (),
-    out: str = "duplicate_check",
-) -> DataFrame:
-    """Number rows sharing an id and a value; above 1 marks a repeat.
+def first_of_repeats(df: DataFrame, same: Sequence[str], rank_col: str) -> DataFrame:
+    """Of rows that agree in ``same`` (NULL equals NULL), the one with the lowest rank.
 
-    Values are compared as numbers, never through their text form.
+    Spark limits each group before the shuffle, so many repeats of one value stay cheap.
     """
-    w = Window.partitionBy(id_col, value).orderBy(*[F.asc_nulls_last(c) for c in tie_order])
-    return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    w = Window.partitionBy(*same).orderBy(rank_col)
+    return df.withColumn("_repeat", F.row_number().over(w)).where("_repeat = 1").drop("_repeat")
 
 
 def sort_descending(df: DataFrame, column: str) -> DataFrame:

@@ -60,6 +60,18 @@ def dashboard_facts_from_report(all_report_facts: DataFrame, divisor: int = 1000
     )
 
 
+def report_facts_as_exported(all_report_facts: DataFrame, divisor: int = 1000) -> DataFrame:
+    """Report-route fact rows with the columns and units of the export route's, all measures included."""
+    measures = ("metric_value", "element_render_delay", "element_time_to_first_byte", "largest_shift_time")
+    return all_report_facts.select(
+        F.col("date").alias("event_date"), "event_name", "metric_id",
+        F.lit(1).cast("bigint").alias("is_last_received_value"),
+        "element", "event_target", "largest_shift_target", "page_location_clean",
+        "browser", "device", "source_medium", F.lit(None).cast("string").alias("search_engine"),
+        *[scale_round(c, divisor).alias(c) for c in measures],
+    )
+
+
 def rate_facts(facts: DataFrame, bounds: DataFrame) -> DataFrame:
     """Every fact with its rating by its metric's bounds."""
     return rate_against(facts, bounds, "metric_value")
@@ -201,3 +213,23 @@ def refresh_dashboard(spark: SparkSession, all_facts: DataFrame, bounds: DataFra
         )
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+WIDGETS = (
+    "overview_period_average", "overview_rating_distribution", "daily_average", "rating_statistics",
+    "device_average", "daily_event_count", "page_element_table",
+)
+WIDGET_COLUMNS = (
+    "widget", "event_name", "period", "period_start", "event_date", "rating", "device", "page_location_clean",
+    "element", "events", "pages", "share", "avg_value", "avg_render_delay", "avg_ttfb", "avg_shift_time",
+)
+
+
+def read_widgets(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every widget's table that ``refresh_dashboard`` wrote under
+    ``root``; columns that a widget lacks are NULL."""
+    out = None
+    for name in WIDGETS:
+        part = read_table(spark, f"{root}/{name}").withColumn("widget", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(*WIDGET_COLUMNS)

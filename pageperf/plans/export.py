@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pageperf.functions.scalars import scale_round
 from pageperf.operators.percentiles import group_percentile
-from pageperf.operators.ranking import keep_highest, rank_by_value
+from pageperf.operators.ranking import first_of_repeats, keep_highest, rank_by_value
 from pageperf.operators.trim import trim_upper_tail
 from pageperf.plans.flatten import filter_date_range, filter_event_name, flatten_events
 from pageperf.session import stage
@@ -93,6 +93,7 @@ def export_facts(
     specs: Sequence[MetricSpec] = METRICS,
     *,
     top_only: bool | None = None,
+    repeats_removed: bool = False,
     method: str = "nearest",
     p: float = 0.9,
     date_range: tuple[str | None, str | None] | None = None,
@@ -103,7 +104,8 @@ def export_facts(
 
     ``top_only`` forces (True) or forbids (False) keeping only each
     measurement's highest report before the percentile; by default each
-    metric follows its spec.  ``method`` is the percentile method of
+    metric follows its spec.  ``repeats_removed`` keeps one report of each value
+    of a measurement instead, whatever the metric.  ``method`` is the percentile method of
     ``trim_upper_tail``.  ``date_range`` = (start, end), ``YYYYMMDD`` text,
     both inclusive, applied before ranking.  ``materialize`` writes the flat
     metric rows once to the checkpoint folder, so the nested log is read
@@ -116,8 +118,8 @@ def export_facts(
         # The flat rows are read by the hot-group sample, the ranking and the
         # trim's three consumers; staging them reads the nested log once.
         rows = stage(rows, "flat-metric-rows")
-    return facts_from_rows(rows, specs, top_only=top_only, method=method, p=p, scale=scale,
-                           materialize=False)
+    return facts_from_rows(rows, specs, top_only=top_only, repeats_removed=repeats_removed, method=method,
+                           p=p, scale=scale, materialize=False)
 
 
 def facts_from_rows(
@@ -125,6 +127,7 @@ def facts_from_rows(
     specs: Sequence[MetricSpec] = METRICS,
     *,
     top_only: bool | None = None,
+    repeats_removed: bool = False,
     method: str = "nearest",
     p: float = 0.9,
     scale: bool = True,
@@ -133,7 +136,7 @@ def facts_from_rows(
     """Rank, trim and scale flat metric rows (as ``metric_rows`` returns them)."""
     specs = list(specs)
     ties = combined_tie_order(specs)
-    top = [s.name for s in specs if (top_only if top_only is not None else not s.keep_all_ranks)]
+    top = [] if repeats_removed else [s.name for s in specs if (top_only if top_only is not None else not s.keep_all_ranks)]
     ids = ["event_name", "metric_id"]
     if len(top) == len(specs):
         ranked = keep_highest(rows, ids, "metric_value", ties, rank_col=RANK)
@@ -141,6 +144,8 @@ def facts_from_rows(
         ranked = rank_by_value(rows, ids, "metric_value", ties, rank_col=RANK)
         if top:
             ranked = ranked.where((F.col(RANK) == 1) | ~F.col("event_name").isin(top))
+    if repeats_removed:
+        ranked = first_of_repeats(ranked, [*ids, "metric_value"], RANK)
     kept = trim_upper_tail(ranked, THRESHOLD_KEYS, "metric_value", p, method, materialize=materialize)
     measures = _ordered_union([s.measures for s in specs])
     if scale:
@@ -200,6 +205,24 @@ def write_export_facts(spark: SparkSession, events: DataFrame, targets: dict[str
     return as_all_metrics(out)
 
 
+def write_facts_without_repeats(spark: SparkSession, events: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Build one fact table for each metric from reports with repeats removed, and replace each in full.
+
+    Reports of a measurement with the same value count once.  All metrics,
+    CLS too, keep the rank that a report had before.
+    """
+    facts = stage(export_facts(events, repeats_removed=True), "facts-without-repeats")
+    written = []
+    for spec in METRICS:
+        columns = [c for c in ALL_FACT_COLUMNS if c in spec.export_columns or c == RANK]
+        replace_table(facts.where(F.col("event_name") == spec.name).select(*columns), targets[spec.name])
+        written.append(read_table(spark, targets[spec.name]))
+    out = written[0]
+    for w in written[1:]:
+        out = out.unionByName(w, allowMissingColumns=True)
+    return out.select(*ALL_FACT_COLUMNS)
+
+
 def page_day_thresholds(events: DataFrame, method: str = "nearest", p: float = 0.9) -> DataFrame:
     """The export route's threshold table over every report of every metric:
     percentile ``p`` of ``metric_value`` per (day, metric, page), raw units.
