@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the runs of lines of 50 words or more that stand
+    """Documents without the passages of 50 words or more that stand
     earlier; those of which nothing is left go."""
     prepare(spark)
     cut = line_runs.drop_repeated_runs(docs)

@@ -64,8 +64,8 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines of 50 words or more that stand
-    earlier in the corpus; with the number of characters and spans removed
+    """Every document without the passages of 50 words or more that stand
+    earlier in the corpus, whole lines or parts of them; with the number of characters and spans removed
     and their offsets in the original text."""
     return _removal(line_runs.drop_repeated_runs(read_table(spark, data_dir, "documents")))
 

@@ -1,4 +1,8 @@
-"""Removal of repeated runs of lines, found by winnowing.
+"""Removal of repeated passages, found by winnowing.
+
+Lines are cut into pieces at sentence ends and after ten words at most, so a
+passage is also found inside longer lines: pieces are the same wherever it
+stands, from its first sentence end on.  From here on, "line" means a piece.
 
 Every window is the shortest run of lines from its first line on that holds
 ``min_words`` words.  The smallest line hash in a window is its fingerprint,
@@ -10,6 +14,7 @@ both directions, beyond what the windows cover.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,18 @@ from pageperf.llm.text import slices
 from pageperf.session import stage
 
 
+# Up to ten words, of which only the last may end a sentence.
+_PIECE = re.compile(r"(?:\S++(?<![.!?])\s++){0,9}\S++\s*+")
+
+
+def piece_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Offsets of the pieces of each line that isn't blank; together they cover the line."""
+    for start, end in line_spans(text):
+        for piece in _PIECE.finditer(text, start, end):
+            yield start, piece.end()
+            start = piece.end()
+
+
 def hashed_lines(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
     """The lines of each text in order (hashes and offsets), and its windows."""
 
@@ -30,7 +47,7 @@ def hashed_lines(documents: DataFrame, id_column: str, min_words: int) -> DataFr
         for part in slices(batches, "text"):
             columns: list[list] = [[], [], [], [], []]
             for text in part.column("text").to_pylist():
-                spans = list(line_spans(text or ""))
+                spans = list(piece_spans(text or ""))
                 units = [normalised(text[start:end]) for start, end in spans]
                 digests = [xxhash.xxh3_64_digest(unit) for unit in units]
                 windows = fingerprints(digests, [unit.count(" ") + 1 for unit in units], min_words)
@@ -77,12 +94,13 @@ def extended(lines: np.ndarray, other: np.ndarray, position: int, source: int) -
 
 
 def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_words: int = 50) -> DataFrame:
-    """Remove every run of lines of at least ``min_words`` words that stands earlier in the corpus.
+    """Remove runs of lines, or of pieces of them, of at least ``min_words`` words that stand earlier in the corpus.
 
     Earlier means a smaller ``id_column`` (NULL first), or further up in the
     same text; whether a run repeats is judged on the input.  Lines are compared
     without regard to letter case and white space, and blank lines don't
-    count.  Returns ``documents`` with ``text`` cut and ``removed``, the
+    count.  A passage inside longer lines goes if its whole pieces hold
+    ``min_words`` words.  Returns ``documents`` with ``text`` cut and ``removed``, the
     offsets of what went.  NULL and empty texts stay as they are, and rows
     that repeat a whole row keep what it keeps.
     """

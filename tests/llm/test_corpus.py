@@ -79,6 +79,15 @@ def test_repeated_runs_of_lines_go(documents, nothing):
     assert line_runs.drop_repeated_runs(nothing).count() == 0
 
 
+def test_repeated_passages_inside_long_lines_go(spark):
+    passage = f"{_text(30, 33)}. {_text(31, 47)}. "
+    texts = [(i, f"{_text(40 + i, 35)}. {passage}{_text(50 + i, 35)}") for i in range(2)]
+    got = {r.doc_id: r for r in line_runs.drop_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    at = texts[1][1].index(passage)
+    assert got[0].text == texts[0][1] and got[1].text == texts[1][1].replace(passage, "")
+    assert [tuple(span) for span in got[1].removed] == [(at, at + len(passage))]
+
+
 def test_repeated_bytes_go(documents, rows, nothing):
     got = {r.doc_id: bytes(r.kept) for r in suffixes.drop_repeated_bytes(documents).collect()}
     seen = set()
