@@ -1,9 +1,10 @@
 """Scores of texts under a class-based bigram language model.
 
 ``P(word | word before) = P(class | class before) * P(word | class)``.
-Exchange clustering assigns the most frequent words to classes: in turn,
-words move to the class in which their neighbours are likeliest.  All other
-words form one more class, and the end of a text another.
+Exchange clustering starts from the most frequent words: in turn, words move
+to the class in which their neighbours are likeliest.  Then every word of the
+training texts gets its class in the same way, from all of its neighbours.
+Words never seen form one more class, and the end of a text another.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,28 +119,126 @@ def exchange(beside: np.ndarray, core: np.ndarray, n_classes: int, sweeps: int =
     return label
 
 
-def class_steps(training: DataFrame, tokens: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class follows each; a text begins after its end."""
+SIDES = "token long, cells array<short>, n array<int>"
+
+
+def packed(tokens: np.ndarray, cells: np.ndarray, n: np.ndarray | None, width: int) -> pa.RecordBatch:
+    """One row for each token, with its different cells (under ``width``) and their counts."""
+    found, at = np.unique(tokens.view(np.int64), return_inverse=True)
+    keys, place = np.unique(at * width + cells, return_inverse=True)
+    sums = np.bincount(place, n, len(keys)).astype(np.int64)
+    bounds = pa.array(np.searchsorted(keys, np.arange(len(found) + 1) * width), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in ((keys % width).astype(np.int16), sums.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([pa.array(found), *lists], ["token", "cells", "n"])
+
+
+def beside_classes(training: DataFrame, tokens: np.ndarray, classes: np.ndarray, rest: DataFrame | None, k: int) -> DataFrame:
+    """How often each class stands before (cells under ``k``) and after each token of the training texts.
+
+    Classes of ``tokens`` are looked up in tasks, those of all others by a join
+    with ``rest``.  Neighbours without a class (-1, or no ``rest``) don't count.
+    """
     shared = training.sparkSession.sparkContext.broadcast((tokens, classes))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            found, offsets = tokens_of(part.column("text"))
+            at = places(found, shared.value[0])
+            label = np.where(at >= 0, shared.value[1][at] if len(shared.value[1]) else -1, -1)
+            left, right = before(label, offsets, k), np.append(label[1:], -1)
+            right[offsets[1:] - 1] = -1  # nothing stands after a text's end
+            cells = np.concatenate([left, np.where(right >= 0, right + k, -1)])
+            yield packed(np.concatenate([found, found])[cells >= 0], cells[cells >= 0], None, 2 * k)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found, offsets = tokens_of(part.column("text"))
-            label = labels(found, *shared.value, n_classes)
-            n = np.bincount(before(label, offsets, n_classes) * n_classes + label, minlength=n_classes**2)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n_classes**2)), pa.array(n)], ["cell", "n"])
+            at = np.flatnonzero(places(found, shared.value[0]) < 0)
+            left = pa.array(found[at - 1].view(np.int64), mask=np.isin(at, offsets[:-1]))
+            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), left, pa.array(found[at + 1].view(np.int64))], ["token", "left", "right"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label = batch["class"].to_numpy().astype(np.int64)
+            inside = batch["left"].is_valid().to_numpy(zero_copy_only=False)
+            words = np.concatenate([batch["left"].drop_null().to_numpy(), batch["right"].to_numpy()])
+            yield packed(words, np.concatenate([label[inside] + k, label]), None, 2 * k)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # rows of the last token, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            column = batch["token"].to_numpy()
+            cut = int(np.searchsorted(column, column[-1]))
+            if cut or (held and held[0]["token"][0].as_py() != column[0]):
+                yield sum_rows([*held, batch.slice(0, cut)], 2 * k)
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield sum_rows(held, 2 * k)
+
+    texts = training.select("text")
+    sides = texts.mapInArrow(known, SIDES)
+    if rest is not None:
+        pairs = texts.mapInArrow(rare, "token long, left long, right long")
+        sides = sides.union(pairs.join(rest.select("token", "class"), "token").select("left", "right", "class").mapInArrow(joined, SIDES))
+    return stage(sides.repartition("token").sortWithinPartitions("token").mapInArrow(summed, SIDES), "sides")
+
+
+def sum_rows(batches: list[pa.RecordBatch], width: int) -> pa.RecordBatch:
+    """``packed`` rows with those of the same token added up."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    tokens, cells, n = flat(table)
+    return packed(tokens, cells, n, width)
+
+
+def flat(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token, cell and count of every cell of ``packed`` rows."""
+    cells, n = pc.list_flatten(rows["cells"]), pc.list_flatten(rows["n"])
+    sizes = pc.list_value_length(rows["cells"]).to_numpy()
+    return np.repeat(rows["token"].to_numpy(), sizes), cells.to_numpy().astype(np.int64), n.to_numpy()
+
+
+def class_totals(sides: DataFrame, tokens: np.ndarray, classes: np.ndarray, rest: DataFrame | None, k: int) -> np.ndarray:
+    """Sums of ``sides`` over the tokens of each class (``k`` x twice ``k``)."""
+    shared = sides.sparkSession.sparkContext.broadcast((tokens, classes))
+    if rest is None:
+        sides = sides.withColumn("class", F.lit(-1))
+    else:
+        sides = sides.join(rest.select("token", "class"), "token", "left").withColumn("class", F.coalesce("class", F.lit(-1)))
 
-    rows = training.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    out = np.zeros(n_classes**2)
-    for cell, n in rows:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(2 * k * k)
+        for batch in batches:
+            found, cells, n = flat(batch)
+            at = places(found.view(np.uint64), shared.value[0])
+            own = np.repeat(batch["class"].to_numpy(), pc.list_value_length(batch["cells"]).to_numpy()).astype(np.int64)
+            label = np.where(at >= 0, shared.value[1][at] if len(shared.value[1]) else -1, own)
+            out += np.bincount((label * 2 * k + cells)[label >= 0], n[label >= 0], len(out))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out))), pa.array(out)], ["cell", "n"])
+
+    out = np.zeros(2 * k * k)
+    for cell, n in sides.mapInArrow(run, "cell long, n double").groupBy("cell").agg(F.sum("n")).collect():
         out[cell] = n
-    return out.reshape(n_classes, n_classes)
+    return out.reshape(k, 2 * k)
 
 
-def labels(found: np.ndarray, tokens: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Class of each token; the last class but one holds what ``tokens`` lacks."""
-    at = places(found, tokens)
-    return np.where(at >= 0, classes[at] if len(classes) else 0, n_classes - 2)
+def assigned(sides: DataFrame, totals: np.ndarray, k: int) -> DataFrame:
+    """``token`` and the ``class`` in which its neighbours are likeliest; ends keep theirs."""
+    smooth = totals[:k - 2] + 0.5
+    gain = np.log(smooth / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0, keepdims=True) * smooth.sum()).T
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, cells, n = flat(batch)
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["cells"]).to_numpy())
+            counts = np.bincount(row * 2 * k + cells, n, batch.num_rows * 2 * k).reshape(-1, 2 * k)
+            best = (counts @ gain).argmax(axis=1)
+            best[batch["token"].to_numpy().view(np.uint64) == END] = k - 1
+            yield pa.RecordBatch.from_arrays([batch["token"], pa.array(best.astype(np.int16))], ["token", "class"])
+
+    return sides.select("token", "cells", "n").mapInArrow(run, "token long, class short")
 
 
 def before(label: np.ndarray, offsets: np.ndarray, n_classes: int) -> np.ndarray:
@@ -148,17 +248,21 @@ def before(label: np.ndarray, offsets: np.ndarray, n_classes: int) -> np.ndarray
     return out
 
 
-def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, max_core: int = 512, min_share: float = 1e-6
-        ) -> tuple[ClassModel, DataFrame]:
-    """Learn from all texts of ``training``; returns the model and the counts of the tokens it leaves out.
+def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, max_core: int = 512, min_share: float = 1e-6,
+        sweeps: int = 2) -> tuple[ClassModel, DataFrame]:
+    """Learn from all texts of ``training``; returns the model and the counts and classes of the tokens it leaves out.
 
     The model holds tokens that make up ``min_share`` of all or more, so at
-    most ``1 / min_share``.  The ``max_clustered`` most frequent of them get
-    classes by what stands beside them among the ``max_core`` most frequent.
+    most ``1 / min_share``.  Clustering starts with the ``max_clustered`` most
+    frequent of them beside the ``max_core`` most frequent; each of the
+    ``sweeps`` that follow then gives every token its class, from the second on
+    by the classes of all tokens beside it.
     """
+    k = n_classes + 2
     counts = stage(token_counts(training), "tokens")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= max(1, min_share * n_tokens)).toArrow()
+    is_frequent = F.col("n") >= max(1, min_share * n_tokens)
+    frequent = counts.where(is_frequent).toArrow()
     tokens, n = frequent["token"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(tokens)
     tokens, n = tokens[order], n[order]
@@ -166,20 +270,24 @@ def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, m
     by_count = by_count[tokens[by_count] != END]
     clustered = np.sort(by_count[:max_clustered])
     core = np.sort(by_count[:max_core])
-    classes = np.full(len(tokens), n_classes)
+    classes = np.full(len(tokens), -1)
     if len(clustered):
         beside = neighbours(training, tokens[clustered], tokens[core])
         classes[clustered] = exchange(beside, np.searchsorted(clustered, core), n_classes)
-    classes[tokens == END] = n_classes + 1
-    steps = class_steps(training, tokens, classes, n_classes + 2)
-    in_class = np.bincount(classes, n, minlength=n_classes + 2)
-    rest = n_tokens - int(n.sum())
-    in_class[n_classes] += rest
-    rest_distinct = n_distinct - len(tokens)
-    # Words outside the clusters share the smoothing with words never seen.
-    in_class[n_classes] += SMOOTHING * (rest_distinct + int((classes == n_classes).sum()) + 1)
-    model = ClassModel(tokens, n, classes, steps, in_class, n_tokens, n_distinct)
-    return model, counts.where(F.col("n") < max(1, min_share * n_tokens))
+    classes[tokens == END] = k - 1
+    rest = None
+    for _ in range(sweeps):
+        sides = beside_classes(training, tokens, classes, rest, k)
+        found = assigned(sides, class_totals(sides, tokens, classes, rest, k), k)
+        labelled = stage(counts.join(found, "token", "left").withColumn("class", F.coalesce("class", F.lit(0).cast("short"))), "classes")
+        known = labelled.where(is_frequent).select("token", "class").toArrow()
+        classes[np.searchsorted(tokens, known["token"].to_numpy().view(np.uint64))] = known["class"].to_numpy()
+        rest = labelled.where(~is_frequent)
+    sides = beside_classes(training, tokens, classes, rest, k)
+    steps = class_totals(sides, tokens, classes, rest, k)[:, :k].T
+    in_class = steps.sum(axis=0)
+    in_class[k - 2] += SMOOTHING  # words never seen
+    return ClassModel(tokens, n, classes, steps, in_class, n_tokens, n_distinct), rest
 
 
 def score(documents: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame:
@@ -195,19 +303,14 @@ def score(documents: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        k = len(m.steps)
-        step = np.log10((m.steps + SMOOTHING) / (m.steps + SMOOTHING).sum(axis=1, keepdims=True))
-        smooth = np.where(m.classes == k - 2, SMOOTHING, 0)
-        emitted = np.log10((m.counts + smooth) / m.in_class[m.classes]) if len(m.tokens) else np.zeros(0)
+        emitted = np.log10(m.counts / m.in_class[m.classes]) if len(m.tokens) else np.zeros(0)
         plain = np.log10((m.counts + SMOOTHING) / m.base())
         for part in slices(batches, "text"):
             found, offsets = tokens_of(part.column("text"))
             at = places(found, m.tokens)
             known = at >= 0
-            label = labels(found, m.tokens, m.classes, k)
-            class_score = step[before(label, offsets, k), label]
-            class_score[known] += emitted[at[known]]
-            class_score[~known] -= np.log10(m.in_class[k - 2])
+            label, class_score = np.full(len(found), -1, np.int16), np.zeros(len(found))
+            label[known], class_score[known] = m.classes[at[known]], emitted[at[known]]
             base_score = np.full(len(found), -np.log10(m.base()))
             base_score[known] = plain[at[known]]
             first = offsets[:-1]
@@ -215,16 +318,36 @@ def score(documents: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame
             sums = [np.add.reduceat(x, first) for x in (known.astype(np.int64), base_score, class_score)] if len(first) else [[], [], []]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in part.schema.names if c != "text"), pa.array(np.diff(offsets)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(missing), pa.array(found[~known].view(np.int64)))],
-                [*(c for c in part.schema.names if c != "text"), "n_tokens", "n_known", "base_score", "score", "missing"])
+                 pa.ListArray.from_arrays(pa.array(missing), pa.array(found[~known].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(label))],
+                [*(c for c in part.schema.names if c != "text"), "n_tokens", "n_known", "base_score", "score", "missing", "labels"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        k = len(m.steps)
+        step = np.log10((m.steps + SMOOTHING) / (m.steps + SMOOTHING).sum(axis=1, keepdims=True))
+        for batch in batches:
+            label = pc.list_flatten(batch["labels"]).to_numpy().astype(np.int64)
+            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["labels"]).to_numpy())]).astype(np.int64)
+            others = pc.list_flatten(batch["others"])
+            n, own = (pc.struct_field(others, f).to_numpy(zero_copy_only=False) for f in ("n", "class"))
+            gap = label < 0
+            label[gap] = own
+            class_score = step[before(label, offsets, k), label]
+            class_score[gap] += np.log10(np.where(n > 0, n, SMOOTHING) / m.in_class[own])
+            sums = np.add.reduceat(class_score, offsets[:-1]) if batch.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(batch["score"].to_numpy() + sums)], [*batch.schema.names[:-3], "score"])
 
     others = named.drop("text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema)
-    scored = named.mapInArrow(run, f"{fields}, n_tokens long, n_known long, base_score double, score double, missing array<long>")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others.schema)
+    scored = named.mapInArrow(run, f"{fields}n_tokens long, n_known long, base_score double, score double, missing array<long>, labels array<short>")
     scored = stage(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    looked_up = scored.select("_row", F.explode("missing").alias("token")).join(rest, "token", "left")
-    more = looked_up.groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_more"))
-    extra = F.coalesce("_more", F.lit(0.0))
+    looked_up = scored.select("_row", F.posexplode("missing").alias("at", "token")).join(rest, "token", "left")
+    unseen = F.lit(len(model.steps) - 2).cast("short")
+    found = F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", unseen).alias("class"))
+    more = looked_up.groupBy("_row").agg(
+        F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_more"), F.array_sort(F.collect_list(found)).alias("others"))
     return scored.join(more, "_row", "left").select(
         *others.columns, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + extra).alias("base_score"), (F.col("score") + extra).alias("score"))
+        (F.col("base_score") + F.coalesce("_more", F.lit(0.0))).alias("base_score"), "score", "labels", "others").mapInArrow(
+            finish, f"{fields}n_tokens long, n_known long, base_score double, score double")

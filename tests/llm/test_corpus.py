@@ -165,6 +165,19 @@ def test_class_model_scores_by_counts_and_sums_to_one(spark, documents, nothing)
     assert class_model.score(documents, *class_model.fit(nothing)).count() == documents.count()
 
 
+def test_rare_words_get_classes_from_all_neighbours(spark):
+    rng = np.random.default_rng(8)
+    kinds = [[f"{kind}{i}" for i in range(60)] for kind in "abc"]  # made-up words: a before b before c
+    texts = [(i, " ".join(str(rng.choice(kinds[j % 3])) for j in range(30))) for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    model, rest = class_model.fit(table, n_classes=3, max_clustered=40, max_core=20, min_share=0.006)
+    assert rest.count() > 60 and model.n_distinct == len(model.tokens) + rest.count()
+    assert model.steps.sum() == model.n_tokens == 60 * 31
+    assert np.sort(model.steps[:3, :3].ravel())[-3:].sum() > 0.9 * model.steps[:3, :3].sum()
+    scores = class_model.score(table, model, rest).collect()
+    assert sum(r.score for r in scores) > sum(r.base_score for r in scores) + 60 * 10
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, x.tolist()) for i, x in enumerate(rng.normal(size=(60, 7)))]
