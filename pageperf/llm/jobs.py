@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pageperf
-from pageperf.llm import bpe, class_model, line_runs, mixing, nearest, repeated_units, similar, suffixes, toxicity
+from pageperf.llm import bpe, class_model, line_runs, mixing, nearest, packing, repeated_units, similar, suffixes, toxicity, whitening
 
 # Texts are long, so a batch sent to a Python task holds fewer rows than by default.
 ROWS_PER_BATCH = "1000"
@@ -129,3 +129,25 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     result = suffixes.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return result.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of
+    1024 tokens, with a checksum of its token ids."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), packing.default_tokenizer())
+    return packing.with_checksums(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the four strongest components, at unit
+    variance, with how much of the spread each component explains.
+    ``deviation`` is NULL where it exceeds a long."""
+    rows = whitening.quantised(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")).drop("embedding")
+    model = whitening.fit(rows)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(value / model.trace)) for value in model.values)).cast("array<double>")
+    component = F.col("place") + 1
+    return whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", component.alias("component"), F.lit(model.size).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened", F.element_at(explained, component).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
