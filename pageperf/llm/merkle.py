@@ -7,7 +7,7 @@ ancestors are the nodes whose intervals contain a leaf's, and a sibling covers
 what its parent's interval has beyond the node's own.
 
 Levels are taken in bands.  A bucket holds the nodes that one node at the top
-of its band contains, ``2**BAND`` at most, so no task holds a whole tree.  On
+of its band contains, ``2**band`` at most, so no task holds a whole tree.  On
 the way up buckets yield their top nodes; on the way down each bucket is joined
 with what was found for its top node, and attaches that to all it contains.
 """
@@ -26,7 +26,6 @@ from pageperf.llm.text import with_fields
 from pageperf.operators.ranking import rank_large_groups
 from pageperf.session import stage
 
-BAND = 10
 PROOF = "array<struct<digest: string, before: boolean>>"
 
 
@@ -52,9 +51,9 @@ def levels_above(digests: list[str], count: int) -> list[list[str]]:
     return levels
 
 
-def band_height(size: int, level: int) -> int:
-    """Levels that a tree of ``size`` leaves has above ``level``, within one band."""
-    return min(BAND, max(0, (size - 1).bit_length() - level))
+def height(size: int, level: int, band: int) -> int:
+    """Levels that a tree of ``size`` leaves has above ``level``, at most ``band``."""
+    return min(band, max(0, (size - 1).bit_length() - level))
 
 
 def members(bucket: pa.StructScalar) -> pa.StructArray:
@@ -63,7 +62,7 @@ def members(bucket: pa.StructScalar) -> pa.StructArray:
     return nodes.take(pa.array(np.argsort(nodes.field("first").to_numpy(), kind="stable")))
 
 
-def buckets(nodes: DataFrame) -> list[DataFrame]:
+def buckets(nodes: DataFrame, band: int) -> list[DataFrame]:
     """Each band's buckets, lowest first, with the digest of their top node.
 
     ``nodes`` are leaves: ``tree``, ``size`` (leaves of the tree), ``first``
@@ -76,19 +75,19 @@ def buckets(nodes: DataFrame) -> list[DataFrame]:
 
         def run(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                tops = [levels_above(members(bucket).field("digest").to_pylist(), band_height(size, level))[-1][0]
+                tops = [levels_above(members(bucket).field("digest").to_pylist(), height(size, level, band))[-1][0]
                         for bucket, size in zip(batch.column("members"), batch.column("size").to_pylist())]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tops, pa.string())], [*batch.schema.names, "digest"])
 
-        top = F.shiftleft(F.shiftright("first", level + BAND), level + BAND)
+        top = F.shiftleft(F.shiftright("first", level + band), level + band)
         grouped = nodes.groupBy("tree", "size", top.alias("first")).agg(F.collect_list(F.struct("first", "digest", "row")).alias("members"))
         bands.append(stage(grouped.mapInArrow(run, with_fields(grouped.schema, "digest string")), "buckets"))
         nodes = bands[-1].select("tree", "size", "first", "digest", F.lit(False).alias("row"))
-        level += BAND
+        level += band
     return bands
 
 
-def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
+def proofs(bands: list[DataFrame], above: DataFrame, band: int) -> DataFrame:
     """``tree``, ``first``, ``digest``, ``row``, ``roots`` and ``siblings`` of every leaf.
 
     ``above`` holds ``tree``, ``roots`` and ``siblings`` of each tree's root.
@@ -96,13 +95,13 @@ def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
     left of the node on the way, and a node without a sibling has a NULL digest.
     """
     above = above.withColumn("first", F.lit(0).cast("long"))
-    for level, band in reversed([(i * BAND, band) for i, band in enumerate(bands)]):
+    for level, rows in reversed([(i * band, rows) for i, rows in enumerate(bands)]):
 
         def run(batches: Iterator[pa.RecordBatch], level: int = level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
                     nodes = members(batch.column("members")[i])
-                    tree = levels_above(nodes.field("digest").to_pylist(), band_height(batch.column("size")[i].as_py(), level))
+                    tree = levels_above(nodes.field("digest").to_pylist(), height(batch.column("size")[i].as_py(), level, band))
                     first = nodes.field("first").to_numpy()
                     higher = batch.column("siblings")[i].values
                     digests = np.full((len(first), len(tree) - 1 + len(higher)), None, object)
@@ -123,7 +122,7 @@ def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
                         ["tree", "first", "digest", "row", "roots", "siblings"])
 
         found = above.select(F.col("tree").alias("_tree"), F.col("first").alias("_first"), "roots", "siblings")
-        joined = band.drop("digest").join(found, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("first") == F.col("_first"))).drop("_tree", "_first")
+        joined = rows.drop("digest").join(found, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("first") == F.col("_first"))).drop("_tree", "_first")
         kinds = {f.name: f.dataType.simpleString() for f in joined.schema}
         node = joined.schema["members"].dataType.elementType
         above = joined.mapInArrow(run, f"tree {kinds['tree']}, first long, digest string, row {node['row'].dataType.simpleString()}, roots {kinds['roots']}, siblings {PROOF}")
@@ -137,7 +136,7 @@ def ranked(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return placed.join(sizes, F.col("tree").eqNullSafe(F.col("_tree"))).drop("_tree")
 
 
-def manifest(rows: DataFrame, digest: str, group: str, order: str, keep: Sequence[str] = ()) -> DataFrame:
+def manifest(rows: DataFrame, digest: str, group: str, order: str, keep: Sequence[str] = (), band: int = 10) -> DataFrame:
     """Prove every row's place in one tree over all groups.
 
     ``digest`` names the column with each row's digest (see ``row_digest``).
@@ -148,14 +147,15 @@ def manifest(rows: DataFrame, digest: str, group: str, order: str, keep: Sequenc
     Returns the columns ``keep`` with ``leaf``, ``subroot`` (of the group),
     ``root`` and ``siblings``, from which ``folded`` finds the root again.  Other columns
     of ``rows`` play no part.  An empty table has no root and gives no rows.
+    ``band`` levels are computed in one task, so it sees up to ``2**band`` rows at once.
     """
     leaves = rows.select(F.col(group).alias("tree"), F.col(order).alias("_order"), F.col(digest).alias("digest"), F.struct(F.lit(True).alias("_"), *keep).alias("row"))
-    groups = buckets(ranked(leaves, [F.asc_nulls_first("_order"), F.asc("digest")]))
+    groups = buckets(ranked(leaves, [F.asc_nulls_first("_order"), F.asc("digest")]), band)
     subroots = groups[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("_order"), "digest", F.col("tree").alias("row"))
-    top = buckets(ranked(subroots, [F.asc_nulls_first("_order")]))
+    top = buckets(ranked(subroots, [F.asc_nulls_first("_order")]), band)
     start = top[-1].select("tree", F.col("digest").alias("roots"), F.array().cast(PROOF).alias("siblings"))
-    above = proofs(top, start).select(F.col("row").alias("tree"), F.struct(F.col("digest").alias("subroot"), F.col("roots").alias("root")).alias("roots"), "siblings")
-    found = proofs(groups, stage(above, "subroots"))
+    above = proofs(top, start, band).select(F.col("row").alias("tree"), F.struct(F.col("digest").alias("subroot"), F.col("roots").alias("root")).alias("roots"), "siblings")
+    found = proofs(groups, stage(above, "subroots"), band)
     return found.select(*(F.col("row")[c].alias(c) for c in keep), F.col("digest").alias("leaf"), "roots.subroot", "roots.root", "siblings")
 
 
