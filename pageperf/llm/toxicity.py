@@ -14,11 +14,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageperf.llm.text import slices, with_fields
+from pageperf.session import stage
 
 WORD = re.compile(r"\w+")
 PREFIXES = range(4, 9)
@@ -61,6 +63,31 @@ def labelled_features(labelled: DataFrame) -> DataFrame:
     return labelled.select("toxic", "text").mapInArrow(run, "toxic int, n_words int, codes array<long>")
 
 
+def telling_features(features: DataFrame, n_texts: int, n_toxic: int, limit: int) -> DataFrame:
+    """The ``limit`` features (``code``, ascending) that differ most between toxic and other texts, with their standard score ``z``."""
+    counts = features.select(F.explode("codes").alias("code"), F.sign("toxic").alias("toxic")).groupBy("code").agg(F.count("*").alias("n"), F.sum("toxic").alias("in_toxic"))
+    expected = F.col("n") * n_toxic / n_texts
+    scored = counts.select("code", ((F.col("in_toxic") - expected) / F.sqrt(expected * (1 - F.col("n") / n_texts) + 1)).alias("z"))
+    return scored.orderBy(F.desc(F.abs("z")), "code").limit(limit).orderBy("code")
+
+
+def only_features(features: DataFrame, names: np.ndarray) -> DataFrame:
+    """``toxic``, ``n_words`` and which of the ascending ``names`` each text has (``places``)."""
+    shared = features.sparkSession.sparkContext.broadcast(names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = pc.list_flatten(batch.column("codes")).to_numpy()
+            at = np.minimum(np.searchsorted(shared.value, codes), len(shared.value) - 1)
+            known = shared.value[at] == codes
+            bounds = np.cumsum([0, *pc.list_value_length(batch.column("codes")).to_numpy()])
+            kept = pa.array(np.concatenate([[0], np.cumsum(known)])[bounds], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("n_words"), pa.ListArray.from_arrays(kept, pa.array(at[known], pa.int32()))],
+                                             ["toxic", "n_words", "places"])
+
+    return features.mapInArrow(run, "toxic int, n_words int, places array<int>")
+
+
 def severity_grades(toxic: np.ndarray, marked: np.ndarray, n_words: np.ndarray, grades: int) -> np.ndarray:
     """Grades 0 to ``grades`` from yes/no labels: 0 is not toxic; toxic texts are
     cut into equal parts by the share of their words that mark toxic texts."""
@@ -81,32 +108,22 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max
     chosen = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = labelled_features(labelled).toArrow()
-    toxic = rows["toxic"].to_numpy() > 0
-    if not 0 < toxic.sum() < len(toxic):
+    features = stage(labelled_features(labelled), "features")
+    n_texts, n_toxic = features.agg(F.count("*"), F.coalesce(F.sum(F.sign("toxic")), F.lit(0))).first()
+    if not 0 < n_toxic < n_texts:
         return OrdinalModel()
-    n_words = rows["n_words"].to_numpy()
-    codes = rows["codes"].combine_chunks()
-    lengths = np.diff(codes.offsets.to_numpy())
-    names, column = np.unique(codes.flatten().to_numpy(), return_inverse=True)
-    row = np.repeat(np.arange(len(toxic)), lengths)
-
-    n_toxic = int(toxic.sum())
-    in_toxic = np.bincount(column[toxic[row]], minlength=len(names))
-    in_all = np.bincount(column, minlength=len(names))
-    rate = in_all / len(toxic)
-    z = (in_toxic - rate * n_toxic) / np.sqrt(n_toxic * rate * (1 - rate) + 1)
-    used = np.argsort(-np.abs(z), kind="stable")[:max_features]
-    place = np.full(len(names), -1)
-    place[used] = np.arange(len(used))
-    keep = place[column] >= 0
-    row, column = row[keep], place[column[keep]]
-
-    marked = np.bincount(row, z[used][column] > 6, minlength=len(toxic))
+    best = telling_features(features, n_texts, int(n_toxic), max_features).toArrow()
+    names, z = best["code"].to_numpy(), best["z"].to_numpy()
+    rows = only_features(features, names).toArrow()
+    toxic, n_words = rows["toxic"].to_numpy() > 0, rows["n_words"].to_numpy()
+    places = rows["places"].combine_chunks()
+    row, column = np.repeat(np.arange(len(toxic)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy()
+
+    marked = np.bincount(row, z[column] > 6, minlength=len(toxic))
     grade = severity_grades(toxic, marked, n_words, grades)
-    weights, thresholds = _maximise(row, column, len(used), grade, grades)
+    weights, thresholds = _maximise(row, column, len(names), grade, grades)
     solid = np.flatnonzero(weights)
-    return OrdinalModel(dict(zip(names[used][solid].tolist(), weights[solid].tolist())), thresholds.tolist())
+    return OrdinalModel(dict(zip(names[solid].tolist(), weights[solid].tolist())), thresholds.tolist())
 
 
 def _maximise(row: np.ndarray, column: np.ndarray, n_features: int, grade: np.ndarray, grades: int,
