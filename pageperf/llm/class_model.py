@@ -261,7 +261,8 @@ def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, m
     k = n_classes + 2
     counts = stage(token_counts(training), "tokens")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") >= max(1, min_share * n_tokens)
+    # The end of a text stays in the model even where texts are so long that it is rare.
+    is_frequent = (F.col("n") >= max(1, min_share * n_tokens)) | (F.col("token") == int(END))
     frequent = counts.where(is_frequent).toArrow()
     tokens, n = frequent["token"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(tokens)

@@ -56,11 +56,11 @@ def _removal(result: DataFrame) -> DataFrame:
     return result.select("doc_id", "text", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "removed")
 
 
-def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document (or an
-    earlier place in it) has already, however short; with the number of
+def remove_repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs, or parts of them, that an earlier
+    document (or an earlier place in it) has already; with the number of
     characters and spans removed and their offsets in the original text."""
-    return _removal(repeated_units.drop_repeated_units(read_table(spark, data_dir, "documents"), min_words=1))
+    return _removal(repeated_units.drop_repeated_units(read_table(spark, data_dir, "documents")))
 
 
 def remove_repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:

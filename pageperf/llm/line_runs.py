@@ -5,82 +5,101 @@ passage is also found inside longer lines: pieces are the same wherever it
 stands, from its first sentence end on.  From here on, "line" means a piece.
 
 Every window is the shortest run of lines from its first line on that holds
-``min_words`` words.  The smallest line hash in a window is its fingerprint,
-so equal windows have equal fingerprints at the same place, and neighbouring
-windows mostly share one.  Positions are joined to the earliest equal window
-that has the fingerprint; from there each match is extended line by line in
-both directions, beyond what the windows cover.
+``min_words`` words.  The line with the smallest hash in a window is its
+fingerprint, so equal windows have equal fingerprints, and neighbouring windows
+mostly share one.  First only the fingerprints are counted; windows whose
+fingerprint stands nowhere else can't repeat and go no further.  The others are
+joined to the earliest equal window, and from there each match is extended line
+by line in both directions, beyond what the windows cover.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageperf.llm.spans import VERSION, line_spans, normalised, remove_spans, same_row, versioned
-from pageperf.llm.text import slices
+from pageperf.llm.spans import VERSION, remove_spans, same_row, versioned
+from pageperf.llm.text import SpanHasher, mix, slices, utf8_view, word_hashes, word_spans
 from pageperf.session import stage
 
+PIECE_WORDS = 10
+_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
-# Up to ten words, of which only the last may end a sentence.
-_PIECE = re.compile(r"(?:\S++(?<![.!?])\s++){0,9}\S++\s*+")
 
+def pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces of a string column: hash, number of words and first character, and where each text's pieces begin.
 
-def piece_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Offsets of the pieces of each line that isn't blank; together they cover the line."""
-    for start, end in line_spans(text):
-        for piece in _PIECE.finditer(text, start, end):
-            yield start, piece.end()
-            start = piece.end()
-
-
-def hashed_lines(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
-    """The lines of each text in order (hashes and offsets), and its windows."""
+    Words end at ASCII white space, A-Z count as a-z, and neither blank lines
+    nor the width of white space matter.
+    """
+    data, offsets = utf8_view(column)
+    starts, ends = word_spans(data, offsets) if len(data) else (np.zeros(0, np.int64),) * 2
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    bounds = np.searchsorted(starts, offsets)
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    ended = np.isin(data[ends - 1], _SENTENCE_ENDS)
+    ended[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
+    first = np.concatenate([[True], ended[:-1]])
+    first[bounds[:-1][bounds[:-1] < len(starts)]] = True
+    begin = np.flatnonzero(first)
+    place = (np.arange(len(starts)) - np.repeat(begin, np.diff([*begin, len(starts)]))) % PIECE_WORDS
+    heads = np.flatnonzero(place == 0)
+    hashes = mix(np.add.reduceat(mix(word_hashes(data, starts, ends) + place.astype(np.uint64)), heads))
+    # Characters before each piece, counted without the later bytes of each character.
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    text = np.searchsorted(offsets, starts[heads], side="right") - 1
+    return hashes, np.diff([*heads, len(starts)]), characters[starts[heads]] - characters[offsets[text]], np.searchsorted(heads, bounds)
+
+
+def hashed_lines(documents: DataFrame, id_column: str) -> DataFrame:
+    """The lines of each text in order: ``hashes``, ``words`` in each, and the offsets of their first characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            columns: list[list] = [[], [], [], [], []]
-            for text in part.column("text").to_pylist():
-                spans = list(piece_spans(text or ""))
-                units = [normalised(text[start:end]) for start, end in spans]
-                digests = [xxhash.xxh3_64_digest(unit) for unit in units]
-                windows = fingerprints(digests, [unit.count(" ") + 1 for unit in units], min_words)
-                columns[0].append([int.from_bytes(digest, signed=True) for digest in digests])
-                columns[1].append([start for start, _ in spans])
-                columns[2].append([end for _, end in spans])
-                columns[3].append([digest for digest, _ in windows])
-                columns[4].append([position for _, position in windows])
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(id_column), part.column(VERSION), *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))],
-                [id_column, VERSION, "hashes", "starts", "ends", "digests", "positions"])
+            hashes, words, starts, bounds = pieces(part.column("text"))
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
+                     for values, kind in ((hashes.view(np.int64), pa.int64()), (words, pa.int8()), (starts, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([part.column(id_column), part.column(VERSION), *lists], [id_column, VERSION, "hashes", "words", "starts"])
 
     kind = documents.schema[id_column].dataType.simpleString()
-    return documents.select(id_column, VERSION, "text").mapInArrow(
-        run, f"{id_column} {kind}, {VERSION} long, hashes array<long>, starts array<int>, ends array<int>, digests array<long>, positions array<int>")
-
-
-def fingerprints(lines: list[bytes], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Digest of every window, and the line in it with the smallest hash."""
-    out = []
-    packed = b"".join(lines)
-    end = held = 0
-    for start in range(len(lines)):
-        while held < min_words and end < len(lines):
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
-        smallest = min(range(start, end), key=lines.__getitem__)
-        out.append((xxhash.xxh3_64_intdigest(packed[8 * start:8 * end]) - 2**63, smallest))
-        held -= words[start]
-    return out
+    return documents.select(id_column, VERSION, "text").mapInArrow(run, f"{id_column} {kind}, {VERSION} long, hashes array<long>, words array<byte>, starts array<int>")
+
+
+@dataclass
+class Windows:
+    """The windows of a batch of texts: their text, first line in it, digest, and which line of the batch is the fingerprint."""
+
+    text: np.ndarray
+    position: np.ndarray
+    digest: np.ndarray
+    smallest: np.ndarray
+
+
+def windows(batch: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, Windows]:
+    """Line hashes of all texts in a batch of ``hashed_lines``, and their windows."""
+    hashes = pc.list_flatten(batch.column("hashes")).to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("hashes")).to_numpy())]).astype(np.int64)
+    held = np.concatenate([[0], np.cumsum(pc.list_flatten(batch.column("words")).to_numpy(), dtype=np.int64)])
+    text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+    start = np.arange(len(hashes))
+    end = np.searchsorted(held, held[:-1] + min_words)
+    full = end <= bounds[text + 1]
+    text, start, end = text[full], start[full], end[full]
+    if not len(start):
+        return hashes, Windows(text, start, start, start)
+    order = np.argsort(hashes, kind="stable")
+    rank = np.empty(len(hashes) + 1, np.int64)
+    rank[order], rank[-1] = np.arange(len(hashes)), len(hashes)
+    smallest = order[np.minimum.reduceat(rank, np.column_stack([start, end]).ravel())[::2]]
+    digests = SpanHasher(hashes.view(np.uint64))(start, end).view(np.int64)
+    return hashes, Windows(text, start - bounds[text], digests, smallest)
 
 
 def extended(lines: np.ndarray, other: np.ndarray, position: int, source: int) -> tuple[int, int]:
@@ -93,46 +112,71 @@ def extended(lines: np.ndarray, other: np.ndarray, position: int, source: int) -
     return position - before + (int(differs[-1]) + 1 if len(differs) else 0), last
 
 
+def repeated_windows(lines: DataFrame, id_column: str, min_words: int) -> DataFrame:
+    """``digest`` and place of the windows whose fingerprint stands at more than one place."""
+
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, found = windows(batch, min_words)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(found.smallest)])], ["fingerprint"])
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, found = windows(batch, min_words)
+            taken = batch.select([id_column, VERSION]).take(pa.array(found.text))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found.position, pa.int32()), pa.array(found.digest), pa.array(hashes[found.smallest])],
+                                             [id_column, VERSION, "position", "digest", "fingerprint"])
+
+    inner = lines.select(id_column, VERSION, "hashes", "words")
+    fingerprints = inner.mapInArrow(selected, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("n"))
+    repeated = stage(fingerprints.where("n > 1").select("fingerprint"), "fingerprints")
+    kind = lines.schema[id_column].dataType.simpleString()
+    everywhere = inner.mapInArrow(placed, f"{id_column} {kind}, {VERSION} long, position int, digest long, fingerprint long")
+    return everywhere.join(repeated, "fingerprint", "left_semi").drop("fingerprint")
+
+
 def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_words: int = 50) -> DataFrame:
     """Remove runs of lines, or of pieces of them, of at least ``min_words`` words that stand earlier in the corpus.
 
     Earlier means a smaller ``id_column`` (NULL first), or further up in the
     same text; whether a run repeats is judged on the input.  Lines are compared
-    without regard to letter case and white space, and blank lines don't
-    count.  A passage inside longer lines goes if its whole pieces hold
-    ``min_words`` words.  Returns ``documents`` with ``text`` cut and ``removed``, the
-    offsets of what went.  NULL and empty texts stay as they are, and rows
-    that repeat a whole row keep what it keeps.
+    without regard to the case of A-Z and to white space.  A passage inside
+    longer lines goes if its whole pieces hold ``min_words`` words.  White space
+    after a run goes with it.  Returns ``documents`` with ``text`` cut and
+    ``removed``, the offsets of what went.  NULL and empty texts stay as they
+    are, and rows that repeat a whole row keep what it keeps.
     """
     documents = versioned(documents, id_column)
-    lines = stage(hashed_lines(documents, id_column, min_words), "lines")
-    windows = lines.select(id_column, VERSION, F.explode(F.arrays_zip("digests", "positions")).alias("window")).select(
-        id_column, VERSION, F.col("window.digests").alias("digest"), F.col("window.positions").alias("position"))
+    lines = stage(hashed_lines(documents, id_column), "lines")
+    found = stage(repeated_windows(lines, id_column, min_words), "windows")
     place = F.struct(id_column, VERSION, "position")
-    first = windows.groupBy("digest").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matches = (windows.join(first, "digest").where(place > F.col("source"))
+    first = stage(found.groupBy("digest").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
+    matches = (found.join(first, "digest").where(place > F.col("source"))
                .groupBy(id_column, VERSION, F.col(f"source.{id_column}").alias("source_id"), F.col(f"source.{VERSION}").alias("source_version"))
                .agg(F.collect_set(F.struct("position", F.col("source.position").alias("source"))).alias("pairs")))
-    own = lines.select(id_column, VERSION, "hashes", "starts", "ends")
-    source = lines.select(F.col(id_column).alias("source_id"), F.col(VERSION).alias("source_version"), F.col("hashes").alias("other")).distinct()
+    own = lines.select(id_column, VERSION, "hashes", "starts").dropDuplicates([id_column, VERSION])
+    source = own.select(F.col(id_column).alias("source_id"), F.col(VERSION).alias("source_version"), F.col("hashes").alias("other"))
     joined = (matches.join(source, (matches["source_version"] == source["source_version"]) & matches["source_id"].eqNullSafe(source["source_id"]))
               .select(matches[id_column], matches[VERSION], "pairs", "other"))
-    joined = joined.join(own, same_row(joined, own, id_column)).select(joined[id_column], joined[VERSION], "pairs", "other", "hashes", "starts", "ends")
+    joined = joined.join(own, same_row(joined, own, id_column)).select(joined[id_column], joined[VERSION], "pairs", "other", "hashes", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, starts, ends = [], [], []
             for i in range(batch.num_rows):
-                lines, other, begins, stops = (batch.column(c)[i].values.to_numpy() for c in ("hashes", "other", "starts", "ends"))
+                lines, other, begins = (batch.column(c)[i].values.to_numpy() for c in ("hashes", "other", "starts"))
+                pairs = batch.column("pairs")[i].values
+                position, source = (pairs.field(f).to_numpy() for f in ("position", "source"))
                 reached: dict[int, int] = {}  # last line of the runs found so far, by how far doc and source are apart
-                for position, source in sorted((p["position"], p["source"]) for p in batch.column("pairs")[i].as_py()):
-                    if position <= reached.get(position - source, -1):
+                for k in np.argsort(position, kind="stable").tolist():
+                    at, of = int(position[k]), int(source[k])
+                    if at <= reached.get(at - of, -1):
                         continue
-                    first, last = extended(lines, other, position, source)
-                    reached[position - source] = last
+                    first, last = extended(lines, other, at, of)
+                    reached[at - of] = last
                     row.append(i)
                     starts.append(begins[first])
-                    ends.append(stops[last])
+                    ends.append(begins[last + 1] if last + 1 < len(begins) else None)
             taken = batch.take(pa.array(row, pa.int32()))
             spans = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["start", "end"])
             yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), spans], [id_column, VERSION, "span"])

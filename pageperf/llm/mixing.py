@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageperf.llm.text import slices
+from pageperf.llm.text import slices, with_fields
 from pageperf.session import stage
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -190,24 +190,27 @@ def mixed_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     lists = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_v")).agg(
         F.collect_list(F.struct("copy", "shard", "place", "first", "last")).alias("_pieces"))
     joined = documents.join(lists, documents["doc_id"].eqNullSafe(lists["_id"]) & (documents["_version"] == lists["_v"]))
-    own = F.filter("_pieces", lambda piece: piece["copy"] == F.col("_copy"))
     names = [c for c in documents.columns if c not in ("_version", "_copy")]
-    rows = joined.select(*names, F.explode(own).alias("_piece"))
-    return cut_words(rows).select(*names, "_piece.shard", "_piece.place")
+    return cut_words(joined.select(*names, F.filter("_pieces", lambda piece: piece["copy"] == F.col("_copy")).alias("_pieces")))
 
 
 def cut_words(rows: DataFrame) -> DataFrame:
-    """``text`` cut to the words that ``_piece`` names, with the white space after them."""
-    word, place = re.compile(WORDS), rows.columns.index("text")
+    """One row for each of ``_pieces``: ``text`` cut to its words, with the white space after them, ``shard`` and ``place``."""
+    word = re.compile(WORDS)
+    others = [c for c in rows.columns if c not in ("text", "_pieces")]
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(frames, "text"):
-            texts = []
-            for text, piece in zip(part.column("text").to_pylist(), part.column("_piece").to_pylist()):
-                starts = [0, *(m.start() for m in word.finditer(text))][1:] + [len(text)]
-                texts.append(text[starts[piece["first"]] if piece["first"] else 0:starts[piece["last"]]])
-            columns = list(part.columns)
-            columns[place] = pa.array(texts, part.schema.types[place])
-            yield pa.RecordBatch.from_arrays(columns, part.schema.names)
-
-    return rows.mapInArrow(run, rows.schema)
+            row, texts, shards, places = [], [], [], []
+            for i, (text, pieces) in enumerate(zip(part.column("text").to_pylist(), part.column("_pieces").to_pylist())):
+                starts = [0, *(m.start() for m in word.finditer(text))][1:] + [len(text)] if pieces else []
+                for piece in pieces:
+                    row.append(i)
+                    texts.append(text[starts[piece["first"]] if piece["first"] else 0:starts[piece["last"]]])
+                    shards.append(piece["shard"])
+                    places.append(piece["place"])
+            same = part.select(others).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*same.columns, pa.array(texts, pa.string()), pa.array(shards, pa.int32()), pa.array(places, pa.int64())], [*others, "text", "shard", "place"])
+
+    cut = rows.mapInArrow(run, with_fields(rows.select(*others).schema, "text string, shard int, place long"))
+    return cut.select(*(c for c in rows.columns if c != "_pieces"), "shard", "place")

@@ -1,7 +1,13 @@
-"""Removal of repeated lines across a corpus, by digests of normalised lines."""
+"""Removal of repeated passages across a corpus, by digests of normalised units.
+
+A unit is a paragraph or a part of one: text is split at line and sentence
+ends, and pieces are joined until they hold 25 words, half of a long passage.
+Short lines thus count only together with their surroundings.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,24 +15,42 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageperf.llm.spans import VERSION, line_spans, normalised, remove_spans, versioned
+from pageperf.llm.spans import VERSION, normalised, remove_spans, versioned
 from pageperf.llm.text import slices
+from pageperf.session import stage
+
+# A sentence with the white space after it; a line end ends one, too.
+_SENTENCE = re.compile(r"[^\n]*?(?:[.!?](?=\s)\s*|\n\s*|\Z)")
+
+
+def unit_spans(text: str, unit_words: int) -> Iterator[tuple[int, int]]:
+    """Offsets of the units of ``text``; a short rest joins the last one."""
+    spans: list[tuple[int, int]] = []
+    start = held = 0
+    for match in _SENTENCE.finditer(text):
+        held += len(match.group().split())
+        if held >= unit_words:
+            spans.append((start, match.end()))
+            start, held = match.end(), 0
+    if held and spans:
+        spans[-1] = spans[-1][0], len(text)
+    elif held:
+        spans.append((0, len(text)))
+    return iter(spans)
 
 
-def unit_digests(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
-    """One row for each line of at least ``min_words`` words: its text's id, offsets and 128-bit digest."""
+def unit_digests(documents: DataFrame, id_column: str, unit_words: int) -> DataFrame:
+    """One row for each unit: its text's id, offsets and 128-bit digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             row, starts, ends, digests = [], [], [], []
             for i, text in enumerate(part.column("text").to_pylist()):
-                for start, end in line_spans(text or ""):
-                    unit = normalised(text[start:end])
-                    if unit.count(" ") + 1 >= min_words:
-                        row.append(i)
-                        starts.append(start)
-                        ends.append(end)
-                        digests.append(xxhash.xxh3_128_digest(unit))
+                for start, end in unit_spans(text or "", unit_words):
+                    row.append(i)
+                    starts.append(start)
+                    ends.append(end)
+                    digests.append(xxhash.xxh3_128_digest(normalised(text[start:end])))
             taken = part.take(pa.array(row, pa.int32()))
             yield pa.RecordBatch.from_arrays(
                 [taken.column(id_column), taken.column(VERSION), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
@@ -36,19 +60,20 @@ def unit_digests(documents: DataFrame, id_column: str, min_words: int) -> DataFr
     return documents.select(id_column, VERSION, "text").mapInArrow(run, f"{id_column} {kind}, {VERSION} long, start int, end int, digest binary")
 
 
-def drop_repeated_units(documents: DataFrame, id_column: str = "doc_id", min_words: int = 5) -> DataFrame:
-    """Keep each line's first occurrence in the corpus and remove the others.
+def drop_repeated_units(documents: DataFrame, id_column: str = "doc_id", unit_words: int = 25) -> DataFrame:
+    """Keep each unit's first occurrence in the corpus and remove the others.
 
-    Occurrences rank by ``id_column`` (NULL first), then by position.  Lines are
-    compared without regard to letter case and white space; those under
-    ``min_words`` words always stay, since short ones repeat by chance.  Returns
-    ``documents`` with ``text`` cut and ``removed``, the offsets of what went.
-    NULL and empty texts stay as they are, and rows that repeat a whole row
-    share its rank, so they keep what it keeps.
+    Occurrences rank by ``id_column`` (NULL first), then by position.  Units
+    hold ``unit_words`` words or more, or a whole shorter text, and are compared
+    without regard to letter case and white space.  Returns ``documents`` with
+    ``text`` cut and ``removed``, the offsets of what went.  NULL and empty
+    texts stay as they are, and rows that repeat a whole row share its rank, so
+    they keep what it keeps.
     """
     documents = versioned(documents, id_column)
-    units = unit_digests(documents, id_column, min_words)
+    units = stage(unit_digests(documents, id_column, unit_words), "units")
     place = F.struct(id_column, VERSION, "start")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # First places are read from a table, so that Spark can split the join where one unit is very common.
+    first = stage(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
     later = units.join(first, "digest").where(place > F.col("first"))
     return remove_spans(documents, later.select(id_column, VERSION, F.struct("start", "end").alias("span")), id_column)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageperf.llm.text import slices, with_fields
+from pageperf.session import stage
 
-VERSION = "_version"
+VERSION = "_text_version"
 
 
 def versioned(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -24,16 +25,6 @@ def same_row(left: DataFrame, right: DataFrame, id_column: str = "doc_id"):
     return (left[VERSION] == right[VERSION]) & left[id_column].eqNullSafe(right[id_column])
 
 
-def line_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Offsets of each line that isn't blank, its line end included."""
-    start = 0
-    for line in text.split("\n"):
-        end = start + len(line) + 1
-        if line and not line.isspace():
-            yield start, min(end, len(text))
-        start = end
-
-
 def normalised(unit: str) -> str:
     """Letter case and the width of white space don't count when units are compared."""
     return " ".join(unit.lower().split())
@@ -53,11 +44,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def remove_spans(documents: DataFrame, spans: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Cut spans out of ``text`` and keep their original offsets in ``removed``.
 
-    ``documents`` and ``spans`` (``span``: struct of start and end) both come
-    from ``versioned`` rows.  Texts without spans stay as they are, with an
+    ``documents`` and ``spans`` (``span``: struct of start and end, NULL for the
+    end of the text) both come from ``versioned`` rows.  Texts without spans stay as they are, with an
     empty list.
     """
-    lists = spans.groupBy(id_column, VERSION).agg(F.collect_set("span").alias("removed"))
+    # Read from a table, the spans have a known size: Spark broadcasts few and shuffles many.
+    lists = stage(spans.groupBy(id_column, VERSION).agg(F.collect_set("span").alias("removed")), "spans")
     documents = documents.drop("removed")
     joined = documents.join(lists, same_row(documents, lists, id_column), "left").select(*(documents[c] for c in documents.columns), lists["removed"])
     place = joined.columns.index("text")
@@ -65,7 +57,8 @@ def remove_spans(documents: DataFrame, spans: DataFrame, id_column: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = part.column("removed").to_pylist()
-            removed = [merged([(s["start"], s["end"]) for s in spans or ()]) for spans in found]
+            sizes = pc.utf8_length(part.column("text")).to_pylist()
+            removed = [merged([(s["start"], size if s["end"] is None else s["end"]) for s in spans or ()]) for spans, size in zip(found, sizes)]
             touched = pa.array([bool(spans) for spans in removed])
             texts = part.column("text").filter(touched).to_pylist()
             for i, spans in enumerate(filter(None, removed)):

@@ -71,30 +71,40 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes of any spans ``[start, end)`` of a byte array, from one pass over it."""
+    """Hashes of any spans ``[start, end)`` of an array of bytes or 64-bit hashes, from one pass over it."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers(_BASE, n), out=self._sums[1:])
+        np.cumsum((_BYTE_CODES[data] if data.dtype == np.uint8 else data) * _powers(_BASE, n), out=self._sums[1:])
         self._inverse = _powers(pow(_BASE, -1, 2**64), n + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts begin and end; they end at ASCII white space."""
+    space = _SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(~space & (np.concatenate([[True], space[:-1]]) | edge[:-1]))
+    return starts, np.flatnonzero(~space & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words; A-Z count as a-z."""
+    return SpanHasher(_LOWER[data])(starts, ends)
+
+
 def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and where each text's words
     begin.  Words end at ASCII white space; A-Z count as a-z."""
     data, offsets = utf8_view(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(~space & (np.concatenate([[True], space[:-1]]) | edge[:-1]))
-    ends = np.flatnonzero(~space & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
-    return SpanHasher(_LOWER[data])(starts, ends), np.searchsorted(starts, offsets)
+    starts, ends = word_spans(data, offsets)
+    return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:

@@ -48,11 +48,14 @@ def matrix(column: pa.Array) -> np.ndarray:
 def quantised(embeddings: DataFrame, column: str = "embedding", steps: int = 256) -> DataFrame:
     """Usable rows with ``x``: each component in whole ``steps``, rounded down.
 
-    Rows whose vector is NULL or holds NULL or non-finite components are left out.
+    Rows whose vector is NULL, empty or holds NULL or non-finite components are
+    left out, and so are vectors of another length than most.
     """
     infinite = F.lit(float("inf"))
     usable = F.forall(column, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < infinite))
-    return embeddings.where(usable & (F.size(column) > 0)).withColumn("x", F.transform(column, lambda c: F.floor(c.cast("double") * steps)))
+    rows = embeddings.where(usable & (F.size(column) > 0))
+    usual = rows.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return rows.where(F.size(column) == (usual["length"] if usual else 0)).withColumn("x", F.transform(column, lambda c: F.floor(c.cast("double") * steps)))
 
 
 def summed(rows: DataFrame, function, shape: tuple[int, ...]) -> np.ndarray:
@@ -93,8 +96,6 @@ def fit(rows: DataFrame, components: int = 4, guards: int = 12, degree: int = 8,
     if not sums:
         return None
     size, totals = sums[0]["n"], np.array([r["sum"] for r in sums])
-    if any(r["n"] != size for r in sums):
-        raise ValueError("vectors differ in length")
     mean, width = totals / size, len(totals)
     trace = float(summed(distinct, lambda x: np.array([((x - mean) ** 2).sum()]), (1,))[0]) / size
 

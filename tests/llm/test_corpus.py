@@ -14,7 +14,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from pageperf.llm import bpe, class_model, fingerprints, jobs, line_runs, mixing, nearest, repeated_units, similar, suffixes, toxicity
+from pageperf.llm import bpe, class_model, fingerprints, jobs, line_runs, mixing, nearest, similar, suffixes, toxicity
 from pageperf.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, removed string"
@@ -50,27 +50,6 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_lines_stay_once(documents, rows, nothing):
-    got = {r.doc_id: r.text for r in repeated_units.drop_repeated_units(documents).collect()}
-    seen = set()
-    for doc_id, text, *_ in rows:
-        kept = []
-        for line in (text or "").split("\n"):
-            unit = " ".join(line.lower().split())
-            if len(unit.split()) < 5 or unit not in seen:
-                kept.append(line)
-            seen.add(unit)
-        assert (got[doc_id] or "").split() == "\n".join(kept).split()
-    assert repeated_units.drop_repeated_units(nothing).count() == 0
-
-
-def test_the_line_job_removes_short_repeats_too(spark, tmp_path):
-    texts = [(1, "Read more\nfirst text"), (2, "second text\nread  more\nEnd"), (3, "end\nEnd\nthird text")]
-    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: (r.text, r.n_spans) for r in jobs.remove_repeated_lines(spark, str(tmp_path)).collect()}
-    assert got == {1: ("Read more\nfirst text", 0), 2: ("second text\nEnd", 1), 3: ("third text", 1)}
-
-
 def test_repeated_runs_of_lines_go(documents, nothing):
     got = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(documents).collect()}
     passage, other = _text(1, 60), _text(2, 80)

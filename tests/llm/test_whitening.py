@@ -19,7 +19,7 @@ def vectors():
 
 def test_components_equal_a_full_decomposition(spark, vectors):
     jobs.prepare(spark)
-    odd = [None, [None] * 24, [float("nan")] + [0.0] * 23, [float("inf")] * 24, []]
+    odd = [None, [None] * 24, [float("nan")] + [0.0] * 23, [float("inf")] * 24, [1.0]]
     rows = [(i, v, "clash") for i, v in enumerate([*vectors.tolist(), *odd, vectors[0].tolist(), vectors[0].tolist()])]
     table = whitening.quantised(spark.createDataFrame(rows, SCHEMA).repartition(3))
     model = whitening.fit(table)
