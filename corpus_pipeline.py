@@ -3,6 +3,10 @@
 Toxic documents go, then long passages that repeat, then near-duplicates; the
 sources are mixed to their weights and the mix is encoded.  Every stage takes
 ``(spark, docs, data_dir)`` and works on all rows that the stage before it kept.
+
+All stages accept an empty table and columns beyond those of documents, which
+they leave out.  Rows with a NULL or empty text are harmless and alike to
+nothing, so the first three stages keep them; they hold no words to mix.
 """
 
 from __future__ import annotations
@@ -18,36 +22,48 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are likelier harmless than toxic, by a model trained on the labelled ones."""
+    """Documents that are likelier harmless than toxic, by a model trained on the labelled ones.
+
+    Without labels of both kinds nothing counts as toxic.
+    """
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model).where("not is_toxic").select(*COLUMNS)
+    return toxicity.score(docs.select(*COLUMNS), model).where("not is_toxic").select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that stand
-    earlier; those of which nothing is left go."""
+    earlier; those of which nothing is left go.
+
+    Rows that repeat a whole row keep what it keeps.
+    """
     prepare(spark)
-    cut = line_runs.drop_repeated_runs(docs)
+    cut = line_runs.drop_repeated_runs(docs.select(*COLUMNS))
     empty = (F.size("removed") > 0) & ~F.col("text").rlike(r"\S")
-    return cut.where(~empty).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return cut.where(~F.coalesce(empty, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each class of near-duplicates."""
+    """One document of each class of near-duplicates, the one with the smallest id.
+
+    Where ids repeat, the text decides which row stays; of equal rows one does.
+    """
     prepare(spark)
-    first = similar.join_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").select(*COLUMNS)
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
+    classes = similar.join_similar(rows.withColumn("place", F.struct("doc_id", "key")), id_column="place")
+    first = classes.where("place = class_id").select("place.key").distinct()
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key", "doc_id"]).select(*COLUMNS)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents, so that each source has its share of the words; a piece keeps its document's id."""
     prepare(spark)
+    docs = docs.select(*COLUMNS)
     _, pieces = mixing.mix_sources(docs)
     return mixing.mixed_texts(docs, pieces).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, their number, and how many bytes they decode to."""
+    """Token ids of every text, their number, and how many bytes they decode to; a NULL text has none."""
     prepare(spark)
     ranks = bpe.default_ranks()
     encoded = bpe.decode(bpe.encode(docs, ranks), ranks)
