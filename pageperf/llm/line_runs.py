@@ -4,31 +4,31 @@ Lines are cut into pieces at sentence ends and after ten words at most, so a
 passage is also found inside longer lines: pieces are the same wherever it
 stands, from its first sentence end on.  From here on, "line" means a piece.
 
-Every window is the shortest run of lines from its first line on that holds
-``min_words`` words.  The line with the smallest hash in a window is its
-fingerprint, so equal windows have equal fingerprints, and neighbouring windows
-mostly share one.  First only the fingerprints are counted; windows whose
-fingerprint stands nowhere else can't repeat and go no further.  The others are
-joined to the earliest equal window, and from there each match is extended line
-by line in both directions, beyond what the windows cover.
+Windows are the shortest runs of lines that hold ``min_words`` words, one from
+each line on and one up to each line.  The line with the smallest hash in a
+window is its fingerprint, so equal windows have equal fingerprints, and
+neighbouring windows mostly share one.  First only the fingerprints are counted;
+windows whose fingerprint stands nowhere else can't repeat and go no further.
+The others are joined to the earliest equal window.  Matches extend in both
+directions through the windows that begin or end at the lines beside them, so
+together they cover every repeated run from its first line to its last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageperf.llm.spans import VERSION, remove_spans, same_row, versioned
+from pageperf.llm.spans import VERSION, remove_spans, versioned
 from pageperf.llm.text import SpanHasher, mix, slices, utf8_view, word_hashes, word_spans
 from pageperf.session import stage
 
 PIECE_WORDS = 10
+FILTER_BITS = 27  # of a fingerprint: 16 MB of bits
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -58,81 +58,69 @@ def pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return hashes, np.diff([*heads, len(starts)]), characters[starts[heads]] - characters[offsets[text]], np.searchsorted(heads, bounds)
 
 
-def hashed_lines(documents: DataFrame, id_column: str) -> DataFrame:
-    """The lines of each text in order: ``hashes``, ``words`` in each, and the offsets of their first characters."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            hashes, words, starts, bounds = pieces(part.column("text"))
-            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
-                     for values, kind in ((hashes.view(np.int64), pa.int64()), (words, pa.int8()), (starts, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([part.column(id_column), part.column(VERSION), *lists], [id_column, VERSION, "hashes", "words", "starts"])
-
-    kind = documents.schema[id_column].dataType.simpleString()
-    return documents.select(id_column, VERSION, "text").mapInArrow(run, f"{id_column} {kind}, {VERSION} long, hashes array<long>, words array<byte>, starts array<int>")
-
-
-@dataclass
-class Windows:
-    """The windows of a batch of texts: their text, first line in it, digest, and which line of the batch is the fingerprint."""
-
-    text: np.ndarray
-    position: np.ndarray
-    digest: np.ndarray
-    smallest: np.ndarray
-
-
-def windows(batch: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, Windows]:
-    """Line hashes of all texts in a batch of ``hashed_lines``, and their windows."""
-    hashes = pc.list_flatten(batch.column("hashes")).to_numpy()
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("hashes")).to_numpy())]).astype(np.int64)
-    held = np.concatenate([[0], np.cumsum(pc.list_flatten(batch.column("words")).to_numpy(), dtype=np.int64)])
-    text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-    start = np.arange(len(hashes))
-    end = np.searchsorted(held, held[:-1] + min_words)
-    full = end <= bounds[text + 1]
-    text, start, end = text[full], start[full], end[full]
+def windows(hashes: np.ndarray, words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and digest of every window within a text, and the line that is its fingerprint."""
+    held = np.concatenate([[0], np.cumsum(words)])
+    line = np.arange(len(hashes))
+    text = np.searchsorted(bounds, line, side="right") - 1
+    until = np.searchsorted(held, held[:-1] + min_words)
+    onward = until <= bounds[text + 1]
+    since = np.searchsorted(held, held[1:] - min_words, side="right") - 1
+    back = since >= bounds[text]
+    # A window that is the shortest both ways counts once.
+    spans = np.unique(np.concatenate([line[onward] * (len(line) + 1) + until[onward], since[back] * (len(line) + 1) + line[back] + 1]))
+    start, end = np.divmod(spans, len(line) + 1)
     if not len(start):
-        return hashes, Windows(text, start, start, start)
+        return start, end, start, start
     order = np.argsort(hashes, kind="stable")
     rank = np.empty(len(hashes) + 1, np.int64)
-    rank[order], rank[-1] = np.arange(len(hashes)), len(hashes)
+    rank[order], rank[-1] = line, len(hashes)
     smallest = order[np.minimum.reduceat(rank, np.column_stack([start, end]).ravel())[::2]]
-    digests = SpanHasher(hashes.view(np.uint64))(start, end).view(np.int64)
-    return hashes, Windows(text, start - bounds[text], digests, smallest)
-
+    return start, end - 1, SpanHasher(hashes)(start, end).view(np.int64), smallest
 
-def extended(lines: np.ndarray, other: np.ndarray, position: int, source: int) -> tuple[int, int]:
-    """First and last line of the longest equal run around two equal lines."""
-    after = min(len(lines) - position, len(other) - source)
-    differs = np.flatnonzero(lines[position:position + after] != other[source:source + after])
-    last = position + (int(differs[0]) if len(differs) else after) - 1
-    before = min(position, source)
-    differs = np.flatnonzero(lines[position - before:position] != other[source - before:source])
-    return position - before + (int(differs[-1]) + 1 if len(differs) else 0), last
 
+def fingerprint_filter(documents: DataFrame, min_words: int) -> np.ndarray:
+    """A bit for each possible beginning of a fingerprint, set if one that stands at more than one place has it.
 
-def repeated_windows(lines: DataFrame, id_column: str, min_words: int) -> DataFrame:
-    """``digest`` and place of the windows whose fingerprint stands at more than one place."""
+    Its size is fixed.  The more fingerprints repeat, the more windows pass
+    that needn't; none that repeats is held back.
+    """
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, found = windows(batch, min_words)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[np.unique(found.smallest)])], ["fingerprint"])
+        for part in slices(batches, "text"):
+            hashes, words, _, bounds = pieces(part.column("text"))
+            smallest = np.unique(windows(hashes, words, bounds, min_words)[3])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[smallest].view(np.int64))], ["fingerprint"])
+
+    counts = documents.select("text").mapInArrow(selected, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("n"))
+    bit = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
+    set_bits = F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - FILTER_BITS}) & 63 as int))"))
+    found = counts.where("n > 1").groupBy(F.shiftright(bit, 6).alias("at")).agg(set_bits.alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, found = windows(batch, min_words)
-            taken = batch.select([id_column, VERSION]).take(pa.array(found.text))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(found.position, pa.int32()), pa.array(found.digest), pa.array(hashes[found.smallest])],
-                                             [id_column, VERSION, "position", "digest", "fingerprint"])
+def repeated_windows(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
+    """``digest`` and characters (``start``, ``end``) of the windows that may stand at more than one place."""
+    shared = documents.sparkSession.sparkContext.broadcast(fingerprint_filter(documents, min_words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            hashes, words, starts, bounds = pieces(part.column("text"))
+            first, last, digests, smallest = windows(hashes, words, bounds, min_words)
+            bit = (hashes[smallest] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            kept = (shared.value[bit >> 6] >> (bit & 63)) & 1 > 0
+            first, last = first[kept], last[kept]
+            text = np.searchsorted(bounds, first, side="right") - 1
+            final = last + 1 == bounds[text + 1]  # up to the end of the text
+            ends = pa.array(np.append(starts, 0)[last + 1], pa.int32(), mask=final)
+            yield pa.RecordBatch.from_arrays(
+                [*part.select([id_column, VERSION]).take(pa.array(text)).columns, pa.array(starts[first], pa.int32()), ends, pa.array(digests[kept])],
+                [id_column, VERSION, "start", "end", "digest"])
 
-    inner = lines.select(id_column, VERSION, "hashes", "words")
-    fingerprints = inner.mapInArrow(selected, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("n"))
-    repeated = stage(fingerprints.where("n > 1").select("fingerprint"), "fingerprints")
-    kind = lines.schema[id_column].dataType.simpleString()
-    everywhere = inner.mapInArrow(placed, f"{id_column} {kind}, {VERSION} long, position int, digest long, fingerprint long")
-    return everywhere.join(repeated, "fingerprint", "left_semi").drop("fingerprint")
+    kind = documents.schema[id_column].dataType.simpleString()
+    return documents.select(id_column, VERSION, "text").mapInArrow(run, f"{id_column} {kind}, {VERSION} long, start int, end int, digest long")
 
 
 def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_words: int = 50) -> DataFrame:
@@ -147,40 +135,9 @@ def drop_repeated_runs(documents: DataFrame, id_column: str = "doc_id", min_word
     are, and rows that repeat a whole row keep what it keeps.
     """
     documents = versioned(documents, id_column)
-    lines = stage(hashed_lines(documents, id_column), "lines")
-    found = stage(repeated_windows(lines, id_column, min_words), "windows")
-    place = F.struct(id_column, VERSION, "position")
-    first = stage(found.groupBy("digest").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
-    matches = (found.join(first, "digest").where(place > F.col("source"))
-               .groupBy(id_column, VERSION, F.col(f"source.{id_column}").alias("source_id"), F.col(f"source.{VERSION}").alias("source_version"))
-               .agg(F.collect_set(F.struct("position", F.col("source.position").alias("source"))).alias("pairs")))
-    own = lines.select(id_column, VERSION, "hashes", "starts").dropDuplicates([id_column, VERSION])
-    source = own.select(F.col(id_column).alias("source_id"), F.col(VERSION).alias("source_version"), F.col("hashes").alias("other"))
-    joined = (matches.join(source, (matches["source_version"] == source["source_version"]) & matches["source_id"].eqNullSafe(source["source_id"]))
-              .select(matches[id_column], matches[VERSION], "pairs", "other"))
-    joined = joined.join(own, same_row(joined, own, id_column)).select(joined[id_column], joined[VERSION], "pairs", "other", "hashes", "starts")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, starts, ends = [], [], []
-            for i in range(batch.num_rows):
-                lines, other, begins = (batch.column(c)[i].values.to_numpy() for c in ("hashes", "other", "starts"))
-                pairs = batch.column("pairs")[i].values
-                position, source = (pairs.field(f).to_numpy() for f in ("position", "source"))
-                reached: dict[int, int] = {}  # last line of the runs found so far, by how far doc and source are apart
-                for k in np.argsort(position, kind="stable").tolist():
-                    at, of = int(position[k]), int(source[k])
-                    if at <= reached.get(at - of, -1):
-                        continue
-                    first, last = extended(lines, other, at, of)
-                    reached[at - of] = last
-                    row.append(i)
-                    starts.append(begins[first])
-                    ends.append(begins[last + 1] if last + 1 < len(begins) else None)
-            taken = batch.take(pa.array(row, pa.int32()))
-            spans = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["start", "end"])
-            yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), spans], [id_column, VERSION, "span"])
-
-    kind = documents.schema[id_column].dataType.simpleString()
-    spans = joined.mapInArrow(run, f"{id_column} {kind}, {VERSION} long, span struct<start: int, end: int>")
-    return remove_spans(documents, spans, id_column)
+    found = stage(repeated_windows(documents, id_column, min_words), "windows")
+    place = F.struct(id_column, VERSION, "start")
+    # First places are read from a table, so that Spark can split the join where one window is very common.
+    first = stage(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
+    later = found.join(first, "digest").where(place > F.col("first"))
+    return remove_spans(documents, later.select(id_column, VERSION, F.struct("start", "end").alias("span")), id_column)

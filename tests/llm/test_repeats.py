@@ -81,24 +81,18 @@ def test_repeated_runs_go(spark, folder, texts):
     n_removed = 0
     for i, text in enumerate(texts):
         lines = lines_of(text or "")
-        must, may = set(), set()  # lines in the shortest repeated runs, and in any
+        gone = set()
         for start in range(len(lines)):
             run: list[str] = []
-            shortest = True
             for end in range(start, min(len(lines), start + 60)):
                 run += lines[end]
                 if len(run) >= 50:
                     key = tuple(map(tuple, lines[start:end + 1]))
                     if key in seen:
-                        may.update(range(start, end + 1))
-                        must.update(range(start, end + 1) if shortest else ())
+                        gone.update(range(start, end + 1))
                     seen.add(key)
-                    shortest = False
-        kept = got[i].text.split() if got[i].text else []
+        assert [w.lower() for w in (got[i].text or "").split()] == [w.lower() for k, line in enumerate(lines) if k not in gone for w in line]
         assert got[i].text == (None if text is None else without(text, got[i].removed))
-        least = [w for k, line in enumerate(lines) if k not in may for w in line]
-        most = [w for k, line in enumerate(lines) if k not in must for w in line]
-        assert len(least) <= len(kept) <= len(most)
-        n_removed += len(must)
+        n_removed += len(gone)
     assert n_removed > 100
     assert line_runs.drop_repeated_runs(spark.createDataFrame([], SCHEMA)).count() == 0
