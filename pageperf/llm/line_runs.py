@@ -28,6 +28,7 @@ from pageperf.llm.text import SpanHasher, mix, slices, utf8_view, word_hashes, w
 from pageperf.session import stage
 
 PIECE_WORDS = 10
+SLICE_BYTES = 1 << 20  # hashing needs some sixty times as much
 FILTER_BITS = 27  # of a fingerprint: 16 MB of bits
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
@@ -87,7 +88,7 @@ def fingerprint_filter(documents: DataFrame, min_words: int) -> np.ndarray:
     """
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             hashes, words, _, bounds = pieces(part.column("text"))
             smallest = np.unique(windows(hashes, words, bounds, min_words)[3])
             yield pa.RecordBatch.from_arrays([pa.array(hashes[smallest].view(np.int64))], ["fingerprint"])
@@ -106,7 +107,7 @@ def repeated_windows(documents: DataFrame, id_column: str, min_words: int) -> Da
     shared = documents.sparkSession.sparkContext.broadcast(fingerprint_filter(documents, min_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             hashes, words, starts, bounds = pieces(part.column("text"))
             first, last, digests, smallest = windows(hashes, words, bounds, min_words)
             bit = (hashes[smallest] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
