@@ -60,12 +60,6 @@ def cast_measures(df, measures, lenient: bool = False):
     ])
 
 
-def cast_value_string(c: str | Column) -> Column:
-    """A number as text, for grouping on a value's printed form only.  Spark
-    prints 1e7 as ``1.0E7``; compare numbers as numbers wherever possible."""
-    return _col(c).cast("string")
-
-
 def scale_round(c: str | Column, divisor: int = 1000, digits: int = 3) -> Column:
     """Divide by a power of ten and round half away from zero.
 

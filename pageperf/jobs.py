@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pageperf.plans import dashboard as dash
 from pageperf.plans import export as ex
 from pageperf.plans import measurements as ms
+from pageperf.plans import profiles as pf
 from pageperf.plans import quality as qa
 from pageperf.plans import refresh as rf
 from pageperf.plans import report as rp
@@ -465,6 +466,32 @@ def page_day_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.page_day_regression(p75)
 
 
+def page_day_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 101 quantile boundaries of each page, day and metric, raw units."""
+    return pf.page_day_quantile_profile(events_of(spark, data_dir))
+
+
+def page_rolling_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page passes over the 28 days up to each day."""
+    return pf.page_rolling_assessment(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+
+
+def engagement_by_load_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, scrolling and engaged time per day, by the rating of a browser's loads."""
+    return pf.engagement_by_load_rating(events_of(spark, data_dir), bounds_of(spark, data_dir))
+
+
+def page_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median daily change of each page's 75th percentile."""
+    return pf.page_trend(page_day_p75(spark, data_dir))
+
+
+def page_period_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly, monthly and overall figures of each page, from stored daily summaries."""
+    target = new_version(spark, "page_day_summaries")
+    return pf.page_period_figures(spark, events_of(spark, data_dir), _measurements(spark, data_dir), target)
+
+
 # --- data quality ---------------------------------------------------------
 
 def param_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,14 @@ from pageperf.operators.percentiles import (
     group_percentile,
     named_group_aggregate,
     order_statistics,
-    quantile_boundaries,
-    quantile_offset,
+    quantile_profile,
+    value_at_rank,
 )
 from pageperf.operators.ranking import (
     first_of_repeats,
     highest_with_count,
     keep_highest,
     rank_by_value,
-    sort_descending,
 )
 from pageperf.operators.trim import filter_within_threshold, join_threshold, trim_upper_tail
 
@@ -28,9 +27,8 @@ __all__ = [
     "keep_highest",
     "named_group_aggregate",
     "order_statistics",
-    "quantile_boundaries",
-    "quantile_offset",
+    "quantile_profile",
     "rank_by_value",
-    "sort_descending",
     "trim_upper_tail",
+    "value_at_rank",
 ]

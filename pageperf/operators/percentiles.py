@@ -202,16 +202,41 @@ def named_group_aggregate(df: DataFrame, keys: Sequence[str], **aggregates: Colu
     return df.groupBy(*keys).agg(*[col.alias(name) for name, col in aggregates.items()])
 
 
-def quantile_boundaries(df: DataFrame, keys: Sequence[str], value: str, intervals: int = 100,
-                        accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Approximate quantile boundaries per group: ``intervals + 1`` values from
-    the minimum to the maximum, as ``array<double>`` in column ``boundaries``.
-    Pick one with ``quantile_offset``."""
-    probs = F.array(*[F.lit(i / intervals) for i in range(intervals + 1)])
-    return df.groupBy(*keys).agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("boundaries"))
-
-
-def quantile_offset(boundaries: str | Column, i: int) -> Column:
-    """Zero-based pick among quantile boundaries."""
-    b = F.col(boundaries) if isinstance(boundaries, str) else boundaries
-    return F.get(b, F.lit(i))
+def _running_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """``counts`` of distinct values with ``_until``, the values up to each, and ``_n``, those of its group."""
+    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("_until", F.sum(count).over(ordered)).withColumn("_n", F.sum(count).over(Window.partitionBy(*keys)))
+
+
+def rank_of_counts(p: float) -> Column:
+    """The nearest rank of ``p`` for ``value_at_rank``."""
+    return nearest_rank(p, F.col("_n"))
+
+
+def value_at_rank(counts: DataFrame, keys: Sequence[str], value: str, count: str, rank: Column, out: str, count_col: str = "n") -> DataFrame:
+    """The value at a 1-based ``rank`` of each group, from counts of its distinct values.
+
+    A group's distinct values are ordered in one task; they are bounded by the
+    measure's resolution, not by the number of rows.  NULL values don't belong in ``counts``.
+    """
+    running = _running_counts(counts, keys, value, count)
+    hit = (F.col("_until") - F.col(count) < rank) & (rank <= F.col("_until"))
+    return running.where(hit).select(*keys, F.col("_n").cast("bigint").alias(count_col), F.col(value).alias(out))
+
+
+def quantile_profile(df: DataFrame, keys: Sequence[str], value: str, intervals: int = 100) -> DataFrame:
+    """All exact quantile boundaries per group: ``n`` and ``boundaries``, an
+    array of ``intervals + 1`` values from the minimum to the maximum.
+
+    Item ``i`` is the value at rank ``ceil(i * n / intervals)``, at least 1.
+    All ranks are read from one running count over distinct values, of which at
+    most ``intervals + 1`` per group go on.  NULL values don't count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = _running_counts(counts, keys, value, "_c")
+    # Items up to this one have ranks within the values counted so far.
+    until = F.expr(f"_until * {intervals} div _n")
+    before = F.when(F.expr("_until = _c"), F.lit(-1)).otherwise(F.expr(f"(_until - _c) * {intervals} div _n"))
+    items = running.select(*keys, "_n", F.col(value).alias("_v"), (until - before).cast("int").alias("_items")).where("_items > 0")
+    grouped = items.groupBy(*keys, F.col("_n").cast("bigint").alias("n")).agg(F.array_sort(F.collect_list(F.struct("_v", "_items"))).alias("_runs"))
+    return grouped.select(*keys, "n", F.flatten(F.transform("_runs", lambda run: F.array_repeat(run["_v"], run["_items"]))).alias("boundaries"))

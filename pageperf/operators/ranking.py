@@ -179,7 +179,3 @@ def first_of_repeats(df: DataFrame, same: Sequence[str], rank_col: str) -> DataF
     w = Window.partitionBy(*same).orderBy(rank_col)
     return df.withColumn("_repeat", F.row_number().over(w)).where("_repeat = 1").drop("_repeat")
 
-
-def sort_descending(df: DataFrame, column: str) -> DataFrame:
-    """Global descending sort, for presentation only (a range shuffle)."""
-    return df.orderBy(F.desc_nulls_last(column))

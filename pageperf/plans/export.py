@@ -115,11 +115,11 @@ def export_facts(
     specs = list(specs)
     rows = metric_rows(events, specs, date_range)
     if materialize:
-        # The flat rows are read by the hot-group sample, the ranking and the
-        # trim's three consumers; staging them reads the nested log once.
+        # The hot-group sample and the ranking both read the flat rows; the
+        # trim then writes the ranked rows and its thresholds, too.
         rows = stage(rows, "flat-metric-rows")
     return facts_from_rows(rows, specs, top_only=top_only, repeats_removed=repeats_removed, method=method,
-                           p=p, scale=scale, materialize=False)
+                           p=p, scale=scale, materialize=materialize)
 
 
 def facts_from_rows(

@@ -70,10 +70,17 @@ def page_day_p75(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def page_passing_assessment(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Whether each page passes: all three metrics GOOD at the 75th percentile
-    over the whole range (NULL when no metric fails but one is missing)."""
-    scored = with_bounds(_p75(_with_page(measurements), ["page_location_clean", "event_name"]), bounds)
-    scored = scored.withColumn("_good", F.col("p75") <= F.col("good_max"))
+    """Whether each page passes over the whole range."""
+    return assess_pages(_p75(_with_page(measurements), ["page_location_clean", "event_name"]), bounds, ["page_location_clean"])
+
+
+def assess_pages(scored: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Whether all three metrics are GOOD at the 75th percentile (NULL when no
+    metric fails but one is missing).
+
+    ``scored`` has ``keys``, ``event_name``, ``measurements`` and ``p75``.
+    """
+    scored = with_bounds(scored, bounds).withColumn("_good", F.col("p75") <= F.col("good_max"))
     cols = []
     for spec in METRICS:
         is_metric = F.col("event_name") == F.lit(spec.name)
@@ -83,170 +90,13 @@ def page_passing_assessment(measurements: DataFrame, bounds: DataFrame) -> DataF
             F.max(F.when(is_metric, F.col("p75"))).alias(f"{low}_p75"),
             F.max(F.when(is_metric, F.col("_good").cast("int"))).alias(f"_{low}_good"),
         ]
-    pivoted = scored.groupBy("page_location_clean").agg(*cols)
+    pivoted = scored.groupBy(*keys).agg(*cols)
     goods = [F.col(f"_{s.name.lower()}_good") for s in METRICS]
     any_bad = F.greatest(*[F.when(g == 0, F.lit(1)).otherwise(F.lit(0)) for g in goods]) == 1
     all_good = F.least(*[F.coalesce(g, F.lit(0)) for g in goods]) == 1
     passes = F.when(any_bad, F.lit(False)).when(all_good, F.lit(True))
     return pivoted.select(
-        "page_location_clean", "lcp_n", "lcp_p75", "inp_n", "inp_p75", "cls_n", "cls_p75", passes.alias("passes")
-    )
-
-
-def page_section(page: str = "page_location_clean") -> F.Column:
-    """A page's site section: the path up to, not including, its second '/'."""
-    return F.substring_index(F.col(page), "/", 2)
-
-
-def page_section_daily_p75(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Sections scored per day and metric at the 75th percentile, with rating."""
-    rows = _with_page(measurements).withColumn("section", page_section())
-    keys = ["event_date", "event_name", "section"]
-    pages = rows.groupBy(*keys).agg(F.count_distinct("page_location_clean").alias("pages"))
-    scored = _p75(rows, keys).join(pages, keys)
-    return rate_against(scored, bounds, "p75").select(*keys, "pages", "measurements", "p75", "rating")
-
-
-def site_daily_p75_by_device(measurements: DataFrame) -> DataFrame:
-    """Whole-site 75th percentile and mean per day, metric and device."""
-    keys = ["event_date", "event_name", "device"]
-    means = measurements.groupBy(*keys).agg(exact_mean("value").alias("avg_value"))
-    return _join_null_safe(_p75(measurements, keys), means, keys).select(
-        *keys, "measurements", "p75", "avg_value"
-    )
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL (NULL keys are groups)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
-
-
-def worst_pages_lcp(measurements: DataFrame, top: int = 20, min_measurements: int = 10) -> DataFrame:
-    """The pages with the slowest 75th-percentile LCP over the whole range,
-    among pages with at least ``min_measurements`` measurements."""
-    lcp = _with_page(measurements).where(F.col("event_name") == "LCP")
-    scored = _p75(lcp, ["page_location_clean"]).where(F.col("measurements") >= min_measurements)
-    ordered = scored.orderBy(F.desc("p75"), F.asc("page_location_clean")).limit(top)
-    w = Window.orderBy(F.desc("p75"), F.asc("page_location_clean"))
-    return ordered.select(
-        F.row_number().over(w).cast("bigint").alias("position"), "page_location_clean", "measurements", "p75"
-    )
-
-
-def _poor(measurements: DataFrame, bounds: DataFrame, metric: str) -> DataFrame:
-    """Measurements of ``metric`` flagged ``_poor`` when above its POOR bound."""
-    rows = with_bounds(measurements.where(F.col("event_name") == F.lit(metric)), bounds)
-    return rows.withColumn("_poor", F.col("value") > F.col("poor_above"))
-
-
-def poor_lcp_elements(measurements: DataFrame, bounds: DataFrame, top: int = 5) -> DataFrame:
-    """Per page, the elements most often behind a POOR LCP measurement."""
-    poor = _poor(_with_page(measurements), bounds, "LCP").where(F.col("_poor"))
-    counts = poor.groupBy("page_location_clean", "element").agg(F.count(F.lit(1)).alias("poor_count"))
-    page = Window.partitionBy("page_location_clean")
-    ranked = counts.withColumn("_total", F.sum("poor_count").over(page)).withColumn(
-        "position",
-        F.row_number().over(page.orderBy(F.desc("poor_count"), F.asc_nulls_last("element"))).cast("bigint"),
-    )
-    return ranked.where(F.col("position") <= top).select(
-        "page_location_clean", "position", "element", "poor_count",
-        (F.col("poor_count") / F.col("_total")).alias("share"),
-    )
-
-
-def inp_target_hotspots(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Interaction targets ranked by how often they give POOR responsiveness."""
-    rows = _poor(measurements, bounds, "INP")
-    counts = rows.groupBy("element").agg(
-        F.count(F.lit(1)).alias("measurements"), F.count(F.when(F.col("_poor"), F.lit(1))).alias("poor")
-    )
-    scored = _join_null_safe(_p75(rows, ["element"]), counts.drop("measurements"), ["element"])
-    return scored.select(
-        "element", "measurements", "poor", (F.col("poor") / F.col("measurements")).alias("poor_share"), "p75"
+        *keys, "lcp_n", "lcp_p75", "inp_n", "inp_p75", "cls_n", "cls_p75", passes.alias("passes")
     )
 
 
-def cls_shift_targets(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Layout-shift sources ranked by how often they give POOR stability."""
-    rows = _poor(measurements, bounds, "CLS")
-    agg = rows.groupBy("element").agg(
-        F.count(F.lit(1)).alias("measurements"),
-        F.count(F.when(F.col("_poor"), F.lit(1))).alias("poor"),
-        exact_mean("shift_time").alias("avg_shift_time"),
-    )
-    return agg.select(
-        "element", "measurements", "poor", (F.col("poor") / F.col("measurements")).alias("poor_share"), "avg_shift_time"
-    )
-
-
-def browser_device_matrix(measurements: DataFrame) -> DataFrame:
-    """Count, mean and 75th percentile per metric, browser and device."""
-    keys = ["event_name", "browser", "device"]
-    means = measurements.groupBy(*keys).agg(exact_mean("value").alias("avg_value"))
-    return _join_null_safe(_p75(measurements, keys), means, keys).select(
-        *keys, "measurements", "avg_value", "p75"
-    )
-
-
-def channel_average(measurements: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Mean value and GOOD share per metric and acquisition medium and source."""
-    rows = with_bounds(measurements, bounds)
-    return rows.groupBy("event_name", "source_medium", "search_engine").agg(
-        F.count(F.lit(1)).alias("measurements"),
-        exact_mean("value").alias("avg_value"),
-        (F.count(F.when(F.col("value") <= F.col("good_max"), F.lit(1))) / F.count(F.lit(1))).alias("good_share"),
-    )
-
-
-def lcp_subpart_breakdown(measurements: DataFrame) -> DataFrame:
-    """Each page's LCP split into server response (TTFB) and render delay."""
-    lcp = _with_page(measurements).where(F.col("event_name") == "LCP")
-    agg = lcp.groupBy("page_location_clean").agg(
-        F.count(F.lit(1)).alias("measurements"),
-        exact_mean("value").alias("avg_lcp"),
-        exact_mean("ttfb").alias("avg_ttfb"),
-        exact_mean("render_delay").alias("avg_render_delay"),
-    )
-    share = F.when(F.col("avg_lcp") != 0, F.col("avg_ttfb") / F.col("avg_lcp"))
-    return agg.select("page_location_clean", "measurements", "avg_lcp", "avg_ttfb", "avg_render_delay",
-                      share.alias("ttfb_share"))
-
-
-def lcp_element_device_breakdown(measurements: DataFrame) -> DataFrame:
-    """LCP and its two subparts per page element and device category, from
-    final measurements (NULL element or device a group of its own)."""
-    lcp = measurements.where(F.col("event_name") == "LCP")
-    return lcp.groupBy("element", "device").agg(
-        F.count(F.lit(1)).alias("measurements"),
-        exact_mean("value").alias("avg_lcp"),
-        exact_mean("render_delay").alias("avg_render_delay"),
-        exact_mean("ttfb").alias("avg_ttfb"),
-    )
-
-
-def approx_page_p75(measurements: DataFrame) -> DataFrame:
-    """Each page's 75th percentile per metric, approximate with bounded rank error."""
-    keys = ["event_name", "page_location_clean"]
-    return group_percentile(_with_page(measurements), keys, "value", 0.75, "approx", out="p75",
-                            count_col="measurements")
-
-
-def page_day_regression(p75_rows: DataFrame, days: int = 7, threshold: float = 1.2) -> DataFrame:
-    """Page-days whose 75th percentile exceeds ``threshold`` x the mean of the
-    page's preceding ``days`` calendar days (days without a score are skipped)."""
-    day_number = F.unix_date("event_date")
-    w = Window.partitionBy("event_name", "page_location_clean").orderBy(day_number).rangeBetween(-days, -1)
-    with_base = p75_rows.withColumn("_base_n", F.count("p75").over(w)).withColumn(
-        "baseline", (F.sum(F.col("p75").cast("decimal(38,9)")).over(w).cast("double") / F.col("_base_n"))
-    )
-    kept = with_base.where(F.col("_base_n") > 0)
-    return kept.select(
-        "event_date", "event_name", "page_location_clean", "p75", "baseline",
-        F.when(F.col("baseline") != 0, F.col("p75") / F.col("baseline") - F.lit(1.0)).alias("change"),
-        (F.col("p75") > F.lit(threshold) * F.col("baseline")).alias("regressed"),
-    )

@@ -1,6 +1,6 @@
--- CLS report-route facts computed from the latest fetch of each saved response page.
+-- CLS report-route facts computed from the latest fetch with lines of each saved response page.
 WITH latest AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_name, page_offset ORDER BY fetched_at DESC, response_id DESC) AS r FROM report_responses) WHERE r = 1
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_name, page_offset ORDER BY fetched_at DESC, response_id DESC) AS r FROM report_responses WHERE len(rows) > 0) WHERE r = 1
 ),
 lines AS (
     SELECT report_name, page_offset, dimensionHeaders, metricHeaders, unnest(rows) AS line FROM latest WHERE report_name = 'cls'

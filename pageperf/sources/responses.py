@@ -40,15 +40,15 @@ def column_for(header: str) -> str:
 
 
 def latest_fetches(responses: DataFrame) -> DataFrame:
-    """One saved page per (report, page offset): its latest fetch.
+    """One saved page per (report, page offset): its latest fetch that has lines.
 
-    A top-1 window lets each map task drop superseded fetches, payload
+    A later fetch that came back empty replaces nothing.  A top-1 window lets each map task drop superseded fetches, payload
     included, before the shuffle.
     """
     w = Window.partitionBy("report_name", "page_offset").orderBy(
         F.desc_nulls_last("fetched_at"), F.desc_nulls_last("response_id")
     )
-    return responses.withColumn("_fetch", F.row_number().over(w)).where(F.col("_fetch") <= 1).drop("_fetch")
+    return responses.where(F.size("rows") > 0).withColumn("_fetch", F.row_number().over(w)).where(F.col("_fetch") <= 1).drop("_fetch")
 
 
 def concat_fields(a, b, field: str):

@@ -24,7 +24,10 @@ STORED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(BATCH, T.LongT
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of ``batch`` that ``stored`` lacks."""
     columns = batch.columns
-    same = F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256)
+    # As text, times would lose their microseconds.
+    times = {f.name for f in batch.schema if isinstance(f.dataType, T.TimestampType)}
+    values = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in columns]
+    same = F.sha2(F.to_json(F.struct(*values)).cast("binary"), 256)
     first, last = batch.agg(F.min("server_received_at"), F.max("server_received_at")).first()
     if first is not None:
         stored = stored.where(F.col("server_received_at").between(F.lit(first), F.lit(last)))

@@ -53,3 +53,12 @@ def test_a_daily_shard_replaces_intraday_copies_that_came_before(spark, scratch)
     assert [r["reports"] for r in sessions.run(spark, folder, root).collect()] == [1]
     events(spark, [_inp("a", 0, received)]).write.mode("append").parquet(folder)
     assert [r["reports"] for r in sessions.run(spark, folder, root).collect()] == [1]
+
+
+def test_events_a_microsecond_apart_are_both_stored(spark, scratch):
+    folder = f"{scratch}/microseconds"
+    at = dt.datetime(2024, 8, 1, 12)
+    first = _inp("a", 1, at)
+    rows = [first, (first[0], first[1] + dt.timedelta(microseconds=1), *first[2:]), first]
+    events(spark, rows).write.parquet(folder)
+    assert ingest.run(spark, folder, f"{scratch}/microseconds_state").count() == 2

@@ -26,7 +26,7 @@ def test_top_one_is_limited_before_the_shuffle(spark, small):
 def test_nested_log_is_read_once_per_fact_job(spark, small):
     facts = export_metric_facts(jobs.events_of(spark, small), LCP)
     plan = _plan(facts)
-    assert "vitals_events" not in plan and "flat-metric-rows" in plan
+    assert "vitals_events" not in plan and "trim-candidates" in plan
 
 
 def test_no_python_evaluation_in_fact_pipelines(spark, small):
@@ -39,3 +39,14 @@ def test_date_range_reaches_the_scan(spark, small):
     events = jobs.events_of(spark, small)
     plan = _plan(export_metric_facts(events, CLS, date_range=("20240805", "20240915"), materialize=False))
     assert "GreaterThanOrEqual(event_date,20240805)" in plan and "LessThanOrEqual(event_date,20240915)" in plan
+
+
+def test_a_hot_page_day_can_be_split_in_the_trims_join(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for spec in (LCP, CLS):
+            plan = _plan(export_metric_facts(jobs.events_of(spark, small), spec))
+            assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

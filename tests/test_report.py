@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import event, events, param
 from pageperf import jobs
-from pageperf.plans.report import report_query, type_report
+from pageperf.plans.report import report_query, report_response_audit, type_report
 from pageperf.sources.responses import header_for, report_flatten, response_lines_as_report
 from pageperf.specs import LCP, RESPONSE_SCHEMA
 
@@ -69,3 +69,18 @@ def test_report_query_sums_repeats_and_marks_missing_dimensions(spark):
     typed, quarantine = type_report(report, LCP)
     assert quarantine.count() == 0
     assert typed.where(F.col("metric_value") == 300.5).count() == 1
+
+
+def test_an_empty_later_fetch_replaces_nothing(spark):
+    # Made-up pages: the second fetch of page 0 is newer and wins; the third came back empty, the fourth without a list.
+    def page(response_id, hour, offset, values):
+        rows = None if values is None else [([("x",)], [(v,)]) for v in values]
+        return response_id, "inp", dt.datetime(2024, 10, 1, hour), offset, 3, [("eventName",)], [("customEvent:metric_value",)], rows
+
+    pages = [page(1, 1, 0, ["1", "2"]), page(2, 2, 0, ["3", "4"]), page(3, 3, 0, []), page(4, 4, 0, None), page(5, 1, 2, ["5"]), page(6, 9, 7, [])]
+    table = spark.createDataFrame(pages, RESPONSE_SCHEMA)
+    lines, _ = report_flatten(table)
+    got = {r.line_number: r.fields["customEvent:metric_value"] for r in lines.collect()}
+    assert got == {0: "3", 1: "4", 2: "5"}
+    audit = report_response_audit(table).first()
+    assert (audit.delivered_rows, audit.repeated_fetches, audit.empty_responses, audit.complete) == (3, 1, 3, True)
