@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageperf.functions.scalars import scale_round
@@ -62,9 +62,11 @@ def combined_tie_order(specs: Sequence[MetricSpec]) -> list[str]:
 
 
 def metric_rows(events: DataFrame, specs: Sequence[MetricSpec],
-                date_range: tuple[str | None, str | None] | None = None) -> DataFrame:
+                date_range: tuple[str | None, str | None] | None = None, more: dict[str, Column] | None = None) -> DataFrame:
     """Flat rows of the given metrics' events, before any validation.
 
+    ``more`` adds columns of one metric's rows, computed from the event.
+
     The metric and date filters apply to the stored columns, ahead of the
     flattening, so they reach the Parquet scan.
     """
@@ -75,7 +77,7 @@ def metric_rows(events: DataFrame, specs: Sequence[MetricSpec],
     attrs = _ordered_union([s.attributes for s in specs])
     measures = _ordered_union([s.measures for s in specs])
     columns = ["event_date", "event_name", "metric_id", "page_location_clean", *attrs, *CONTEXT, *measures]
-    flat = flatten_events(events, columns)
+    flat = flatten_events(events, columns, more=more)
     if len(specs) == 1:
         return flat
     masked = []
@@ -146,6 +148,12 @@ def facts_from_rows(
             ranked = ranked.where((F.col(RANK) == 1) | ~F.col("event_name").isin(top))
     if repeats_removed:
         ranked = first_of_repeats(ranked, [*ids, "metric_value"], RANK)
+    return trimmed_facts(ranked, specs, method=method, p=p, scale=scale, materialize=materialize)
+
+
+def trimmed_facts(ranked: DataFrame, specs: Sequence[MetricSpec], *, method: str = "nearest", p: float = 0.9,
+                  scale: bool = True, materialize: bool = True) -> DataFrame:
+    """Trim and scale the flat metric rows that ranking has left."""
     kept = trim_upper_tail(ranked, THRESHOLD_KEYS, "metric_value", p, method, materialize=materialize)
     measures = _ordered_union([s.measures for s in specs])
     if scale:

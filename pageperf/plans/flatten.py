@@ -68,8 +68,8 @@ def project_context() -> dict[str, Column]:
 
 
 def flatten_events(events: DataFrame, columns: Sequence[str] = FLAT_COLUMNS,
-                   lenient_dates: bool = False) -> DataFrame:
-    """One typed flat row per event, with the requested columns.
+                   lenient_dates: bool = False, more: dict[str, Column] | None = None) -> DataFrame:
+    """One typed flat row per event, with the requested columns and ``more`` of the caller's.
 
     Text parameters take the first matching entry's string slot; numeric
     parameters its double slot, else its integer slot (NaN gives NULL).
@@ -86,7 +86,7 @@ def flatten_events(events: DataFrame, columns: Sequence[str] = FLAT_COLUMNS,
     for key in NUMBER_PARAMS:
         exprs[key] = param_number("event_params", key).alias(key)
     exprs.update(project_context())
-    return events.select(*[exprs[c] for c in columns])
+    return events.select(*[exprs[c] for c in columns], *[c.alias(name) for name, c in (more or {}).items()])
 
 
 def flatten_metric_events(events: DataFrame, names: Sequence[str] = METRIC_NAMES,

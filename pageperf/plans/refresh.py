@@ -4,24 +4,25 @@
 * Per-day replace: a load overwrites only the ``event_date`` partitions it
   contains; the other days of the target stay as they were.
 * Incremental refresh: each run reads only the events that arrived since the
-  last run and recomputes only the days those events can change.  A
-  measurement can span days, and a late, higher report can move it to
-  another day and change that day's percentile, so the affected days are the
-  days of the arriving rows plus every day on which an arriving measurement
-  already has a report.
+  last run and recomputes only the days those events change.  Of each
+  measurement one report counts, the highest so far.  It is kept, and arriving
+  reports are compared with it; only where one of them takes its place do the
+  day it stood on and the new one need new facts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from datetime import date, datetime, timedelta, timezone
+import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageperf.plans.export import export_facts, facts_from_rows, metric_rows, select_export_columns
-from pageperf.session import stage
+from pageperf.operators.ranking import keep_highest, value_order
+from pageperf.plans.export import combined_tie_order, export_facts, metric_rows, select_export_columns, trimmed_facts
+from pageperf.session import checkpoint_root, stage
 from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions, replace_table
 from pageperf.sources.events import scan_event_shards
 from pageperf.specs import CLS, LCP, MetricSpec, export_fact_schema
@@ -99,56 +100,68 @@ def clear_days(spark: SparkSession, path: str, spec: MetricSpec, days: list[date
         spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nothing} WHERE false")
 
 
-def _null_safe_semi(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
-    r = right.select(F.col(col).alias("_k")).distinct()
-    return left.join(r, left[col].eqNullSafe(r["_k"]), "left_semi")
+def new_winners(arriving: DataFrame, winners: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Arriving reports that become the highest of their measurement, with the
+    day that its highest report stood on before (``left_day``)."""
+    ids = ["event_name", "metric_id"]
+    ties = combined_tie_order([spec])
+    best = keep_highest(arriving, ids, "metric_value", ties).withColumn("_arrived", F.lit(1))
+    both = winners.drop("left_day").withColumn("_arrived", F.lit(0)).unionByName(best)
+    # A report equal to the one held changes nothing, so the latter comes first.
+    order = Window.partitionBy(*ids).orderBy(*value_order("metric_value", [*ties, "_arrived"]))
+    ranked = both.withColumn("left_day", F.lead("event_date").over(order)).withColumn("_rank", F.row_number().over(order))
+    return ranked.where("_rank = 1 and _arrived = 1").drop("_rank", "_arrived")
+
+
+def refresh_run(spark: SparkSession, arriving: DataFrame, root: str, run_id: str, spec: MetricSpec = CLS, n_events: int = 0) -> None:
+    """Apply the flat rows of newly arrived events to the fact table of a
+    metric that counts one report of each measurement.
+
+    State under ``root``: ``winners`` holds, partitioned by run, the reports
+    that became the highest of their measurement in it; ``facts`` is the
+    day-partitioned fact table; ``runs`` lists finished runs with the
+    ``n_events`` they covered.  Rerunning a run rewrites its own winners and
+    recomputes the days they touch, so a run stopped half-way can simply be
+    repeated.
+    """
+    winners_path, facts_path, runs_path = f"{root}/winners", f"{root}/facts", f"{root}/runs"
+    schema = T.StructType([*arriving.schema.fields, T.StructField("left_day", T.DateType()), T.StructField("run_id", T.StringType())])
+    create_if_missing(spark, winners_path, schema, partition_by=["run_id"])
+    winners = read_table(spark, winners_path, schema)
+    # A repeated run also recomputes the days that its first try may have changed.
+    tried = winners.where(F.col("run_id") == run_id)
+    found = stage(new_winners(arriving, winners.where(F.col("run_id") != run_id).drop("run_id"), spec), "winners")
+    touched = found.select("event_date", "left_day").union(tried.select("event_date", "left_day"))
+    # At most one entry for each calendar day.
+    days = [r[0] for r in touched.select(F.explode(F.array("event_date", "left_day")).alias("d")).where("d is not null").distinct().collect()]
+    replace_partitions(found.withColumn("run_id", F.lit(run_id)), winners_path, ["run_id"])
+    if days:
+        _replace_days(spark, read_table(spark, winners_path, schema).drop("run_id"), facts_path, days, spec)
+    spark.createDataFrame([(run_id, n_events)], RUN_SCHEMA).write.mode("append").parquet(runs_path)
 
 
-def refresh_run(spark: SparkSession, events: DataFrame, root: str, run_start: datetime,
-                run_end: datetime, spec: MetricSpec = CLS, n_events: int = 0) -> None:
-    """Apply the events received in ``[run_start, run_end)`` to the fact table.
+def _replace_days(spark: SparkSession, winners: DataFrame, facts_path: str, days: list[date], spec: MetricSpec) -> None:
+    """Compute the facts of ``days`` anew.
 
-    State under ``root``: ``log`` holds the flat rows of the metric received
-    so far, partitioned by run; ``facts`` is the day-partitioned fact table;
-    ``runs`` lists finished runs with the ``n_events`` they covered.  Rerunning a run rewrites its own log
-    partition and recomputes the same days, so a run stopped half-way can
-    simply be repeated.
+    A measurement that left one of them has a later winner that says so; the
+    two are compared, and the day where it stands now decides.
     """
-    run_id = run_start.strftime("%Y%m%d%H%M%S")
-    log_path, facts_path, runs_path = f"{root}/log", f"{root}/facts", f"{root}/runs"
-    received = F.col("server_received_at")
-    arriving = events.where((received >= F.lit(run_start)) & (received < F.lit(run_end)))
-    new_rows = metric_rows(arriving, [spec]).withColumn("run_id", F.lit(run_id))
-    replace_partitions(new_rows, log_path, ["run_id"])
-
-    log = spark.read.parquet(log_path).drop("run_id")
-    new = spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id)).drop("run_id")
-    touched = _null_safe_semi(log, new, "metric_id")
-    # The affected days and the run's facts each feed several steps, so they
-    # are computed once into tables in the session's checkpoint folder.
-    affected = stage(touched.select("event_date").union(new.select("event_date")).where(
-        F.col("event_date").isNotNull()
-    ).distinct(), "affected-days")
-    ids_on_affected = log.join(affected, "event_date", "left_semi").select("metric_id")
-    deciding = _null_safe_semi(log, ids_on_affected, "metric_id")
-    # ``deciding`` reads the flat log table, which is cheap to read again, so
-    # the trim need not write its candidates out first.
-    facts = select_export_columns(facts_from_rows(deciding, [spec], materialize=False), spec).join(
-        affected, "event_date", "left_semi"
-    )
-    facts = stage(facts, "run-facts")
-
+    deciding = winners.where(F.col("event_date").isin(days) | F.col("left_day").isin(days)).drop("left_day")
+    standing = keep_highest(deciding, ["event_name", "metric_id"], "metric_value", combined_tie_order([spec]))
+    facts = select_export_columns(trimmed_facts(standing.where(F.col("event_date").isin(days)), [spec], materialize=False), spec)
     create_if_missing(spark, facts_path, export_fact_schema(spec), partition_by=["event_date"])
-    load_fact_days(facts, facts_path)
-    # Affected days left without any fact must be emptied explicitly; there
-    # are at most as many as affected days, so the list is small.
-    current_days = read_fact_days(spark, facts_path, spec).select("event_date").distinct()
-    kept_days = facts.select("event_date").distinct()
-    emptied = affected.join(kept_days, "event_date", "left_anti").join(current_days, "event_date", "left_semi")
-    stale = [r["event_date"] for r in emptied.collect()]
-    if stale:
-        clear_days(spark, facts_path, spec, stale)
-    spark.createDataFrame([(run_id, n_events)], RUN_SCHEMA).write.mode("append").parquet(runs_path)
+    written = Observation()
+    load_fact_days(facts.observe(written, F.collect_set("event_date").alias("days")), facts_path)
+    # Days left without any fact must be emptied explicitly.
+    missing = [day for day in days if day not in set(written.get["days"])]
+    stale = read_fact_days(spark, facts_path, spec).where(F.col("event_date").isin(missing)).select("event_date").distinct() if missing else None
+    if stale is not None and (found := [r["event_date"] for r in stale.collect()]):
+        clear_days(spark, facts_path, spec, found)
+
+
+def flatten_arrivals(events: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Flat rows of a metric's events, with the UTC day of their ``arrival``."""
+    return metric_rows(events, [spec], more={"arrival": F.to_date("server_received_at")})
 
 
 def finished_runs(spark: SparkSession, root: str) -> dict[str, int]:
@@ -169,9 +182,17 @@ def incremental_cls_refresh(spark: SparkSession, events_path: str, root: str) ->
     received = events.groupBy(F.to_date("server_received_at").alias("d")).count().where("d is not null").orderBy("d")
     days = [(r["d"], r["count"]) for r in received.collect()]
     done = finished_runs(spark, root)
-    for day, n_events in days:
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        if done.get(start.strftime("%Y%m%d%H%M%S")) == n_events:
-            continue
-        refresh_run(spark, events, root, start, start + timedelta(days=1), n_events=n_events)
+    pending = [(day, n_events) for day, n_events in days if done.get(day.isoformat()) != n_events]
+    if pending:
+        # Each new event is read and flattened once, and filed under its run.
+        arrival = F.to_date("server_received_at")
+        new = events.where(arrival.isin([day for day, _ in pending]))
+        flat = flatten_arrivals(new, CLS)
+        filed = f"{checkpoint_root(spark)}/staged/arrivals-{uuid.uuid4().hex}"
+        replace_table(flat, filed, partition_by=["arrival"])
+        flat = read_table(spark, filed, flat.schema)
+        for day, n_events in pending:
+            refresh_run(spark, flat.where(F.col("arrival") == day).drop("arrival"), root, day.isoformat(), n_events=n_events)
+    else:
+        create_if_missing(spark, f"{root}/facts", export_fact_schema(CLS), partition_by=["event_date"])
     return read_fact_days(spark, f"{root}/facts", CLS)

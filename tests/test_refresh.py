@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import event, events, param
 from compare import diff, rows_of_spark
-from pageperf.plans.export import export_metric_facts
+from pageperf.plans.export import export_metric_facts, metric_rows
 from pageperf.plans.refresh import read_fact_days, refresh_run
 from pageperf.specs import CLS
 
@@ -41,7 +41,8 @@ def test_each_run_matches_a_full_rebuild(spark, scratch):
     root = f"{scratch}/incremental"
     for received_day in (1, 2, 3):
         start = dt.datetime(2024, 8, received_day, tzinfo=UTC)
-        refresh_run(spark, log, root, start, start + dt.timedelta(days=1), CLS)
+        new = log.where(F.to_date("server_received_at") == start.date())
+        refresh_run(spark, metric_rows(new, [CLS]), root, start.date().isoformat())
         delivered = log.where(F.col("server_received_at") < F.lit(start + dt.timedelta(days=1)))
         expected = rows_of_spark(export_metric_facts(delivered, CLS))
         got = rows_of_spark(read_fact_days(spark, f"{root}/facts", CLS))
