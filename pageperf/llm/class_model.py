@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pageperf.llm.text import slices, words
 from pageperf.session import stage
@@ -122,21 +123,67 @@ def exchange(beside: np.ndarray, core: np.ndarray, n_classes: int, sweeps: int =
 SIDES = "token long, cells array<short>, n array<int>"
 
 
-def packed(tokens: np.ndarray, cells: np.ndarray, n: np.ndarray | None, width: int) -> pa.RecordBatch:
-    """One row for each token, with its different cells (under ``width``) and their counts."""
-    found, at = np.unique(tokens.view(np.int64), return_inverse=True)
-    keys, place = np.unique(at * width + cells, return_inverse=True)
-    sums = np.bincount(place, n, len(keys)).astype(np.int64)
-    bounds = pa.array(np.searchsorted(keys, np.arange(len(found) + 1) * width), pa.int32())
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``rows``, as sums over larger batches leave fewer rows."""
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.concat_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.concat_batches(held)
+
+
+def slots(hashes: np.ndarray, at: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each token, ``at`` where ``tokens`` holds it, and the hashes these numbers stand for."""
+    others, number = np.unique(hashes[at < 0], return_inverse=True)
+    out = at.copy()
+    out[at < 0] = len(tokens) + number
+    return out, np.concatenate([tokens, others])
+
+
+def packed(names: np.ndarray, slot: np.ndarray, cells: np.ndarray, n: np.ndarray | None, width: int) -> pa.RecordBatch:
+    """One row for each token ``names[slot]``, with its different cells (under ``width``) and their counts."""
+    if n is None:
+        keys, sums = np.unique(slot * width + cells, return_counts=True)
+    else:
+        keys, place = np.unique(slot * width + cells, return_inverse=True)
+        sums = np.bincount(place, n, len(keys))
+    own = keys // width
+    first = np.flatnonzero(np.diff(own, prepend=-1))
+    bounds = pa.array(np.append(first, len(keys)), pa.int32())
     lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in ((keys % width).astype(np.int16), sums.astype(np.int32))]
-    return pa.RecordBatch.from_arrays([pa.array(found), *lists], ["token", "cells", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(names[own[first]].view(np.int64)), *lists], ["token", "cells", "n"])
+
+
+def rare_pairs(training: DataFrame, tokens: np.ndarray) -> DataFrame:
+    """Every occurrence of a token that isn't in ``tokens``, with those to its ``left`` (NULL at a text's start) and ``right``.
+
+    Neighbours in ``tokens`` are given by their place there, as ``-1 - place``.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(tokens)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            found, offsets = tokens_of(part.column("text"))
+            place = places(found, shared.value)
+            code = np.where(place >= 0, -1 - place, found.view(np.int64))
+            at = np.flatnonzero(place < 0)
+            left = pa.array(code[at - 1], mask=np.isin(at, offsets[:-1]))
+            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), left, pa.array(code[at + 1])], ["token", "left", "right"])
+
+    return stage(training.select("text").mapInArrow(run, "token long, left long, right long"), "pairs")
 
 
-def beside_classes(training: DataFrame, tokens: np.ndarray, classes: np.ndarray, rest: DataFrame | None, k: int) -> DataFrame:
+def beside_classes(training: DataFrame, tokens: np.ndarray, classes: np.ndarray, pairs: DataFrame, rest: DataFrame | None, k: int) -> DataFrame:
     """How often each class stands before (cells under ``k``) and after each token of the training texts.
 
     Classes of ``tokens`` are looked up in tasks, those of all others by a join
-    with ``rest``.  Neighbours without a class (-1, or no ``rest``) don't count.
+    of their ``pairs`` with ``rest``.  Neighbours without a class (-1, or no
+    ``rest``) don't count.
     """
     shared = training.sparkSession.sparkContext.broadcast((tokens, classes))
 
@@ -144,56 +191,95 @@ def beside_classes(training: DataFrame, tokens: np.ndarray, classes: np.ndarray,
         for part in slices(batches, "text"):
             found, offsets = tokens_of(part.column("text"))
             at = places(found, shared.value[0])
-            label = np.where(at >= 0, shared.value[1][at] if len(shared.value[1]) else -1, -1)
+            label = labels_at(at, shared.value[1])
             left, right = before(label, offsets, k), np.append(label[1:], -1)
             right[offsets[1:] - 1] = -1  # nothing stands after a text's end
-            cells = np.concatenate([left, np.where(right >= 0, right + k, -1)])
-            yield packed(np.concatenate([found, found])[cells >= 0], cells[cells >= 0], None, 2 * k)
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found, offsets = tokens_of(part.column("text"))
-            at = np.flatnonzero(places(found, shared.value[0]) < 0)
-            left = pa.array(found[at - 1].view(np.int64), mask=np.isin(at, offsets[:-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), left, pa.array(found[at + 1].view(np.int64))], ["token", "left", "right"])
+            slot, names = slots(found, at, shared.value[0])
+            yield packed(names, np.concatenate([slot[left >= 0], slot[right >= 0]]), np.concatenate([left[left >= 0], right[right >= 0] + k]), None, 2 * k)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, 500_000):
             label = batch["class"].to_numpy().astype(np.int64)
             inside = batch["left"].is_valid().to_numpy(zero_copy_only=False)
-            words = np.concatenate([batch["left"].drop_null().to_numpy(), batch["right"].to_numpy()])
-            yield packed(words, np.concatenate([label[inside] + k, label]), None, 2 * k)
+            code = np.concatenate([batch["left"].drop_null().to_numpy(), batch["right"].to_numpy()])
+            slot, names = slots(code.view(np.uint64), np.where(code < 0, -1 - code, -1), shared.value[0])
+            yield packed(names, slot, np.concatenate([label[inside] + k, label]), None, 2 * k)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # rows of the last token, which may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            column = batch["token"].to_numpy()
-            cut = int(np.searchsorted(column, column[-1]))
-            if cut or (held and held[0]["token"][0].as_py() != column[0]):
-                yield sum_rows([*held, batch.slice(0, cut)], 2 * k)
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield sum_rows(held, 2 * k)
-
-    texts = training.select("text")
-    sides = texts.mapInArrow(known, SIDES)
+        last = None  # the last token so far, which may go on in the next batch
+        for batch in gathered(batches, 50_000):
+            rows = sum_rows(batch if last is None else pa.concat_batches([last, batch]), 2 * k)
+            yield rows.slice(0, rows.num_rows - 1)
+            last = rows.slice(rows.num_rows - 1)
+        if last is not None:
+            yield last
+
+    sides = training.select("text").mapInArrow(known, SIDES)
     if rest is not None:
-        pairs = texts.mapInArrow(rare, "token long, left long, right long")
         sides = sides.union(pairs.join(rest.select("token", "class"), "token").select("left", "right", "class").mapInArrow(joined, SIDES))
     return stage(sides.repartition("token").sortWithinPartitions("token").mapInArrow(summed, SIDES), "sides")
 
 
-def sum_rows(batches: list[pa.RecordBatch], width: int) -> pa.RecordBatch:
-    """``packed`` rows with those of the same token added up."""
-    table = pa.Table.from_batches(batches).combine_chunks()
-    tokens, cells, n = flat(table)
-    return packed(tokens, cells, n, width)
+def transitions(training: DataFrame, tokens: np.ndarray, classes: np.ndarray, pairs: DataFrame, rest: DataFrame, k: int) -> np.ndarray:
+    """How often each class follows each other one in the training texts (``k`` x ``k``, the class before first)."""
+    shared = training.sparkSession.sparkContext.broadcast((tokens, classes))
+    schema = "left long, right long, token long, n long"
+
+    def counted(totals: np.ndarray) -> pa.RecordBatch:
+        cells = np.flatnonzero(totals)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cells // k), pa.array(cells % k), pa.nulls(len(cells), pa.int64()), pa.array(totals[cells])], ["left", "right", "token", "n"])
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(k * k, np.int64)
+        for part in slices(batches, "text"):
+            found, offsets = tokens_of(part.column("text"))
+            label = labels_at(places(found, shared.value[0]), shared.value[1])
+            left = before(label, offsets, k)
+            totals += np.bincount((left * k + label)[(left >= 0) & (label >= 0)], minlength=k * k)
+        yield counted(totals)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(k * k, np.int64)
+        for batch in gathered(batches, 500_000):
+            own = batch["class"].to_numpy().astype(np.int64)
+            # Before a text's first token stands the class of ends.  A rare token to the left counts this pair itself.
+            start = batch["left"].is_null().to_numpy(zero_copy_only=False)
+            left, right = batch["left"].fill_null(0).to_numpy(), batch["right"].to_numpy()
+            left_class = np.where(start, k - 1, labels_at(np.where(left < 0, -1 - left, -1), shared.value[1]))
+            right_class = labels_at(np.where(right < 0, -1 - right, -1), shared.value[1])
+            totals += np.bincount((left_class * k + own)[left_class >= 0], minlength=k * k)
+            totals += np.bincount((own * k + right_class)[right_class >= 0], minlength=k * k)
+            both = right_class < 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[both]), pa.nulls(both.sum(), pa.int64()), pa.array(right[both]), pa.array(np.ones(both.sum(), np.int64))],
+                ["left", "right", "token", "n"])
+        yield counted(totals)
+
+    labelled = rest.select("token", "class")
+    steps = training.select("text").mapInArrow(known, schema).union(pairs.join(labelled, "token").select("left", "right", "class").mapInArrow(rare, schema))
+    out = np.zeros((k, k))
+    sums = steps.join(labelled, "token", "left").groupBy("left", F.coalesce("right", "class").alias("right")).agg(F.sum("n"))
+    for left, right, n in sums.collect():
+        out[left, right] = n
+    return out
+
+
+def labels_at(at: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Classes of tokens by their places in the model; -1 where it doesn't hold them."""
+    return np.where(at >= 0, classes[at], -1) if len(classes) else np.full(len(at), -1)
 
 
-def flat(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sum_rows(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """``packed`` rows in the order of their tokens, with those of the same token added up."""
+    _, cells, n = flat(rows)
+    tokens = rows["token"].to_numpy()
+    new = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+    slot = np.repeat(np.cumsum(new) - 1, pc.list_value_length(rows["cells"]).to_numpy())
+    return packed(tokens[new], slot, cells, n, width)
+
+
+def flat(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token, cell and count of every cell of ``packed`` rows."""
     cells, n = pc.list_flatten(rows["cells"]), pc.list_flatten(rows["n"])
     sizes = pc.list_value_length(rows["cells"]).to_numpy()
@@ -210,11 +296,11 @@ def class_totals(sides: DataFrame, tokens: np.ndarray, classes: np.ndarray, rest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros(2 * k * k)
-        for batch in batches:
+        for batch in gathered(batches, 50_000):
             found, cells, n = flat(batch)
             at = places(found.view(np.uint64), shared.value[0])
             own = np.repeat(batch["class"].to_numpy(), pc.list_value_length(batch["cells"]).to_numpy()).astype(np.int64)
-            label = np.where(at >= 0, shared.value[1][at] if len(shared.value[1]) else -1, own)
+            label = np.where(at >= 0, labels_at(at, shared.value[1]), own)
             out += np.bincount((label * 2 * k + cells)[label >= 0], n[label >= 0], len(out))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out))), pa.array(out)], ["cell", "n"])
 
@@ -230,7 +316,7 @@ def assigned(sides: DataFrame, totals: np.ndarray, k: int) -> DataFrame:
     gain = np.log(smooth / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0, keepdims=True) * smooth.sum()).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, 10_000):
             _, cells, n = flat(batch)
             row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["cells"]).to_numpy())
             counts = np.bincount(row * 2 * k + cells, n, batch.num_rows * 2 * k).reshape(-1, 2 * k)
@@ -248,7 +334,7 @@ def before(label: np.ndarray, offsets: np.ndarray, n_classes: int) -> np.ndarray
     return out
 
 
-def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, max_core: int = 512, min_share: float = 1e-6,
+def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, max_core: int = 512, min_share: float = 2e-7,
         sweeps: int = 2) -> tuple[ClassModel, DataFrame]:
     """Learn from all texts of ``training``; returns the model and the counts and classes of the tokens it leaves out.
 
@@ -276,16 +362,16 @@ def fit(training: DataFrame, n_classes: int = 64, max_clustered: int = 16_384, m
         beside = neighbours(training, tokens[clustered], tokens[core])
         classes[clustered] = exchange(beside, np.searchsorted(clustered, core), n_classes)
     classes[tokens == END] = k - 1
+    pairs = rare_pairs(training, tokens)
     rest = None
     for _ in range(sweeps):
-        sides = beside_classes(training, tokens, classes, rest, k)
+        sides = beside_classes(training, tokens, classes, pairs, rest, k)
         found = assigned(sides, class_totals(sides, tokens, classes, rest, k), k)
         labelled = stage(counts.join(found, "token", "left").withColumn("class", F.coalesce("class", F.lit(0).cast("short"))), "classes")
         known = labelled.where(is_frequent).select("token", "class").toArrow()
         classes[np.searchsorted(tokens, known["token"].to_numpy().view(np.uint64))] = known["class"].to_numpy()
         rest = labelled.where(~is_frequent)
-    sides = beside_classes(training, tokens, classes, rest, k)
-    steps = class_totals(sides, tokens, classes, rest, k)[:, :k].T
+    steps = transitions(training, tokens, classes, pairs, rest, k)
     in_class = steps.sum(axis=0)
     in_class[k - 2] += SMOOTHING  # words never seen
     return ClassModel(tokens, n, classes, steps, in_class, n_tokens, n_distinct), rest
@@ -300,7 +386,9 @@ def score(documents: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame
     counts as empty and has its end as only token; repeated rows stay repeated.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    named = documents.drop("n_tokens", "n_known", "base_score", "score")
+    others = [c for c in documents.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
+    # Input columns travel as one, so that their names can't clash with those used here.
+    named = documents.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -339,16 +427,16 @@ def score(documents: DataFrame, model: ClassModel, rest: DataFrame) -> DataFrame
             sums = np.add.reduceat(class_score, offsets[:-1]) if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-3], pa.array(batch["score"].to_numpy() + sums)], [*batch.schema.names[:-3], "score"])
 
-    others = named.drop("text")
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others.schema)
-    scored = named.mapInArrow(run, f"{fields}n_tokens long, n_known long, base_score double, score double, missing array<long>, labels array<short>")
-    scored = stage(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    looked_up = scored.select("_row", F.posexplode("missing").alias("at", "token")).join(rest, "token", "left")
+    scores = "n_tokens long, n_known long, base_score double, score double"
+    result, open_result = (T.StructType([named.schema["row"], *T.StructType.fromDDL(text)]) for text in (scores, f"{scores}, missing array<long>, labels array<short>"))
+    scored = named.mapInArrow(run, open_result)
+    scored = stage(scored.withColumn("at_row", F.monotonically_increasing_id()), "scored")
+    looked_up = scored.select("at_row", F.posexplode("missing").alias("at", "token")).join(rest, "token", "left")
     unseen = F.lit(len(model.steps) - 2).cast("short")
     found = F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", unseen).alias("class"))
-    more = looked_up.groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("_more"), F.array_sort(F.collect_list(found)).alias("others"))
-    return scored.join(more, "_row", "left").select(
-        *others.columns, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("_more", F.lit(0.0))).alias("base_score"), "score", "labels", "others").mapInArrow(
-            finish, f"{fields}n_tokens long, n_known long, base_score double, score double")
+    more = looked_up.groupBy("at_row").agg(
+        F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"), F.array_sort(F.collect_list(found)).alias("others"))
+    return scored.join(more, "at_row", "left").select(
+        "row", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score", "labels", "others").mapInArrow(
+            finish, result).select("row.*", "n_tokens", "n_known", "base_score", "score")

@@ -9,6 +9,7 @@ import collections
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -157,6 +158,27 @@ def test_rare_words_get_classes_from_all_neighbours(spark):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores) + 60 * 10
 
 
+def test_class_model_equals_plain_python(spark):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 40) % 300) for _ in range(40)] + ["", None, "w1 " * 3000]  # made-up words
+    table = spark.createDataFrame([(i, t, "kept", i) for i, t in enumerate(texts)], "doc_id long, text string, labels string, `at_row` long")
+    model, rest = class_model.fit(table, n_classes=4, max_clustered=30, max_core=10, min_share=0.002)
+    known = {int(t): (int(n), int(c)) for t, n, c in zip(model.tokens, model.counts, model.classes)}
+    known |= {r.token: (r.n, r["class"]) for r in rest.collect()}
+    rows = [class_model.tokens_of(pa.array([t or ""]))[0].tolist() for t in texts]
+    steps = np.zeros((6, 6))
+    for row in rows:
+        labels = [5, *(known[t][1] for t in row)]  # the class of ends stands before a text's first token
+        np.add.at(steps, (labels[:-1], labels[1:]), 1)
+    assert (model.steps == steps).all()
+    smooth, size = (steps + 0.1) / (steps + 0.1).sum(axis=1, keepdims=True), steps.sum(axis=0)
+    got = {r.doc_id: r for r in class_model.score(table, model, rest).collect()}
+    for i, row in enumerate(rows):
+        labels = [5, *(known[t][1] for t in row)]
+        expected = sum(math.log10(smooth[a, b] * known[t][0] / (size[b] + 0.1 * (b == 4))) for a, b, t in zip(labels, labels[1:], row))
+        assert math.isclose(got[i].score, expected, rel_tol=1e-9) and (got[i].labels, got[i].at_row) == ("kept", i)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, x.tolist()) for i, x in enumerate(rng.normal(size=(60, 7)))]
