@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pageperf.plans import dashboard as dash
 from pageperf.plans import export as ex
 from pageperf.plans import measurements as ms
+from pageperf.plans import priorities as pr
 from pageperf.plans import profiles as pf
 from pageperf.plans import quality as qa
 from pageperf.plans import refresh as rf
 from pageperf.plans import report as rp
 from pageperf.plans import sessions as ss
+from pageperf.plans import versions as vs
 from pageperf.plans import flatten as fl
 from pageperf.session import output_path, stage
 from pageperf.sinks.tables import read_table, replace_table
@@ -492,6 +494,21 @@ def page_period_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.page_period_figures(spark, events_of(spark, data_dir), _measurements(spark, data_dir), target)
 
 
+def page_rating_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page has enough measurements to trust its rating."""
+    return pr.page_rating_certainty(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+
+
+def site_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages to repair first until the whole site passes."""
+    return pr.site_repair_plan(_measurements(spark, data_dir), bounds_of(spark, data_dir))
+
+
+def weekly_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each device, browser, medium and page contributes to a metric's weekly change."""
+    return pr.weekly_change_drivers(_measurements(spark, data_dir))
+
+
 # --- data quality ---------------------------------------------------------
 
 def param_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,6 +531,11 @@ def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.duplicate_event_rows(events_of(spark, data_dir))
 
 
+def last_received_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a measurement's highest report is also the one received last."""
+    return qa.last_received_check(events_of(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, per day and delay bucket."""
     return qa.late_arrival_profile(events_of(spark, data_dir))
@@ -581,6 +603,13 @@ def facts_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.replace_days_demo(spark, events_of(spark, data_dir), new_version(spark, "lcp_facts_by_day"))
 
 
+def published_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact tables for each week, and show how later versions restate earlier days."""
+    tables = {s.name: new_version(spark, f"published_{s.name.lower()}_facts") for s in METRICS}
+    versions = vs.publish_weekly_facts(spark, events_of(spark, data_dir), tables)
+    return vs.restated_days(vs.all_versions(spark, tables), versions)
+
+
 def cls_facts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh CLS facts run by run from newly arrived events only."""
     return rf.incremental_cls_refresh(spark, table_path(data_dir, "vitals_events"),

@@ -224,6 +224,16 @@ def value_at_rank(counts: DataFrame, keys: Sequence[str], value: str, count: str
     return running.where(hit).select(*keys, F.col("_n").cast("bigint").alias(count_col), F.col(value).alias(out))
 
 
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], value: str, count: str, ranks: dict[str, Column], count_col: str = "n") -> DataFrame:
+    """Like ``value_at_rank`` for several ranks: ``ranks`` maps output columns to ranks over ``_n``.
+
+    A rank below 1 or above the group's size gives NULL.
+    """
+    running = _running_counts(counts, keys, value, count)
+    picks = [F.max(F.when((F.col("_until") - F.col(count) < rank) & (rank <= F.col("_until")), F.col(value))).alias(out) for out, rank in ranks.items()]
+    return running.groupBy(*keys, F.col("_n").cast("bigint").alias(count_col)).agg(*picks)
+
+
 def quantile_profile(df: DataFrame, keys: Sequence[str], value: str, intervals: int = 100) -> DataFrame:
     """All exact quantile boundaries per group: ``n`` and ``boundaries``, an
     array of ``intervals + 1`` values from the minimum to the maximum.

@@ -65,7 +65,7 @@ def metric_rows(events: DataFrame, specs: Sequence[MetricSpec],
                 date_range: tuple[str | None, str | None] | None = None, more: dict[str, Column] | None = None) -> DataFrame:
     """Flat rows of the given metrics' events, before any validation.
 
-    ``more`` adds columns of one metric's rows, computed from the event.
+    ``more`` adds columns computed from the event.
 
     The metric and date filters apply to the stored columns, ahead of the
     flattening, so they reach the Parquet scan.
@@ -87,7 +87,7 @@ def metric_rows(events: DataFrame, specs: Sequence[MetricSpec],
             masked.append(F.when(F.col("event_name").isin(owners), F.col(c)).alias(c))
         else:
             masked.append(F.col(c))
-    return flat.select(*masked)
+    return flat.select(*masked, *(more or {}))
 
 
 def export_facts(

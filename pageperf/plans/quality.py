@@ -16,7 +16,7 @@ from pageperf.functions.scalars import exact_mean, parse_compact_date
 from pageperf.operators.percentiles import group_percentile
 from pageperf.operators.ranking import rank_by_value
 from pageperf.plans.export import THRESHOLD_KEYS, combined_tie_order, metric_rows
-from pageperf.plans.flatten import METRIC_NAMES, filter_event_name, flatten_metric_events, split_quarantine
+from pageperf.plans.flatten import METRIC_NAMES, filter_event_name, flatten_events, flatten_metric_events, split_quarantine
 from pageperf.session import stage
 from pageperf.specs import EVENT_SCHEMA, METRICS
 
@@ -312,3 +312,20 @@ def route_gap_by_page(export_facts: DataFrame, report_facts: DataFrame) -> DataF
         "export_avg", "report_avg",
         (F.col("report_avg") - F.col("export_avg")).alias("avg_gap"),
     )
+
+
+def last_received_check(events: DataFrame) -> DataFrame:
+    """Whether the report received last is also a measurement's highest, and
+    what the 75th percentile would be from either, in seconds."""
+    columns = ["event_name", "event_timestamp", "metric_id", "metric_value"]
+    flat = flatten_events(filter_event_name(events, METRIC_NAMES), columns, more={"received": F.col("server_received_at")})
+    measured = split_quarantine(flat)[0].groupBy("event_name", "metric_id").agg(
+        F.max("metric_value").alias("highest"), F.max(F.struct("received", "metric_value")).getField("metric_value").alias("last"),
+        (F.min("event_timestamp") < F.max("event_timestamp")).alias("repeated"))
+    measured = stage(measured, "last-received")
+    counts = measured.groupBy("event_name").agg(
+        F.count("*").alias("measurements"), F.count_if("repeated").alias("repeated"), F.count_if(F.col("last") < F.col("highest")).alias("last_is_lower"))
+    for column in ("highest", "last"):
+        p75 = group_percentile(measured, ["event_name"], column, 0.75, "nearest", out="p75", null_keys=False)
+        counts = counts.join(p75.select("event_name", (F.col("p75") / 1000).alias(f"p75_{column}")), "event_name")
+    return counts
