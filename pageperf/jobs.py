@@ -34,6 +34,7 @@ from pageperf.specs import CLS, INP, LCP, METRICS, MetricSpec, export_fact_schem
 from pageperf.streaming import counts as stream_counts
 from pageperf.streaming import highest as stream_highest
 from pageperf.streaming import hourly as stream_hourly
+from pageperf.streaming import incidents as stream_incidents
 from pageperf.streaming import ingest as stream_ingest
 from pageperf.streaming import sessions as stream_sessions
 
@@ -643,6 +644,11 @@ def stream_session_interactions(spark: SparkSession, data_dir: str) -> DataFrame
     return stream_sessions.run(spark, table_path(data_dir, "vitals_events"), new_version(spark, "stream_sessions"))
 
 
+def stream_slow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which a metric is POOR, kept up to date on the stream."""
+    return stream_incidents.run(spark, table_path(data_dir, "vitals_events"), bounds_of(spark, data_dir), new_version(spark, "stream_incidents"))
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum end-to-end slice: CLS facts from the nested log."""
     return ex.export_metric_facts(events_of(spark, data_dir), CLS).select(

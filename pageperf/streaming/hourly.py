@@ -1,67 +1,64 @@
 """Hourly per-page report counts and mean values, on the stream.
 
-A streaming aggregation over one-hour event-time windows keeps its running
-totals in Spark's state store; the watermark on ``event_timestamp`` accepts
-rows up to ``allowed_lateness`` behind the latest event and lets Spark drop
-the state of older windows.  In update mode each micro-batch emits the
-windows it changed; they are recorded under the batch id, and the current
-table keeps each window's latest totals.
+Each micro-batch is reduced to one row per hour, metric and page, stored under
+the batch id, so a replay after a failure writes the same rows again.  The
+totals are the sums of these rows: a report counts however late it comes, and
+no state has to be held for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import types as T
 
 from pageperf.functions.scalars import EXACT_SCALE
-from pageperf.plans.flatten import flatten_metric_events
-from pageperf.sinks.tables import replace_partitions
+from pageperf.plans.flatten import flatten_metric_events, split_quarantine
+from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions
 from pageperf.streaming.source import read_event_stream, run_batches, state_root
 
 KEYS = ("window_start", "event_name", "page_location_clean")
-RESULT_COLUMNS = (*KEYS, "reports", "avg_value", "max_value")
+PARTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("event_name", T.StringType()),
+    T.StructField("page_location_clean", T.StringType()),
+    T.StructField("reports", T.LongType()),
+    T.StructField("total", T.DecimalType(38, EXACT_SCALE)),
+    T.StructField("max_value", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 
-def hourly_totals(stream: DataFrame, allowed_lateness: str = "11 days", divisor: int = 1000) -> DataFrame:
-    """Running hourly totals per metric and page of valid reports (values in seconds)."""
-    flat = flatten_metric_events(stream, columns=(
-        "event_timestamp", "event_name", "metric_id", "metric_value", "page_location_clean"
-    )).where(F.col("metric_id").isNotNull() & F.col("metric_value").isNotNull())
+def hourly_parts(events: DataFrame, divisor: int = 1000) -> DataFrame:
+    """Counts, sums and largest values of valid reports per hour, metric and page (values in seconds)."""
+    flat = flatten_metric_events(events, columns=("event_timestamp", "event_name", "metric_id", "metric_value", "page_location_clean"))
     seconds = F.col("metric_value") / F.lit(float(divisor))
     return (
-        flat.withWatermark("event_timestamp", allowed_lateness)
+        split_quarantine(flat)[0]
         .groupBy(F.window("event_timestamp", "1 hour"), "event_name", "page_location_clean")
         .agg(
             F.count(F.lit(1)).alias("reports"),
-            F.sum(seconds.cast(f"decimal(38,{EXACT_SCALE})")).alias("_sum"),
+            F.sum(seconds.cast(f"decimal(38,{EXACT_SCALE})")).alias("total"),
             F.max(seconds).alias("max_value"),
         )
-        .select(
-            F.col("window.start").alias("window_start"), "event_name", "page_location_clean",
-            "reports", (F.col("_sum").cast("double") / F.col("reports")).alias("avg_value"), "max_value",
-        )
+        .select(F.col("window.start").alias("window_start"), "event_name", "page_location_clean", "reports", "total", "max_value")
     )
 
 
-def latest_totals(changes: DataFrame) -> DataFrame:
-    """Each window's totals from the last batch that updated it."""
-    keys = list(KEYS)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    latest = changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return latest.select(*RESULT_COLUMNS)
+def hourly_totals(parts: DataFrame) -> DataFrame:
+    """Reports, mean and largest value of each hour, metric and page over all batches."""
+    sums = parts.groupBy(*KEYS).agg(F.sum("reports").alias("reports"), F.sum("total").alias("total"), F.max("max_value").alias("max_value"))
+    return sums.select(*KEYS, "reports", (F.col("total").cast("double") / F.col("reports")).alias("avg_value"), "max_value")
 
 
-def run(spark: SparkSession, events_path: str, root: str, allowed_lateness: str = "11 days") -> DataFrame:
+def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:
     """Fold every newly arrived event into the hourly totals; return the table."""
     base = state_root(root, events_path)
-    changes_path = f"{base}/changes"
+    parts = f"{base}/parts"
+    create_if_missing(spark, parts, PARTS_SCHEMA, ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), changes_path, ["batch_id"])
+        replace_partitions(hourly_parts(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), parts, ["batch_id"])
 
-    totals = hourly_totals(read_event_stream(spark, events_path), allowed_lateness)
-    run_batches(totals, f"{base}/_checkpoint", handle, output_mode="update")
-    # Batches without metric events write no files that would tell the columns.
-    schema = StructType([*totals.schema.fields, StructField("batch_id", LongType())])
-    return latest_totals(spark.read.schema(schema).parquet(changes_path))
+    run_batches(read_event_stream(spark, events_path), f"{base}/_checkpoint", handle)
+    return hourly_totals(read_table(spark, parts, PARTS_SCHEMA))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from builders import event, events, param
 from compare import diff, rows_of_spark
 from pageperf.plans.measurements import final_measurements
 from pageperf.sources.events import scan_event_shards
-from pageperf.streaming import counts, highest, hourly, ingest, sessions
+from pageperf.streaming import counts, highest, hourly, incidents, ingest, sessions
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +62,6 @@ def test_restarted_streams_match_batch_results(spark, arrivals, scratch):
 
 
 def test_sessions_split_on_thirty_idle_minutes(spark):
-    import datetime as dt
-
     t0 = dt.datetime(2024, 8, 1, 10, 0, 0)
     # Made-up browser ids and measurements.
     rows = [
@@ -81,3 +82,33 @@ def test_log_without_metric_events_gives_an_empty_table(spark, small, scratch, j
     log = scan_event_shards(spark, f"{small}/vitals_events.parquet")
     log.where("event_name not in ('LCP', 'INP', 'CLS')").limit(20).write.parquet(folder)
     assert job.run(spark, folder, f"{folder}_state").count() == 0
+
+
+def test_late_reports_change_incidents_and_hours(spark, scratch):
+    folder, root = f"{scratch}/slow", f"{scratch}/slow_state"
+    bounds = spark.createDataFrame([("LCP", 2.5, 4.0, "s")], "metric string, good_max double, poor_above double, unit string")
+
+    def arrive(hour, fast, slow):
+        """Reports of one hour, each delivered twice, however long ago that hour is."""
+        rows = [event("LCP", params=[param("metric_id", f"{hour}-{value}-{i}"), param("metric_value", value)], ts=dt.datetime(2024, 8, 1, hour, i))
+                for value, n in ((1000.0, fast), (5000.0, slow)) for i in range(n)]
+        events(spark, rows + rows).coalesce(1).write.mode("append").parquet(folder)
+
+    def found():
+        rows = incidents.run(spark, folder, bounds, root).collect()
+        return sorted((r.incident_start.hour, r.incident_end.hour, r.reports, r.poor_reports, r.worst_value) for r in rows)
+
+    arrive(8, 7, 3)
+    arrive(10, 7, 3)
+    arrive(12, 6, 2)  # too few
+    arrive(14, 9, 3)  # a quarter exactly
+    assert found() == [(8, 9, 10, 3, 5.0), (10, 11, 10, 3, 5.0)]
+    arrive(9, 0, 10)
+    assert found() == [(8, 11, 30, 16, 5.0)]
+    arrive(10, 20, 3)  # with 13 fast reports that weren't there
+    assert found() == [(8, 10, 20, 13, 5.0)]
+    events(spark, [event("LCP", params=[param("metric_id", "new"), param("metric_value", 3000.0)], ts=dt.datetime(2025, 8, 1))]).write.mode("append").parquet(folder)
+    hourly.run(spark, folder, f"{root}/hourly")
+    arrive(14, 1, 0)  # a year late
+    totals = {r.window_start: (r.reports, r.avg_value) for r in hourly.run(spark, folder, f"{root}/hourly").collect()}
+    assert totals[dt.datetime(2024, 8, 1, 14)] == (26, (20 * 1.0 + 6 * 5.0) / 26)
