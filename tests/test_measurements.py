@@ -35,3 +35,8 @@ def rows_of(df):
 def test_approximate_page_percentiles_of_few_values_are_exact(spark):
     rows = measured(spark, *({"value": float(v)} for v in range(1, 9)), {"page_location_clean": None}, {"event_name": "INP", "value": 0.3})
     assert rows_of(ms.approx_page_p75(rows)) == {("LCP", "/", 8, 6.0), ("INP", "/", 1, 0.3)}
+
+
+def test_channels_with_mean_and_good_share(spark, bounds):
+    rows = measured(spark, {"value": 2.5}, {"value": 3.5}, {"source_medium": None, "search_engine": None, "value": 1.0})
+    assert rows_of(ms.channel_average(rows, bounds)) == {("LCP", "organic", "search", 2, 3.0, 0.5), ("LCP", None, None, 1, 1.0, 1.0)}
