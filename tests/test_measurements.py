@@ -40,3 +40,9 @@ def test_approximate_page_percentiles_of_few_values_are_exact(spark):
 def test_channels_with_mean_and_good_share(spark, bounds):
     rows = measured(spark, {"value": 2.5}, {"value": 3.5}, {"source_medium": None, "search_engine": None, "value": 1.0})
     assert rows_of(ms.channel_average(rows, bounds)) == {("LCP", "organic", "search", 2, 3.0, 0.5), ("LCP", None, None, 1, 1.0, 1.0)}
+
+
+def test_browsers_and_devices_without_a_name_are_groups(spark):
+    rows = measured(spark, {"value": 1.0}, {"value": 2.0}, {"browser": None, "value": 4.0}, {"browser": None, "device": None, "value": 8.0})
+    assert rows_of(ms.browser_device_matrix(rows)) == {
+        ("LCP", "Chrome", "mobile", 2, 1.5, 2.0), ("LCP", None, "mobile", 1, 4.0, 4.0), ("LCP", None, None, 1, 8.0, 8.0)}
