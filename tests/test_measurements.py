@@ -46,3 +46,9 @@ def test_browsers_and_devices_without_a_name_are_groups(spark):
     rows = measured(spark, {"value": 1.0}, {"value": 2.0}, {"browser": None, "value": 4.0}, {"browser": None, "device": None, "value": 8.0})
     assert rows_of(ms.browser_device_matrix(rows)) == {
         ("LCP", "Chrome", "mobile", 2, 1.5, 2.0), ("LCP", None, "mobile", 1, 4.0, 4.0), ("LCP", None, None, 1, 8.0, 8.0)}
+
+
+def test_layout_shift_targets_with_share_of_poor_ones(spark, bounds):
+    rows = measured(spark, *({"event_name": "CLS", **row} for row in (
+        {"value": 0.25, "shift_time": 1.0}, {"value": 0.5, "shift_time": 2.0}, {"element": None, "value": 0.5})), {"value": 9.0})
+    assert rows_of(ms.cls_shift_targets(rows, bounds)) == {("img", 2, 1, 0.5, 1.5), (None, 1, 1, 1.0, None)}
