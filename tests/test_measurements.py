@@ -52,3 +52,8 @@ def test_layout_shift_targets_with_share_of_poor_ones(spark, bounds):
     rows = measured(spark, *({"event_name": "CLS", **row} for row in (
         {"value": 0.25, "shift_time": 1.0}, {"value": 0.5, "shift_time": 2.0}, {"element": None, "value": 0.5})), {"value": 9.0})
     assert rows_of(ms.cls_shift_targets(rows, bounds)) == {("img", 2, 1, 0.5, 1.5), (None, 1, 1, 1.0, None)}
+
+
+def test_interaction_targets_with_share_of_poor_ones(spark, bounds):
+    rows = measured(spark, *({"event_name": "INP", **row} for row in ({"value": 0.5}, {"value": 0.75}, {"element": None, "value": 0.1})), {"value": 9.0})
+    assert rows_of(ms.inp_target_hotspots(rows, bounds)) == {("img", 2, 1, 0.5, 0.75), (None, 1, 0, 0.0, 0.1)}
