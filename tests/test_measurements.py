@@ -57,3 +57,8 @@ def test_layout_shift_targets_with_share_of_poor_ones(spark, bounds):
 def test_interaction_targets_with_share_of_poor_ones(spark, bounds):
     rows = measured(spark, *({"event_name": "INP", **row} for row in ({"value": 0.5}, {"value": 0.75}, {"element": None, "value": 0.1})), {"value": 9.0})
     assert rows_of(ms.inp_target_hotspots(rows, bounds)) == {("img", 2, 1, 0.5, 0.75), (None, 1, 0, 0.0, 0.1)}
+
+
+def test_elements_by_device_with_parts_of_their_lcp(spark):
+    rows = measured(spark, {"value": 2.0, "ttfb": 0.5, "render_delay": 1.0}, {"value": 4.0, "ttfb": 1.5}, {"element": None, "device": None}, {"event_name": "CLS"})
+    assert rows_of(ms.lcp_element_device_breakdown(rows)) == {("img", "mobile", 2, 3.0, 1.0, 1.0), (None, None, 1, 1.0, None, None)}
