@@ -62,3 +62,9 @@ def test_interaction_targets_with_share_of_poor_ones(spark, bounds):
 def test_elements_by_device_with_parts_of_their_lcp(spark):
     rows = measured(spark, {"value": 2.0, "ttfb": 0.5, "render_delay": 1.0}, {"value": 4.0, "ttfb": 1.5}, {"element": None, "device": None}, {"event_name": "CLS"})
     assert rows_of(ms.lcp_element_device_breakdown(rows)) == {("img", "mobile", 2, 3.0, 1.0, 1.0), (None, None, 1, 1.0, None, None)}
+
+
+def test_share_of_the_server_response_in_a_pages_lcp(spark):
+    rows = measured(spark, {"value": 2.0, "ttfb": 0.5, "render_delay": 1.0}, {"value": 6.0, "ttfb": 1.5}, {"page_location_clean": "/still", "value": 0.0, "ttfb": 0.0},
+                    {"page_location_clean": None})
+    assert rows_of(ms.lcp_subpart_breakdown(rows)) == {("/", 2, 4.0, 1.0, 1.0, 0.25), ("/still", 1, 0.0, 0.0, None, None)}
