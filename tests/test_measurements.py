@@ -68,3 +68,10 @@ def test_share_of_the_server_response_in_a_pages_lcp(spark):
     rows = measured(spark, {"value": 2.0, "ttfb": 0.5, "render_delay": 1.0}, {"value": 6.0, "ttfb": 1.5}, {"page_location_clean": "/still", "value": 0.0, "ttfb": 0.0},
                     {"page_location_clean": None})
     assert rows_of(ms.lcp_subpart_breakdown(rows)) == {("/", 2, 4.0, 1.0, 1.0, 0.25), ("/still", 1, 0.0, 0.0, None, None)}
+
+
+def test_regressions_against_the_seven_days_before(spark):
+    scores = [(day(1), "LCP", "/", 9.0), (day(2), "LCP", "/", 1.0), (day(8), "LCP", "/", 3.0), (day(9), "LCP", "/", 4.0), (day(20), "LCP", "/", 9.0)]
+    got = ms.page_day_regression(spark.createDataFrame(scores, "event_date date, event_name string, page_location_clean string, p75 double"))
+    assert rows_of(got.drop("event_name", "page_location_clean")) == {
+        (day(2), 1.0, 9.0, 1 / 9 - 1, False), (day(8), 3.0, 5.0, 3 / 5 - 1, False), (day(9), 4.0, 2.0, 1.0, True)}
