@@ -75,3 +75,10 @@ def test_regressions_against_the_seven_days_before(spark):
     got = ms.page_day_regression(spark.createDataFrame(scores, "event_date date, event_name string, page_location_clean string, p75 double"))
     assert rows_of(got.drop("event_name", "page_location_clean")) == {
         (day(2), 1.0, 9.0, 1 / 9 - 1, False), (day(8), 3.0, 5.0, 3 / 5 - 1, False), (day(9), 4.0, 2.0, 1.0, True)}
+
+
+def test_sections_end_before_the_second_slash(spark, bounds):
+    rows = measured(spark, *({"page_location_clean": page, "value": value} for page, value in (
+        ("/shop/a", 1.0), ("/shop/a", 2.0), ("/shop/b/c", 3.0), ("/shop", 5.0), ("/Shop/a", 5.0), ("/", 1.0), (None, 9.0))))
+    assert rows_of(ms.page_section_daily_p75(rows, bounds)) == {
+        (day(1), "LCP", "/shop", 3, 4, 3.0, "NEEDS IMPROVEMENT"), (day(1), "LCP", "/Shop", 1, 1, 5.0, "POOR"), (day(1), "LCP", "/", 1, 1, 1.0, "GOOD")}
