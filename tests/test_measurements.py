@@ -82,3 +82,10 @@ def test_sections_end_before_the_second_slash(spark, bounds):
         ("/shop/a", 1.0), ("/shop/a", 2.0), ("/shop/b/c", 3.0), ("/shop", 5.0), ("/Shop/a", 5.0), ("/", 1.0), (None, 9.0))))
     assert rows_of(ms.page_section_daily_p75(rows, bounds)) == {
         (day(1), "LCP", "/shop", 3, 4, 3.0, "NEEDS IMPROVEMENT"), (day(1), "LCP", "/Shop", 1, 1, 5.0, "POOR"), (day(1), "LCP", "/", 1, 1, 1.0, "GOOD")}
+
+
+def test_five_elements_most_often_behind_a_poor_lcp(spark, bounds):
+    often = {"a": 1, "b": 3, "c": 1, "d": 1, "e": 1, None: 1, "f": 2}
+    rows = measured(spark, *({"element": name, "value": 5.0} for name, times in often.items() for _ in range(times)), {"element": "a", "value": 4.0})
+    assert rows_of(ms.poor_lcp_elements(rows, bounds)) == {
+        ("/", 1, "b", 3, 0.3), ("/", 2, "f", 2, 0.2), ("/", 3, "a", 1, 0.1), ("/", 4, "c", 1, 0.1), ("/", 5, "d", 1, 0.1)}
