@@ -89,3 +89,9 @@ def test_five_elements_most_often_behind_a_poor_lcp(spark, bounds):
     rows = measured(spark, *({"element": name, "value": 5.0} for name, times in often.items() for _ in range(times)), {"element": "a", "value": 4.0})
     assert rows_of(ms.poor_lcp_elements(rows, bounds)) == {
         ("/", 1, "b", 3, 0.3), ("/", 2, "f", 2, 0.2), ("/", 3, "a", 1, 0.1), ("/", 4, "c", 1, 0.1), ("/", 5, "d", 1, 0.1)}
+
+
+def test_site_scores_count_devices_and_pages_without_a_name(spark):
+    rows = measured(spark, {"value": 1.0}, {"page_location_clean": None, "value": 3.0}, {"device": None, "value": 5.0}, {"event_date": day(2), "value": 7.0})
+    assert rows_of(ms.site_daily_p75_by_device(rows)) == {
+        (day(1), "LCP", "mobile", 2, 3.0, 2.0), (day(1), "LCP", None, 1, 5.0, 5.0), (day(2), "LCP", "mobile", 1, 7.0, 7.0)}
