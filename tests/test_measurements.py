@@ -95,3 +95,9 @@ def test_site_scores_count_devices_and_pages_without_a_name(spark):
     rows = measured(spark, {"value": 1.0}, {"page_location_clean": None, "value": 3.0}, {"device": None, "value": 5.0}, {"event_date": day(2), "value": 7.0})
     assert rows_of(ms.site_daily_p75_by_device(rows)) == {
         (day(1), "LCP", "mobile", 2, 3.0, 2.0), (day(1), "LCP", None, 1, 5.0, 5.0), (day(2), "LCP", "mobile", 1, 7.0, 7.0)}
+
+
+def test_slowest_pages_need_ten_measurements(spark):
+    rows = measured(spark, *({"page_location_clean": page, "value": value} for page, value, times in (
+        ("/b", 4.0, 10), ("/a", 4.0, 11), ("/few", 9.0, 9), ("/slow", 6.0, 10)) for _ in range(times)))
+    assert rows_of(ms.worst_pages_lcp(rows)) == {(1, "/slow", 10, 6.0), (2, "/a", 11, 4.0), (3, "/b", 10, 4.0)}
