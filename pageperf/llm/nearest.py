@@ -81,31 +81,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     """
     spark = vectors.sparkSession
     blocks = stage(vector_blocks(vectors, id_column, vector_column), "vectors")
-    asked = stage(vector_blocks(queries.dropDuplicates([id_column]), id_column, vector_column), "queries")
     pilots = {row["width"]: row for row in blocks.groupBy("width").agg(F.max_by(F.struct("ids", "parts"), F.size("ids")).alias("of")).select("width", "of.*").limit(64).toLocalIterator()}
     pilot = spark.sparkContext.broadcast({w: (np.array(r["ids"]), np.array(r["parts"]).reshape(len(r["ids"]), w)) for w, r in pilots.items()})
 
+    def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                width = batch.column("width")[row].as_py()
+                own, query = (batch.column(c)[row].values.to_numpy() for c in ("ids", "parts"))
+                floors = np.full(len(own), -np.inf)
+                if width in pilot.value and len(pilot.value[width][0]) >= k:
+                    ids, x = pilot.value[width]
+                    products = np.where(own[:, None] == ids[None, :], -np.inf, query.reshape(len(own), width) @ x.T)
+                    floors = np.partition(products, len(ids) - k, axis=1)[:, len(ids) - k]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).columns, pa.array([floors], pa.list_(pa.float64()))], ["width", "own", "query", "floors"])
+
+    # Few partitions make full blocks, and every block of queries reads all vectors once.
+    gathered = queries.repartition(queries.count() // (4 * VECTORS_PER_BLOCK) + 1, id_column).dropDuplicates([id_column])
+    asked = vector_blocks(gathered, id_column, vector_column).mapInArrow(with_floors, "width int, own array<long>, query array<double>, floors array<double>")
+
     spread = 64
-    left = asked.select("width", F.col("ids").alias("own"), F.col("parts").alias("query"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"))
+    left = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     right = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 width = batch.column("width")[row].as_py()
-                own, query, ids, x = (batch.column(c)[row].values.to_numpy() for c in ("own", "query", "ids", "parts"))
-                query, x = query.reshape(len(own), width), x.reshape(len(ids), width)
-                floors = np.full(len(own), -np.inf)
-                if width in pilot.value:
-                    first_ids, first = pilot.value[width]
-                    products = np.where(own[:, None] == first_ids[None, :], -np.inf, query @ first.T)
-                    if len(first_ids) >= k:
-                        floors = np.partition(products, len(first_ids) - k, axis=1)[:, len(first_ids) - k]
-                found = list(best_in_block(query, own, floors, x, ids, k))
+                own, query, floors, ids, x = (batch.column(c)[row].values.to_numpy() for c in ("own", "query", "floors", "ids", "parts"))
+                found = list(best_in_block(query.reshape(len(own), width), own, floors, x.reshape(len(ids), width), ids, k))
                 q, names, scores = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(own[list(q)] if q else [], pa.int64()), pa.array(names, pa.int64()), pa.array(scores, pa.int64())],
                                                  ["query_id", "vec_id", "score"])
 
-    found = left.join(right, ["width", "part"]).select("width", "own", "query", "ids", "parts").mapInArrow(run, "query_id long, vec_id long, score long")
+    # The queries are repeated for each part, so they are shuffled: a broadcast would gather all copies on the driver.
+    pairs = left.hint("merge").join(right, ["width", "part"])
+    found = pairs.select("width", "own", "query", "floors", "ids", "parts").mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

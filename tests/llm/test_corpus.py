@@ -191,6 +191,12 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_gathers_no_queries_on_the_driver(spark):
+    table = spark.range(40).selectExpr("id as vec_id", "array(float(id), 1f) as embedding")
+    plan = nearest.nearest(table, table.where("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_of_equal_and_edited_texts(spark):
     texts = [(i, _text(100 + i // 2, 80)) for i in range(40)] + [(40, None), (41, "")]
     table = spark.createDataFrame(texts, "doc_id long, text string")
