@@ -8,7 +8,7 @@ single aggregation (or a few) over the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageperf.functions.params import param_count, param_entry
@@ -81,13 +81,28 @@ def param_key_inventory(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
-    """Exact repeated rows per stored day and shard (NULL equals NULL)."""
-    whole_row = F.struct(*[F.col(c) for c in EVENT_SCHEMA.fieldNames()])
-    return events.groupBy("event_date", "table_suffix").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row).alias("distinct_rows")
+    """Exact repeated rows per stored day and shard (NULL equals NULL).
+
+    Rows are told apart by a SHA-256 digest, so that a task need not hold whole rows.
+    """
+    rows = events.select("event_date", "table_suffix", row_digest().alias("row_digest"))
+    return rows.groupBy("event_date", "table_suffix").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("row_digest").alias("distinct_rows")
     ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
 
 
+def row_digest() -> Column:
+    """Digest of an event's columns: equal for equal rows, to the microsecond."""
+    def positive_zero(entry: Column) -> Column:
+        return entry.withField("value.double_value", entry["value"]["double_value"] + F.lit(0.0))
+
+    columns = {c: F.col(c) for c in EVENT_SCHEMA.fieldNames()}
+    columns["event_params"] = F.transform("event_params", positive_zero)
+    for c in ("event_timestamp", "server_received_at"):
+        columns[c] = F.unix_micros(c)
+    return F.unhex(F.sha2(F.to_json(F.struct(*(value.alias(c) for c, value in columns.items()))), 256))
+
+
 def late_arrival_profile(events: DataFrame) -> DataFrame:
     """How late events reach the collector, per stored day and delay bucket."""
     delay_us = F.unix_micros("server_received_at") - F.unix_micros("event_timestamp")

@@ -3,8 +3,12 @@ limited before the shuffle."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from builders import event, events, param
 from pageperf import jobs
 from pageperf.plans.export import export_metric_facts
+from pageperf.plans.quality import duplicate_event_rows
 from pageperf.specs import CLS, LCP
 
 
@@ -50,3 +54,13 @@ def test_a_hot_page_day_can_be_split_in_the_trims_join(spark, small):
             assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_repeated_rows_are_found_without_shuffling_whole_rows(spark):
+    base = event("LCP", params=[param("a", 0.0), param("b", None)], device=("mobile", None), ts=dt.datetime(2024, 8, 1, 12, 0, 0, 1))
+    others = [event("LCP", params=base[3], device=device, ts=ts) for device, ts in (
+        ((None, "mobile"), base[1]), (None, base[1]), ((None, None), base[1]), (("mobile", None), dt.datetime(2024, 8, 1, 12, 0, 0, 2)))]
+    negative_zero = event("LCP", params=[param("a", -0.0), param("b", None)], device=("mobile", None), ts=base[1])
+    found = duplicate_event_rows(events(spark, [base, base, negative_zero, *others]))
+    assert list(map(tuple, found.collect())) == [("20240801", "20240801", 7, 5, 2)]
+    assert "event_params" not in " ".join(line for line in _plan(found).splitlines() if "Exchange" in line or "Aggregate" in line)
