@@ -57,8 +57,8 @@ def _removal(result: DataFrame) -> DataFrame:
 
 
 def remove_repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the paragraphs, or parts of them, that an earlier
-    document (or an earlier place in it) has already; with the number of
+    """Every document without the paragraphs, parts of them and passages of 50
+    words that an earlier document (or an earlier place in it) has already; with the number of
     characters and spans removed and their offsets in the original text."""
     return _removal(repeated_units.drop_repeated_units(read_table(spark, data_dir, "documents")))
 

@@ -80,38 +80,43 @@ def windows(hashes: np.ndarray, words: np.ndarray, bounds: np.ndarray, min_words
     return start, end - 1, SpanHasher(hashes)(start, end).view(np.int64), smallest
 
 
-def fingerprint_filter(documents: DataFrame, min_words: int) -> np.ndarray:
-    """A bit for each possible beginning of a fingerprint, set if one that stands at more than one place has it.
+def fingerprint_filter(fingerprints: DataFrame) -> np.ndarray:
+    """A bit for each possible beginning of a ``fingerprint``, set if one of the given ones has it.
 
-    Its size is fixed.  The more fingerprints repeat, the more windows pass
-    that needn't; none that repeats is held back.
+    Its size is fixed.  The more fingerprints are given, the more others pass
+    that needn't; none of those given is held back.
     """
-
-    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE_BYTES):
-            hashes, words, _, bounds = pieces(part.column("text"))
-            smallest = np.unique(windows(hashes, words, bounds, min_words)[3])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[smallest].view(np.int64))], ["fingerprint"])
-
-    counts = documents.select("text").mapInArrow(selected, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("n"))
     bit = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
     set_bits = F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - FILTER_BITS}) & 63 as int))"))
-    found = counts.where("n > 1").groupBy(F.shiftright(bit, 6).alias("at")).agg(set_bits.alias("bits")).toArrow()
+    found = fingerprints.groupBy(F.shiftright(bit, 6).alias("at")).agg(set_bits.alias("bits")).toArrow()
     out = np.zeros(1 << FILTER_BITS - 6, np.int64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
+def passes(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each fingerprint passes the ``fingerprint_filter``."""
+    bit = (fingerprints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[bit >> 6] >> (bit & 63)) & 1 > 0
+
+
 def repeated_windows(documents: DataFrame, id_column: str, min_words: int) -> DataFrame:
     """``digest`` and characters (``start``, ``end``) of the windows that may stand at more than one place."""
-    shared = documents.sparkSession.sparkContext.broadcast(fingerprint_filter(documents, min_words))
+
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            hashes, words, _, bounds = pieces(part.column("text"))
+            smallest = np.unique(windows(hashes, words, bounds, min_words)[3])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[smallest].view(np.int64))], ["fingerprint"])
+
+    counts = documents.select("text").mapInArrow(selected, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("n"))
+    shared = documents.sparkSession.sparkContext.broadcast(fingerprint_filter(counts.where("n > 1")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             hashes, words, starts, bounds = pieces(part.column("text"))
             first, last, digests, smallest = windows(hashes, words, bounds, min_words)
-            bit = (hashes[smallest] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            kept = (shared.value[bit >> 6] >> (bit & 63)) & 1 > 0
+            kept = passes(hashes[smallest], shared.value)
             first, last = first[kept], last[kept]
             text = np.searchsorted(bounds, first, side="right") - 1
             final = last + 1 == bounds[text + 1]  # up to the end of the text

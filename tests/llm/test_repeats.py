@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from pageperf.llm import jobs, line_runs
+from pageperf.llm import jobs, line_runs, repeated_units
 
 SCHEMA = "doc_id long, text string, _version string, removed string"
 
@@ -40,7 +40,7 @@ def without(text: str, spans) -> str:
 
 def test_later_units_go(spark, folder, texts):
     got = {r.doc_id: r for r in jobs.remove_repeated_units(spark, folder).collect()}
-    seen = set()
+    seen, passages = set(), set()
     for i, text in enumerate(texts):
         units, held = [], []
         for piece in re.findall(r"\S+\s*", text or ""):
@@ -52,17 +52,37 @@ def test_later_units_go(spark, folder, texts):
         if held:
             short = sum(len(u.split()) for u in held) < 25
             units[-1 if short else len(units):] = ["".join([*units[-1:], *held] if short else held)]
-        kept = []
+        words = "".join(units).split()
+        gone, place = set(), 0
         for unit in units:
             key = " ".join(unit.lower().split())
-            if key not in seen:
-                kept.append(unit)
+            end = place + len(unit.split())
+            if key in seen:
+                gone.update(range(place, end))
             seen.add(key)
-        assert (got[i].text or "").split() == "".join(kept).split()
+            place = end
+        for start in range(len(words) - 49):
+            passage = " ".join(words[start:start + 50]).lower()
+            if passage in passages:
+                gone.update(range(start, start + 50))
+            passages.add(passage)
+        assert (got[i].text or "").split() == [word for at, word in enumerate(words) if at not in gone]
         assert got[i].text == (None if text is None else without(text, got[i].removed))
     assert got[4].text == "" and got[3].n_spans == 0
 
 
+def test_passages_go_wherever_they_begin(spark):
+    rng = random.Random(3)
+    passage = " ".join(f"p{rng.randrange(900)}" for _ in range(51))
+    once = "".join(f"l{i} " for i in range(20))
+    rows = [(1, f"One two. {passage} three."), (2, f"É, quite another beginning {passage.upper()}  goes on here."), (3, passage[:-1] + "?"), (4, once * 4)]
+    got = {r.doc_id: r for r in repeated_units.drop_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1]
+    assert got[2].text == "É, quite another beginning goes on here."
+    assert got[3].text == passage.split()[-1][:-1] + "?"
+    assert got[4].text == once
+
+
 def lines_of(text: str) -> list[list[str]]:
     """Pieces of ten words at most that end with a sentence or line."""
     out: list[list[str]] = []
