@@ -50,11 +50,23 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def places(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where ascending ``known`` holds each token, or -1."""
+    """Where ascending ``known`` holds each token, or -1.
+
+    Tokens are hashes and so spread evenly: their leading bits tell nearly where
+    they stand, and few steps are left from there.
+    """
     if not len(known):
         return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-    return np.where(known[at] == tokens, at, -1)
+    bits = len(known).bit_length() + 1
+    shift = np.uint64(64 - bits)
+    first = np.concatenate([[0], np.cumsum(np.bincount((known >> shift).view(np.int64), minlength=1 << bits))])
+    at = first[tokens >> shift]
+    ended = np.append(known, np.uint64(2**64 - 1))
+    ahead = np.flatnonzero(ended[at] < tokens)
+    while len(ahead):
+        at[ahead] += 1
+        ahead = ahead[ended[at[ahead]] < tokens[ahead]]
+    return np.where((ended[at] == tokens) & (at < len(known)), at, -1)
 
 
 def token_counts(training: DataFrame) -> DataFrame:

@@ -134,6 +134,14 @@ def test_mix_takes_each_sources_target(documents, rows, nothing):
     assert mixing.mix_sources(nothing)[1].count() == 0
 
 
+def test_tokens_are_found_at_their_places():
+    known = np.array([0, 5, 6, 7, 2**62, 2**63 + 1, 2**64 - 2], np.uint64)
+    tokens = np.array([2**64 - 1, 7, 0, 1, 2**64 - 2, 2**62, 8, 5, 2**63, 2**63 + 1], np.uint64)
+    assert class_model.places(tokens, known).tolist() == [-1, 3, 0, -1, 6, 4, -1, 1, -1, 5]
+    assert class_model.places(tokens, known[:0]).tolist() == [-1] * 10
+    assert class_model.places(tokens[:0], known).tolist() == []
+
+
 def test_class_model_scores_by_counts_and_sums_to_one(spark, documents, nothing):
     training = spark.createDataFrame([(1, "The cat sat"), (2, "the dog sat"), (3, None)], "doc_id long, text string")
     model, rest = class_model.fit(training, n_classes=2)
