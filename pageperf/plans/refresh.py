@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageperf.operators.ranking import keep_highest, value_order
+from pageperf.operators.periods import highest_over_time, holds_at
 from pageperf.plans.export import combined_tie_order, export_facts, metric_rows, select_export_columns, trimmed_facts
 from pageperf.session import checkpoint_root, stage
 from pageperf.sinks.tables import create_if_missing, read_table, replace_partitions, replace_table
@@ -102,20 +102,28 @@ def clear_days(spark: SparkSession, path: str, spec: MetricSpec, days: list[date
 
 def new_winners(arriving: DataFrame, winners: DataFrame, spec: MetricSpec) -> DataFrame:
     """Arriving reports that become the highest of their measurement, with the
-    day that its highest report stood on before (``left_day``)."""
-    ids = ["event_name", "metric_id"]
-    ties = combined_tie_order([spec])
-    best = keep_highest(arriving, ids, "metric_value", ties).withColumn("_arrived", F.lit(1))
-    both = winners.drop("left_day").withColumn("_arrived", F.lit(0)).unionByName(best)
-    # A report equal to the one held changes nothing, so the latter comes first.
-    order = Window.partitionBy(*ids).orderBy(*value_order("metric_value", [*ties, "_arrived"]))
-    ranked = both.withColumn("left_day", F.lead("event_date").over(order)).withColumn("_rank", F.row_number().over(order))
-    return ranked.where("_rank = 1 and _arrived = 1").drop("_rank", "_arrived")
+    day that its highest report stood on before (``left_day``).
+
+    ``since`` is the run that brings a report, and "" for the ``winners`` held before.
+    """
+    ids, ties = ["event_name", "metric_id"], combined_tie_order([spec])
+    highest = highest_over_time(winners.select(arriving.columns).unionByName(arriving), ids, "metric_value", ties)
+    order = Window.partitionBy(*ids).orderBy(F.desc("since"))
+    return highest.withColumn("left_day", F.lead("event_date").over(order)).where("since != ''").drop("until")
 
 
 def refresh_run(spark: SparkSession, arriving: DataFrame, root: str, run_id: str, spec: MetricSpec = CLS, n_events: int = 0) -> None:
+    """Apply the flat rows of one run's events to the fact table (see ``refresh_runs``)."""
+    refresh_runs(spark, arriving.withColumn("since", F.lit(run_id)), root, {run_id: n_events}, spec)
+
+
+def refresh_runs(spark: SparkSession, arriving: DataFrame, root: str, runs: dict[str, int], spec: MetricSpec = CLS) -> None:
     """Apply the flat rows of newly arrived events to the fact table of a
-    metric that counts one report of each measurement.
+    metric that counts one report of each measurement, run by run.
+
+    ``runs`` maps the runs, in the order of their ids, to the events they
+    cover; ``since`` is the run of an arriving row.  What each run changes is
+    computed in one pass for all of them.
 
     State under ``root``: ``winners`` holds, partitioned by run, the reports
     that became the highest of their measurement in it; ``facts`` is the
@@ -125,33 +133,53 @@ def refresh_run(spark: SparkSession, arriving: DataFrame, root: str, run_id: str
     repeated.
     """
     winners_path, facts_path, runs_path = f"{root}/winners", f"{root}/facts", f"{root}/runs"
-    schema = T.StructType([*arriving.schema.fields, T.StructField("left_day", T.DateType()), T.StructField("run_id", T.StringType())])
+    fields = [f for f in arriving.schema.fields if f.name != "since"]
+    schema = T.StructType([*fields, T.StructField("left_day", T.DateType()), T.StructField("run_id", T.StringType())])
     create_if_missing(spark, winners_path, schema, partition_by=["run_id"])
+    create_if_missing(spark, facts_path, export_fact_schema(spec), partition_by=["event_date"])
+    # Winners of a run that stopped half-way count only once it is repeated.
+    finished = [run for run in finished_runs(spark, root) if run not in runs]
     winners = read_table(spark, winners_path, schema)
+    held = winners.where(F.col("run_id").isin(finished)).withColumn("since", F.lit(""))
     # A repeated run also recomputes the days that its first try may have changed.
-    tried = winners.where(F.col("run_id") == run_id)
-    found = stage(new_winners(arriving, winners.where(F.col("run_id") != run_id).drop("run_id"), spec), "winners")
-    touched = found.select("event_date", "left_day").union(tried.select("event_date", "left_day"))
-    # At most one entry for each calendar day.
-    days = [r[0] for r in touched.select(F.explode(F.array("event_date", "left_day")).alias("d")).where("d is not null").distinct().collect()]
-    replace_partitions(found.withColumn("run_id", F.lit(run_id)), winners_path, ["run_id"])
-    if days:
-        _replace_days(spark, read_table(spark, winners_path, schema).drop("run_id"), facts_path, days, spec)
-    spark.createDataFrame([(run_id, n_events)], RUN_SCHEMA).write.mode("append").parquet(runs_path)
-
-
-def _replace_days(spark: SparkSession, winners: DataFrame, facts_path: str, days: list[date], spec: MetricSpec) -> None:
-    """Compute the facts of ``days`` anew.
-
-    A measurement that left one of them has a later winner that says so; the
-    two are compared, and the day where it stands now decides.
+    tried = winners.where(F.col("run_id").isin(list(runs))).select("run_id", "event_date", "left_day")
+    found = stage(new_winners(arriving, held, spec).withColumnRenamed("since", "run_id"), "winners")
+    touched = found.select("run_id", "event_date", "left_day").union(tried)
+    touched = touched.select("run_id", F.explode(F.array("event_date", "left_day")).alias("day")).where("day is not null").distinct()
+    days: dict[str, list[date]] = {run: [] for run in runs}
+    # At most one entry for each run and calendar day.
+    for run, day in touched.collect():
+        days[run].append(day)
+    replace_partitions(found.repartitionByRange("run_id", "metric_id"), winners_path, ["run_id"])
+    winners = read_table(spark, winners_path, schema).where(F.col("run_id").isin([*finished, *runs]))
+    since = F.when(F.col("run_id").isin(list(runs)), F.col("run_id")).otherwise("")
+    facts = _facts_over_time(spark, winners.withColumn("since", since).drop("run_id"), {d for found in days.values() for d in found}, spec)
+    for run in sorted(runs):
+        if days[run]:
+            _replace_days(spark, facts.where(F.col("event_date").isin(days[run]) & holds_at(run)), facts_path, days[run], spec)
+        spark.createDataFrame([(run, runs[run])], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
+
+
+def _facts_over_time(spark: SparkSession, winners: DataFrame, days: set[date], spec: MetricSpec) -> DataFrame:
+    """The facts of ``days`` with the runs from and until which they hold, filed by day.
+
+    A measurement that left one of the days has a later winner that says so;
+    the two are compared, and the day where it stands decides.
     """
-    deciding = winners.where(F.col("event_date").isin(days) | F.col("left_day").isin(days)).drop("left_day")
-    standing = keep_highest(deciding, ["event_name", "metric_id"], "metric_value", combined_tie_order([spec]))
-    facts = select_export_columns(trimmed_facts(standing.where(F.col("event_date").isin(days)), [spec], materialize=False), spec)
-    create_if_missing(spark, facts_path, export_fact_schema(spec), partition_by=["event_date"])
+    deciding = winners.where(F.col("event_date").isin(list(days)) | F.col("left_day").isin(list(days))).drop("left_day")
+    standing = highest_over_time(deciding, ["event_name", "metric_id"], "metric_value", combined_tie_order([spec]))
+    facts = trimmed_facts(standing.where(F.col("event_date").isin(list(days))), [spec], over_time=True)
+    facts = facts.select(*spec.export_columns, "since", "until")
+    filed = f"{checkpoint_root(spark)}/staged/facts-over-time-{uuid.uuid4().hex}"
+    replace_table(facts.repartitionByRange("event_date", "metric_id"), filed, partition_by=["event_date"])
+    return read_table(spark, filed, facts.schema)
+
+
+def _replace_days(spark: SparkSession, facts: DataFrame, facts_path: str, days: list[date], spec: MetricSpec) -> None:
+    """Replace ``days`` of the fact table with ``facts``."""
     written = Observation()
-    load_fact_days(facts.observe(written, F.collect_set("event_date").alias("days")), facts_path)
+    facts = facts.select(*spec.export_columns).observe(written, F.collect_set("event_date").alias("days"))
+    load_fact_days(facts, facts_path)
     # Days left without any fact must be emptied explicitly.
     missing = [day for day in days if day not in set(written.get["days"])]
     stale = read_fact_days(spark, facts_path, spec).where(F.col("event_date").isin(missing)).select("event_date").distinct() if missing else None
@@ -159,11 +187,6 @@ def _replace_days(spark: SparkSession, winners: DataFrame, facts_path: str, days
         clear_days(spark, facts_path, spec, found)
 
 
-def flatten_arrivals(events: DataFrame, spec: MetricSpec) -> DataFrame:
-    """Flat rows of a metric's events, with the UTC day of their ``arrival``."""
-    return metric_rows(events, [spec], more={"arrival": F.to_date("server_received_at")})
-
-
 def finished_runs(spark: SparkSession, root: str) -> dict[str, int]:
     """Events covered by each run already applied under ``root`` (one row per
     run, so the result is as long as the number of runs)."""
@@ -174,8 +197,8 @@ def finished_runs(spark: SparkSession, root: str) -> dict[str, int]:
 
 
 def incremental_cls_refresh(spark: SparkSession, events_path: str, root: str) -> DataFrame:
-    """Deliver the log in daily runs (by UTC day of arrival) and apply each
-    pending run in order.  A run is skipped once it has covered all events of
+    """Deliver the log in daily runs (by UTC day of arrival) and apply the
+    pending runs in order.  A run is skipped once it has covered all events of
     its day, so a restart resumes where the last run stopped, and a day that
     gains events after its run is applied again.  Returns the fact table."""
     events = scan_event_shards(spark, events_path)
@@ -184,15 +207,11 @@ def incremental_cls_refresh(spark: SparkSession, events_path: str, root: str) ->
     done = finished_runs(spark, root)
     pending = [(day, n_events) for day, n_events in days if done.get(day.isoformat()) != n_events]
     if pending:
-        # Each new event is read and flattened once, and filed under its run.
+        # Each new event is read and flattened once.
         arrival = F.to_date("server_received_at")
         new = events.where(arrival.isin([day for day, _ in pending]))
-        flat = flatten_arrivals(new, CLS)
-        filed = f"{checkpoint_root(spark)}/staged/arrivals-{uuid.uuid4().hex}"
-        replace_table(flat, filed, partition_by=["arrival"])
-        flat = read_table(spark, filed, flat.schema)
-        for day, n_events in pending:
-            refresh_run(spark, flat.where(F.col("arrival") == day).drop("arrival"), root, day.isoformat(), n_events=n_events)
+        flat = metric_rows(new, [CLS], more={"since": arrival.cast("string")})
+        refresh_runs(spark, flat, root, {day.isoformat(): n_events for day, n_events in pending})
     else:
         create_if_missing(spark, f"{root}/facts", export_fact_schema(CLS), partition_by=["event_date"])
     return read_fact_days(spark, f"{root}/facts", CLS)

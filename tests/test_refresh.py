@@ -6,10 +6,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from builders import event, events, param
 from compare import diff, rows_of_spark
 from pageperf.plans.export import export_metric_facts, metric_rows
-from pageperf.plans.refresh import read_fact_days, refresh_run
+from pageperf.plans import refresh
+from pageperf.plans.refresh import incremental_cls_refresh, read_fact_days, refresh_run
 from pageperf.specs import CLS
 
 UTC = dt.timezone.utc
@@ -49,3 +52,32 @@ def test_each_run_matches_a_full_rebuild(spark, scratch):
         assert not diff(got, expected), (received_day, got, expected)
     days = {r["event_date"].isoformat() for r in read_fact_days(spark, f"{root}/facts", CLS).collect()}
     assert "2024-08-01" not in days
+
+
+def test_waiting_runs_are_compared_in_one_pass_and_resume_after_a_stop(spark, scratch, monkeypatch):
+    # Made-up measurements: "a" rises on each day and moves to another one, "b" comes late.
+    log = events(spark, [
+        _cls("a", 100.0, "/x", "20240801", 1), _cls("c", 90.0, "/x", "20240801", 1),
+        _cls("a", 500.0, "/y", "20240802", 2), _cls("b", 600.0, "/y", "20240801", 3),
+        _cls("a", 900.0, "/x", "20240803", 3), _cls("c", 90.0, "/x", "20240801", 3),
+    ])
+    folder, root = f"{scratch}/waiting", f"{scratch}/waiting_state"
+    log.write.parquet(folder)
+    passes, loads = [], []
+    compare, load = refresh.new_winners, refresh.load_fact_days
+
+    def stops_in_the_second_run(facts, target):
+        loads.append(target)
+        if len(loads) == 2:
+            raise RuntimeError("stopped")
+        load(facts, target)
+
+    monkeypatch.setattr(refresh, "new_winners", lambda *args: passes.append(1) or compare(*args))
+    monkeypatch.setattr(refresh, "load_fact_days", stops_in_the_second_run)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental_cls_refresh(spark, folder, root)
+    first_day = log.where("server_received_at < timestamp'2024-08-02 00:00:00+00:00'")
+    assert not diff(rows_of_spark(read_fact_days(spark, f"{root}/facts", CLS)), rows_of_spark(export_metric_facts(first_day, CLS)))
+    got = rows_of_spark(incremental_cls_refresh(spark, folder, root))
+    assert not diff(got, rows_of_spark(export_metric_facts(log, CLS)))
+    assert len(passes) == 2 and len(loads) == 4
