@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageperf.functions.scalars import exact_mean
+from pageperf.operators.periods import holds_at
 from pageperf.plans.export import RANK, as_all_metrics, facts_from_rows, metric_rows, select_export_columns
 from pageperf.session import stage
 from pageperf.sinks.published import read_all_versions, release_version, write_version
@@ -26,23 +27,25 @@ def first_version(received: str = "server_received_at") -> Column:
 def publish_weekly_facts(spark: SparkSession, events: DataFrame, tables: dict[str, str]) -> list[dt.date]:
     """Publish each metric's facts for every Monday that lies in the log's period.
 
-    ``tables`` maps metric name to published table.  A version is computed
-    from the events received before it.  The nested log is read once, for all
-    versions.  Versions are released for all metrics only when all are written.
+    ``tables`` maps metric name to published table.  A version holds the facts
+    of the events received before it.  One pass computes the facts of all
+    versions: only measurements and page-days that later events change are
+    computed again.  Versions are released for all metrics only when all are written.
     """
     first, last = events.agg(F.min(first_version()), F.max(first_version())).first()
     if first is None:
         return []
-    rows = stage(metric_rows(events, METRICS, more={"first_version": first_version()}), "flat-metric-rows")
+    period = {"since": first_version(), "until": F.lit(None).cast("date")}
+    rows = stage(metric_rows(events, METRICS, more=period), "flat-metric-rows")
+    facts = stage(facts_from_rows(rows, over_time=True), "facts-over-time")
     versions = [first + dt.timedelta(weeks=week) for week in range((last - first).days // 7 + 1)]
     for version in versions:
-        publish_facts(spark, rows.where(F.col("first_version") <= F.lit(version)).drop("first_version"), tables, version)
+        publish_facts(spark, facts.where(holds_at(version)), tables, version)
     return versions
 
 
-def publish_facts(spark: SparkSession, rows: DataFrame, tables: dict[str, str], version: dt.date) -> None:
-    """Publish one version of each metric's facts from flat metric rows."""
-    facts = stage(facts_from_rows(rows), "export-facts")
+def publish_facts(spark: SparkSession, facts: DataFrame, tables: dict[str, str], version: dt.date) -> None:
+    """Publish one version of each metric's facts."""
     folders = {spec.name: write_version(select_export_columns(facts, spec), tables[spec.name], version) for spec in METRICS}
     for name, folder in folders.items():
         release_version(spark, tables[name], version, folder)
@@ -66,29 +69,28 @@ def restated_days(facts: DataFrame, versions: Sequence[dt.date]) -> DataFrame:
     day counts as removed from the one and added to the other.
     """
     others = [c for c in facts.columns if c not in ("version", "event_date", *FACT_KEYS)]
-    now = facts.select("version", *FACT_KEYS, "event_date", "metric_value", F.struct(*others).alias("fact"))
+    rows = facts.select("version", *FACT_KEYS, "event_date", "metric_value", F.struct(*others).alias("fact"))
     # One row per version, so a map in the plan does for the step to the next one.
-    following = F.create_map(*(F.lit(day) for pair in zip(versions, versions[1:]) for day in pair)) if len(versions) > 1 else None
-    then = now.withColumn("version", F.lit(None).cast("date") if following is None else following[F.col("version")])
-    now, then = now.alias("now"), then.where("version is not null").alias("then")
-    same_fact = F.col("now.version") == F.col("then.version")
-    for key in FACT_KEYS:
-        same_fact &= F.col(f"now.{key}").eqNullSafe(F.col(f"then.{key}"))
-    pairs = now.join(then, same_fact, "full")
-    is_now, was_then = F.col("now.version").isNotNull(), F.col("then.version").isNotNull()
-    stayed = is_now & was_then & F.col("now.event_date").eqNullSafe(F.col("then.event_date"))
-    differs = ~F.col("now.fact").eqNullSafe(F.col("then.fact"))
-
-    def entry(day: str, value: Column, added: Column, removed: Column, changed: Column) -> Column:
+    steps = [F.lit(day) for pair in zip(versions, versions[1:]) for day in pair]
+    following = F.create_map(*steps)[F.col("version")] if steps else F.lit(None).cast("date")
+    rows = rows.withColumn("following", following)
+    # A fact stands once in a version, so its versions are few rows, whatever the size of the log.
+    history = Window.partitionBy(*FACT_KEYS).orderBy("version")
+    rows = rows.withColumn("then", F.lag(F.struct("following", "event_date", "fact")).over(history))
+    rows = rows.withColumn("next", F.lead(F.struct("version", "event_date")).over(history))
+    same_day = F.col("event_date").eqNullSafe
+    stayed = F.col("then.following").eqNullSafe(F.col("version")) & same_day(F.col("then.event_date"))
+    stays = F.col("next.version").eqNullSafe(F.col("following")) & same_day(F.col("next.event_date"))
+    differs = ~F.col("fact").eqNullSafe(F.col("then.fact"))
+
+    def entry(version: str, value: Column, added: Column, removed: Column, changed: Column) -> Column:
         flags = [flag.cast("int").alias(name) for name, flag in (("added", added), ("removed", removed), ("changed", changed))]
-        return F.struct(F.col(day).alias("event_date"), value.alias("value"), *flags)
+        return F.struct(F.col(version).alias("version"), "event_date", value.alias("value"), *flags)
 
     no = F.lit(False)
-    here = F.when(is_now, entry("now.event_date", F.col("now.metric_value"), ~stayed, no, stayed & differs))
-    gone = F.when(was_then & ~stayed, entry("then.event_date", F.lit(None).cast("double"), no, ~no, no))
-    entries = pairs.select(
-        F.coalesce("now.version", "then.version").alias("version"), F.coalesce("now.event_name", "then.event_name").alias("event_name"),
-        F.explode(F.array_compact(F.array(here, gone))).alias("entry")).select("version", "event_name", "entry.*")
+    here = entry("version", F.col("metric_value"), ~stayed, no, stayed & differs)
+    gone = F.when(F.col("following").isNotNull() & ~stays, entry("following", F.lit(None).cast("double"), no, ~no, no))
+    entries = rows.select("event_name", F.explode(F.array_compact(F.array(here, gone))).alias("entry")).select("event_name", "entry.*")
     return entries.groupBy("version", "event_name", "event_date").agg(
         F.count(F.when(F.col("removed") == 0, 1)).alias("facts"), exact_mean("value").alias("avg_value"),
         *(F.sum(c).alias(c) for c in ("added", "removed", "changed")))

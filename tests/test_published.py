@@ -66,6 +66,15 @@ def test_late_reports_restate_published_days(spark, scratch):
     }
 
 
+def test_one_pass_computes_the_facts_of_all_versions(spark, scratch, monkeypatch):
+    log = events(spark, [_report("a", 500.0, dt.datetime(2024, 8, day)) for day in (2, 9, 16)])
+    passes, compute = [], vs.facts_from_rows
+    monkeypatch.setattr(vs, "facts_from_rows", lambda *args, **options: passes.append(1) or compute(*args, **options))
+    tables = {s.name: f"{scratch}/one_pass/{s.name}" for s in METRICS}
+    assert len(vs.publish_weekly_facts(spark, log, tables)) == 3
+    assert len(passes) == 1
+
+
 def test_no_events_publish_nothing(spark, scratch):
     assert vs.publish_weekly_facts(spark, events(spark, []), {s.name: f"{scratch}/none/{s.name}" for s in METRICS}) == []
 
