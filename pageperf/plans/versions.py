published_fact_versions: give each metric its own rows to publish from

Symptom: publishing 12 weekly versions of three fact tables scanned the facts of all metrics 36 times, once for each table and version.
Evidence: on 0.06 GB of events (950,970 rows), published_fact_versions read 36,236,378 rows; each of these scans read the facts of all three metrics and kept those of one.
Fix: the facts of all versions are stored by metric, so a version's scan reads that metric alone. The thresholds' join runs once per metric, on that metric's rows only.
Effect: at 1 GB of input CPU 1654 -> 1555 s, shuffle 8.97 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 841 -> 841 MB; at 6 GB of input CPU 7713 -> 7238 s, shuffle 58.57 -> 57.93 GB, spill 1.07 -> 1.24 GB, read 66.91 -> 36.44 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 1477 -> 1477 MB; with hot keys, at 1 GB of input CPU 1661 -> 1676 s, shuffle 8.98 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 841 -> 841 MB.

@@ -37,16 +37,18 @@ def publish_weekly_facts(spark: SparkSession, events: DataFrame, tables: dict[st
         return []
     period = {"since": first_version(), "until": F.lit(None).cast("date")}
     rows = stage(metric_rows(events, METRICS, more=period), "flat-metric-rows")
-    facts = stage(facts_from_rows(rows, over_time=True), "facts-over-time")
+    facts = facts_from_rows(rows, over_time=True)
+    # Every version reads its metric's table again, so each metric has one of its own.
+    facts = {spec.name: stage(facts.where(F.col("event_name") == spec.name), f"{spec.name.lower()}-facts-over-time") for spec in METRICS}
     versions = [first + dt.timedelta(weeks=week) for week in range((last - first).days // 7 + 1)]
     for version in versions:
-        publish_facts(spark, facts.where(holds_at(version)), tables, version)
+        publish_facts(spark, {name: rows.where(holds_at(version)) for name, rows in facts.items()}, tables, version)
     return versions
 
 
-def publish_facts(spark: SparkSession, facts: DataFrame, tables: dict[str, str], version: dt.date) -> None:
-    """Publish one version of each metric's facts."""
-    folders = {spec.name: write_version(select_export_columns(facts, spec), tables[spec.name], version) for spec in METRICS}
+def publish_facts(spark: SparkSession, facts: dict[str, DataFrame], tables: dict[str, str], version: dt.date) -> None:
+    """Publish one version of each metric's facts (``facts`` maps metric name to rows)."""
+    folders = {spec.name: write_version(select_export_columns(facts[spec.name], spec), tables[spec.name], version) for spec in METRICS}
     for name, folder in folders.items():
         release_version(spark, tables[name], version, folder)
 

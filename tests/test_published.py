@@ -40,9 +40,9 @@ def test_readers_get_only_released_versions(spark, scratch):
         read_published(spark, table, SCHEMA, dt.date(2024, 8, 19))
 
 
-def _report(metric_id, value, received, day="20240802", page="/", browser="Chrome"):
+def _report(metric_id, value, received, day="20240802", page="/", browser="Chrome", metric="CLS"):
     params = [param("metric_id", metric_id), param("metric_value", value), param("page_location_clean", page)]
-    return event("CLS", day, params, device=("mobile", browser), received=received)
+    return event(metric, day, params, device=("mobile", browser), received=received)
 
 
 def test_late_reports_restate_published_days(spark, scratch):
@@ -75,6 +75,21 @@ def test_one_pass_computes_the_facts_of_all_versions(spark, scratch, monkeypatch
     assert len(passes) == 1
 
 
+def test_a_metrics_versions_read_no_other_metrics_rows(spark, scratch, monkeypatch):
+    received = dt.datetime(2024, 8, 2, 12)
+    log = events(spark, [_report("a", 500.0, received), _report("b", 500.0, received, metric="LCP"), _report(None, 500.0, received, metric="LCP")])
+    read, write = {}, vs.write_version
+
+    def watched(facts, table, version):
+        read[table] = [r.event_name for r in spark.read.parquet(*facts.inputFiles()).collect()]
+        return write(facts, table, version)
+
+    monkeypatch.setattr(vs, "write_version", watched)
+    tables = {s.name: f"{scratch}/own_rows/{s.name}" for s in METRICS}
+    vs.publish_weekly_facts(spark, log, tables)
+    assert read == {tables["LCP"]: ["LCP", "LCP"], tables["INP"]: [], tables["CLS"]: ["CLS"]}
+
+
 def test_no_events_publish_nothing(spark, scratch):
     assert vs.publish_weekly_facts(spark, events(spark, []), {s.name: f"{scratch}/none/{s.name}" for s in METRICS}) == []
 
