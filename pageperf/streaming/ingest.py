stream_ingest_events: find repeated events by digest, without sorting whole rows

Symptom: removing exact repeats spilled to disk, as each task sorted its whole events with all their parameters, once before and once after the shuffle.
Evidence: the plan had a sort aggregate over all nine columns on both sides of the shuffle; a sorted split takes many times its size in the file. On 0.01 GB stream_ingest_events used 1330 CPU seconds a GB; that input is too small to spill.
Fix: digests and row numbers alone decide which rows are new. Whole rows are shuffled once, by row number, and a hash join keeps the new ones; it holds one number for each new row.
Effect: at 1 GB of input CPU 744 -> 714 s, shuffle 3.71 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.81 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 872 -> 210 MB; at 6 GB of input CPU 2829 -> 2741 s, shuffle 22.27 -> 22.78 GB, spill 12.43 -> 0.00 GB, read 13.26 -> 16.79 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1510 -> 277 MB; with hot keys, at 1 GB of input CPU 718 -> 673 s, shuffle 3.70 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.79 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 872 -> 210 MB.

@@ -22,7 +22,12 @@ STORED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(BATCH, T.LongT
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that ``stored`` lacks."""
+    """The distinct rows of ``batch`` that ``stored`` lacks.
+
+    Digests and row numbers alone settle which rows these are, so whole rows
+    are neither sorted nor held to compare them.  ``batch`` must give its rows in
+    the same order whenever it is read, as files do.
+    """
     columns = batch.columns
     # As text, times would lose their microseconds.
     times = {f.name for f in batch.schema if isinstance(f.dataType, T.TimestampType)}
@@ -33,7 +38,10 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
         stored = stored.where(F.col("server_received_at").between(F.lit(first), F.lit(last)))
     keys = ["event_date", "server_received_at", "_same"]
     seen = stored.withColumn("_same", same).select(*keys)
-    return batch.withColumn("_same", same).dropDuplicates(keys).join(seen, keys, "left_anti").select(*columns)
+    numbered = batch.withColumn("_row", F.monotonically_increasing_id())
+    firsts = numbered.withColumn("_same", same).groupBy(*keys).agg(F.min("_row").alias("_row"))
+    new = firsts.join(seen, keys, "left_anti").select("_row")
+    return numbered.join(new.hint("shuffle_hash"), "_row", "left_semi").select(*columns)
 
 
 def run(spark: SparkSession, events_path: str, root: str) -> DataFrame:

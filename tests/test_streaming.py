@@ -61,6 +61,18 @@ def test_restarted_streams_match_batch_results(spark, arrivals, scratch):
     assert totals.where(F.col("reports") <= 0).count() == 0
 
 
+def test_new_rows_are_found_without_sorting_whole_rows(spark):
+    row, other = event("LCP", params=[param("a", 1)]), event("LCP", params=[param("a", None)])
+    undated = (None, *row[1:7], None, row[8])  # equals no stored row, as its keys are NULL
+    batch, stored = events(spark, [row, other, undated, row, other, undated]), events(spark, [row, undated])
+    found = ingest.new_rows(batch, stored)
+    assert found.columns == batch.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, events(spark, [other, undated]).collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ShuffledHashJoin [_row" in plan
+    assert ingest.new_rows(batch.where("false"), stored).count() == 0
+
+
 def test_sessions_split_on_thirty_idle_minutes(spark):
     t0 = dt.datetime(2024, 8, 1, 10, 0, 0)
     # Made-up browser ids and measurements.
