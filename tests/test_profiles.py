@@ -83,6 +83,18 @@ def test_windows_include_days_without_measurements(spark, bounds):
     assert profiles.page_rolling_assessment(table.where("false"), bounds).count() == 0
 
 
+def test_windows_are_shuffled_once_with_the_counts_of_all_their_days(spark, bounds):
+    schema = "event_date date, event_name string, page_location_clean string, value double"
+    days = [(1, 1.0), (1, 1.0), (2, 3.0), (29, 1.0), (31, 3.0), (None, 5.0)]  # one value leaves as another report of it joins
+    table = spark.createDataFrame([(day and dt.date(2024, 8, day), "LCP", "/a", value) for day, value in days], schema)
+    found = profiles.page_rolling_assessment(table, bounds)
+    # A measurement without a date counts in every window.
+    assert {(r.window_end.day, r.lcp_n, r.lcp_p75) for r in found.collect()} == {(28, 4, 3.0), (29, 3, 5.0), (30, 2, 5.0), (31, 3, 5.0)}
+    plan = profiles.page_rolling_assessment(table, bounds)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(window_end" in line]
+    assert len(shuffles) == 2  # for the percentile, and for each page's three metrics
+
+
 def test_engagement_by_hand(spark, bounds):
     def load(user, metric_id, value, hour=1, **more):
         params = [param("metric_id", metric_id), param("metric_value", value)]
